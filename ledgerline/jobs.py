@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import ledger as ledger_ops
+from ledgerline.operators import payroll as payroll_ops
 from ledgerline.plans import finance
+from ledgerline.plans import payroll as pay
 from ledgerline.sources.tables import Tables
 
 
@@ -25,6 +27,11 @@ def clean_ledger_sites(spark: SparkSession, root: str) -> DataFrame:
     return ledger_ops.ledger_sites(t.ledger_extract, t.site_mergers)
 
 
+def clean_payroll(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payroll_ops.build_payroll(t.payroll_extract, t.site_entities)
+
+
 # Ledger build and building blocks
 
 
@@ -171,3 +178,77 @@ def all_codes_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def group_consolidated_pnl(spark: SparkSession, root: str) -> DataFrame:
     return finance.group_consolidated_pnl(clean_ledger(spark, root))
+
+
+# Payroll analyses
+
+
+def card_share(spark: SparkSession, root: str) -> DataFrame:
+    return pay.card_share(Tables(spark, root).payroll_extract)
+
+
+def high_earners(spark: SparkSession, root: str) -> DataFrame:
+    return pay.high_earners(clean_payroll(spark, root))
+
+
+def payroll_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return pay.payroll_by_month(clean_payroll(spark, root))
+
+
+def payroll_month_total(spark: SparkSession, root: str) -> DataFrame:
+    return pay.payroll_month_total(clean_payroll(spark, root), Tables(spark, root).dealer_sites)
+
+
+def payroll_to_income_series(spark: SparkSession, root: str) -> DataFrame:
+    return pay.payroll_to_income_series(clean_ledger(spark, root), clean_payroll(spark, root))
+
+
+def payroll_to_income_month(spark: SparkSession, root: str) -> DataFrame:
+    return pay.payroll_to_income_month(clean_ledger(spark, root), clean_payroll(spark, root),
+                                       clean_ledger_sites(spark, root))
+
+
+def primary_job(spark: SparkSession, root: str) -> DataFrame:
+    return payroll_ops.primary_jobs(clean_payroll(spark, root))
+
+
+def flag_primary_ids(spark: SparkSession, root: str) -> DataFrame:
+    return payroll_ops.flag_primary_ids(clean_payroll(spark, root))
+
+
+def headcount(spark: SparkSession, root: str) -> DataFrame:
+    return pay.headcount(clean_payroll(spark, root))
+
+
+def headcount_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return pay.headcount_breakdown(clean_payroll(spark, root))
+
+
+def approx_headcount(spark: SparkSession, root: str) -> DataFrame:
+    return pay.approx_headcount(clean_payroll(spark, root))
+
+
+def gross_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return pay.gross_percentiles(clean_payroll(spark, root))
+
+
+def org_units(spark: SparkSession, root: str) -> DataFrame:
+    return pay.org_units(clean_payroll(spark, root))
+
+
+def payroll_mapping_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pay.payroll_mapping_audit(t.payroll_extract, t.site_entities, t.dealer_sites)
+
+
+def payroll_whole_units(spark: SparkSession, root: str) -> DataFrame:
+    return pay.payroll_whole_units(Tables(spark, root).payroll_extract)
+
+
+def payroll_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pay.payroll_quality_report(t.payroll_extract, t.site_entities)
+
+
+def payroll_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return pay.payroll_ledger_reconciliation(clean_ledger(spark, root), clean_payroll(spark, root))
