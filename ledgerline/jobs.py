@@ -14,7 +14,8 @@ from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import payroll as payroll_ops
 from ledgerline.plans import finance
 from ledgerline.plans import payroll as pay
-from ledgerline.sources.tables import Tables
+from ledgerline.session import work_dir
+from ledgerline.sources.tables import Tables, write_table
 
 
 def clean_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +37,15 @@ def clean_payroll(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return clean_ledger(spark, root)
+    """Write the clean ledger (partitioned by year) to the work folder and return it."""
+    return write_table(clean_ledger(spark, root), work_dir(spark, root, "clean_ledger"),
+                       partition_by=("year",))
+
+
+def build_payroll(spark: SparkSession, root: str) -> DataFrame:
+    """Write the payroll table (partitioned by year) to the work folder and return it."""
+    return write_table(clean_payroll(spark, root), work_dir(spark, root, "payroll"),
+                       partition_by=("year",))
 
 
 def discarded_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Spark session settings suited to the ledger and payroll jobs."""
+"""Spark session settings and the shared work folder of the ledger and payroll jobs."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -15,8 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -32,25 +33,31 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables."""
+    """The shared folder the cluster names for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir``. When it is unset, a single-machine session (master
+    ``local``) gets a fresh folder of its own; any other session must name shared storage,
+    because a folder local to the driver is invisible to executors and lost with the machine.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
-    if not value:
+    if value:
+        return value.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage visible to all executors")
-    return value.rstrip("/")
+    local = tempfile.mkdtemp(prefix="ledgerline-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", local)
+    spark.sparkContext.setCheckpointDir(local)
+    return local
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a local one only when none is configured.
+def work_dir(spark: SparkSession, root: str, name: str) -> str:
+    """A stable folder under the checkpoint folder for one output of one input folder.
 
-    A cluster always names one; the local fallback exists for single-machine runs and tests.
+    The same input folder and output name always give the same folder, so rerunning a job after
+    a stop overwrites its earlier attempt instead of adding a second copy.
     """
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        local = tempfile.mkdtemp(prefix="ledgerline-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", local)
-        spark.sparkContext.setCheckpointDir(local)
-        return local
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/ledgerline/{digest}/{name}"

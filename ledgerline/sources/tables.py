@@ -1,7 +1,9 @@
-"""Readers for the tables of one data folder (one Parquet dataset per table)."""
+"""Readers and writers for the tables of one data folder (one Parquet dataset per table)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables a data folder holds: the two accumulated extracts, the two workbook grids, the file
@@ -39,3 +41,20 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                replace: str = "all") -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    ``replace="all"`` replaces the whole table, so a rerun after a stop leaves exactly one copy.
+    ``replace="partitions"`` replaces only the partitions present in ``df`` and keeps the
+    others. Spark's commit protocol makes each attempt all-or-nothing: a lost executor's tasks
+    are retried and their partial files never become visible.
+    """
+    mode = "static" if replace == "all" else "dynamic"
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
