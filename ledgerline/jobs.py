@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators import ingest
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import payroll as payroll_ops
 from ledgerline.plans import finance
@@ -261,3 +262,42 @@ def payroll_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def payroll_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return pay.payroll_ledger_reconciliation(clean_ledger(spark, root), clean_payroll(spark, root))
+
+
+# Ingest: workbooks to tables, audit, and upserts into the accumulated tables
+
+
+def refresh_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Read accepted ledger workbooks into the long ledger; replace the table, by year."""
+    t = Tables(spark, root)
+    rows = ingest.ledger_rows(t.ledger_sheet_rows, t.workbook_files, t.dealer_sites)
+    return write_table(rows, work_dir(spark, root, "ledger_rows"), partition_by=("year",))
+
+
+def refresh_payroll(spark: SparkSession, root: str) -> DataFrame:
+    """Read accepted payroll registers into the payroll table; replace the table, by year."""
+    t = Tables(spark, root)
+    rows = ingest.payroll_rows(t.payroll_sheet_rows, t.workbook_files)
+    return write_table(rows, work_dir(spark, root, "payroll_rows"), partition_by=("year",))
+
+
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.ingest_audit(t.workbook_files, t.ledger_sheet_rows, t.payroll_sheet_rows,
+                               t.dealer_sites)
+
+
+def ledger_year_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert freshly read workbooks into the accumulated ledger by (site, year) and write it."""
+    t = Tables(spark, root)
+    fresh = ingest.ledger_rows(t.ledger_sheet_rows, t.workbook_files, t.dealer_sites)
+    merged = ingest.replace_site_years(t.ledger_extract, fresh)
+    return write_table(merged, work_dir(spark, root, "ledger_merged"), partition_by=("year",))
+
+
+def payroll_month_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert freshly read registers into the accumulated payroll by entity-month and write it."""
+    t = Tables(spark, root)
+    fresh = ingest.payroll_rows(t.payroll_sheet_rows, t.workbook_files)
+    merged = ingest.replace_entity_months(t.payroll_extract, fresh)
+    return write_table(merged, work_dir(spark, root, "payroll_merged"), partition_by=("year",))
