@@ -15,6 +15,7 @@ from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import payroll as payroll_ops
 from ledgerline.plans import finance
 from ledgerline.plans import payroll as pay
+from ledgerline.plans import reports, service
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import Tables, write_table
 
@@ -301,3 +302,42 @@ def payroll_month_replace(spark: SparkSession, root: str) -> DataFrame:
     fresh = ingest.payroll_rows(t.payroll_sheet_rows, t.workbook_files)
     merged = ingest.replace_entity_months(t.payroll_extract, fresh)
     return write_table(merged, work_dir(spark, root, "payroll_merged"), partition_by=("year",))
+
+
+# Service matrix and report tables
+
+
+def service_base(spark: SparkSession, root: str) -> DataFrame:
+    return service.service_base(clean_ledger(spark, root), clean_payroll(spark, root))
+
+
+def service_revenue_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return service.service_revenue_kpis(service_base(spark, root))
+
+
+def service_income_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return service.service_income_kpis(service_base(spark, root))
+
+
+def site_labels(spark: SparkSession, root: str) -> DataFrame:
+    return reports.site_labels(clean_ledger_sites(spark, root), Tables(spark, root).dealer_sites)
+
+
+def scorecard_display(spark: SparkSession, root: str) -> DataFrame:
+    return reports.scorecard_display(clean_ledger(spark, root))
+
+
+def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ledger_quality_report(Tables(spark, root).ledger_extract)
+
+
+def site_kpi_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The KPI panel over the ledger and payroll written once to the work folder.
+
+    Five analyses read the two tables, so they are materialised first and each analysis scans
+    the written files (with year pruning) instead of rebuilding them from the extracts.
+    """
+    ledger = build_ledger(spark, root)
+    payroll = build_payroll(spark, root)
+    sites = ledger.select("site").distinct()
+    return reports.site_kpi_panel(ledger, payroll, sites)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerline import REPORT_MONTH, REPORT_YEAR
 from ledgerline import rules as R
+from ledgerline.functions import sql_text as Q
 from ledgerline.functions.numeric import AMOUNT, dec, pct, per_unit_scaled, scaled
 from ledgerline.functions.text import trend_arrow
+from ledgerline.operators.ledger import CLEAN_LEDGER_SQL
 from ledgerline.operators.series import (codes_side_by_side, codes_side_by_side_plan_actual,
                                          period_filter, weighted_sum, with_prior_year,
                                          year_to_date)
@@ -63,13 +65,9 @@ def scorecard_amounts(ledger: DataFrame, *, year: int = REPORT_YEAR, month: int
             .select("site", "year", "r.*"))
 
 
-def income_scorecard(ledger: DataFrame, *, year: int = REPORT_YEAR, month: int = REPORT_MONTH,
-                     code: str = R.INCOME) -> DataFrame:
-    """Income scorecard per site: prior-year actual, plan, actual, attainment, year-over-year and
-    running totals by month (months present in both years), with a total row per site.
-
-    Amounts in millions to 3 places; percentages to 1 place; ``trend`` is the attainment arrow.
-    """
+def scorecard_table(ledger: DataFrame, *, year: int = REPORT_YEAR, month: int = REPORT_MONTH,
+                    code: str = R.INCOME) -> DataFrame:
+    """The income scorecard with the unscaled actual kept as ``actual_amount``."""
     a = scorecard_amounts(ledger, year=year, month=month, code=code)
     attainment = pct("actual", "plan", 1)
     return a.select(
@@ -79,7 +77,17 @@ def income_scorecard(ledger: DataFrame, *, year: int = REPORT_YEAR, month: int =
         pct("actual", "prior_actual", 1).alias("yoy_pct"),
         scaled("prior_ytd", 3).alias("prior_ytd"), scaled("actual_ytd", 3).alias("actual_ytd"),
         pct("actual_ytd", "prior_ytd", 1).alias("ytd_yoy_pct"),
-        trend_arrow(attainment).alias("trend"))
+        trend_arrow(attainment).alias("trend"), F.col("actual").alias("actual_amount"))
+
+
+def income_scorecard(ledger: DataFrame, *, year: int = REPORT_YEAR, month: int = REPORT_MONTH,
+                     code: str = R.INCOME) -> DataFrame:
+    """Income scorecard per site: prior-year actual, plan, actual, attainment, year-over-year and
+    running totals by month (months present in both years), with a total row per site.
+
+    Amounts in millions to 3 places; percentages to 1 place; ``trend`` is the attainment arrow.
+    """
+    return scorecard_table(ledger, year=year, month=month, code=code).drop("actual_amount")
 
 
 def breakdown(ledger: DataFrame, parts: Mapping[str, str], *, year: int = REPORT_YEAR,
@@ -451,3 +459,315 @@ def code_labels(extract: DataFrame, catalogue: DataFrame) -> DataFrame:
             .select("code", F.coalesce("cat_label", "code").alias("label"),
                     F.coalesce("cat_group", F.lit("unknown")).alias("code_group"),
                     F.coalesce("found", F.lit(False)).alias("in_catalogue")))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what each analysis returns for the
+# standing report period. ``L`` is the clean ledger.
+
+_L = f"L AS ({CLEAN_LEDGER_SQL})"
+_Y, _M = REPORT_YEAR, REPORT_MONTH
+_YTD = f"year = {_Y} AND month BETWEEN 1 AND {_M}"
+
+
+def _breakdown_sql(parts: Mapping[str, str], digits: int | None) -> str:
+    def shape(x: str) -> str:
+        return Q.amount(x) if digits is None else Q.mln(x, digits)
+    cols = ",\n       ".join(f"{shape(Q.pick(c))} AS {n}" for n, c in parts.items())
+    return f"""
+WITH {_L}
+SELECT site, month,
+       {cols}
+FROM L WHERE {_YTD} AND code IN {Q.in_list(parts.values())}
+GROUP BY site, month
+"""
+
+
+INCOME_SCORECARD_SQL = f"""
+WITH {_L},
+m AS (
+  SELECT site, month,
+         sum(CASE WHEN year = {_Y - 1} THEN actual END) AS prior_actual,
+         sum(CASE WHEN year = {_Y} THEN plan END) AS plan,
+         sum(CASE WHEN year = {_Y} THEN actual END) AS actual
+  FROM L WHERE code = '210' AND year IN ({_Y - 1}, {_Y}) AND month BETWEEN 1 AND {_M}
+  GROUP BY site, month
+  HAVING count(*) FILTER (WHERE year = {_Y}) > 0 AND count(*) FILTER (WHERE year = {_Y - 1}) > 0
+),
+r AS (
+  SELECT site, month, false AS is_total, prior_actual, plan, actual,
+         sum(prior_actual) OVER (PARTITION BY site ORDER BY month) AS prior_ytd,
+         sum(actual) OVER (PARTITION BY site ORDER BY month) AS actual_ytd
+  FROM m
+  UNION ALL
+  SELECT site, NULL, true, sum(prior_actual), sum(plan), sum(actual), NULL, NULL
+  FROM m GROUP BY site
+)
+SELECT site, {_Y} AS year, CAST(month AS INTEGER) AS month, is_total,
+       {Q.mln('prior_actual', 3)} AS prior_actual, {Q.mln('plan', 3)} AS plan,
+       {Q.mln('actual', 3)} AS actual, {Q.pct('actual', 'plan', 1)} AS attainment_pct,
+       {Q.pct('actual', 'prior_actual', 1)} AS yoy_pct, {Q.mln('prior_ytd', 3)} AS prior_ytd,
+       {Q.mln('actual_ytd', 3)} AS actual_ytd,
+       {Q.pct('actual_ytd', 'prior_ytd', 1)} AS ytd_yoy_pct,
+       CASE WHEN {Q.pct('actual', 'plan', 1)} >= 100 THEN '↗'
+            WHEN {Q.pct('actual', 'plan', 1)} < 100 THEN '↘' END AS trend
+FROM r
+"""
+
+INCOME_BREAKDOWN_SQL = _breakdown_sql(R.INCOME_PARTS, 2)
+REVENUE_BREAKDOWN_SQL = _breakdown_sql(R.REVENUE_PARTS, 2)
+EXPENSE_BREAKDOWN_SQL = _breakdown_sql(R.EXPENSE_PARTS, 2)
+BOOK_PROFIT_BREAKDOWN_SQL = _breakdown_sql(R.BOOK_PROFIT_PARTS, 2)
+NET_PROFIT_BREAKDOWN_SQL = _breakdown_sql(R.NET_PROFIT_PARTS, 2)
+MARGIN_BREAKDOWN_SQL = _breakdown_sql(R.MARGIN_PARTS, 2)
+UNIT_MIX_SQL = _breakdown_sql(R.UNIT_PARTS, None)
+
+INCOME_VS_PRIOR_AND_PLAN_SQL = f"""
+WITH {_L}
+SELECT site, month,
+       {Q.mln(f'max(CASE WHEN year = {_Y - 1} THEN actual END)', 2)} AS prior_actual,
+       {Q.mln(f'max(CASE WHEN year = {_Y} THEN actual END)', 2)} AS actual,
+       {Q.mln(f'max(CASE WHEN year = {_Y} THEN plan END)', 2)} AS plan
+FROM L WHERE code = '210' AND year IN ({_Y - 1}, {_Y}) AND month BETWEEN 1 AND {_M}
+GROUP BY site, month
+"""
+
+_MARGIN_UNITS_SQL = f"""
+SELECT site, month,
+       {', '.join(f"{Q.pick(c)} AS {n}" for n, c in R.MARGIN_PARTS.items())},
+       {Q.pick(R.PRIVILEGES)} AS privileges,
+       {Q.pick(R.NEW_UNIT_CODES[0])} + {Q.pick(R.NEW_UNIT_CODES[1])} AS new_units
+FROM L WHERE {_YTD}
+  AND code IN {Q.in_list([*R.MARGIN_PARTS.values(), R.PRIVILEGES, *R.NEW_UNIT_CODES])}
+GROUP BY site, month
+"""
+
+MARGIN_PER_UNIT_SQL = f"""
+WITH {_L}, w AS ({_MARGIN_UNITS_SQL})
+SELECT site, month,
+       {', '.join(f"{Q.mln(n, 3)} AS {n}" for n in [*R.MARGIN_PARTS, 'privileges'])},
+       {Q.amount('new_units')} AS new_units,
+       {Q.per_unit_mln('margin', 'new_units', 3)} AS margin_per_unit
+FROM w
+"""
+
+MARGIN_PER_UNIT_YTD_SQL = f"""
+WITH {_L}, w AS ({_MARGIN_UNITS_SQL}),
+y AS (SELECT site, month, sum(margin) OVER (PARTITION BY site ORDER BY month) AS m,
+             sum(new_units) OVER (PARTITION BY site ORDER BY month) AS u FROM w)
+SELECT site, month, {Q.mln('m', 3)} AS ytd_margin, {Q.amount('u')} AS ytd_new_units,
+       {Q.per_unit_mln('m', 'u', 3)} AS ytd_margin_per_unit
+FROM y
+"""
+
+PAYROLL_SHARE_COMPLIANCE_SQL = f"""
+WITH {_L},
+w AS (SELECT site, {Q.pick('210', 'plan')} AS ip, {Q.pick('210')} AS ia,
+             {Q.pick('2630', 'plan')} AS wp, {Q.pick('2630')} AS wa
+      FROM L WHERE year = {_Y} AND month = {_M} GROUP BY site),
+s AS (SELECT site, {Q.pct('wp', 'ip', 2)} AS plan_share, {Q.pct('wa', 'ia', 2)} AS actual_share
+      FROM w)
+SELECT site, plan_share, actual_share, CAST(actual_share - plan_share AS DECIMAL(18,2)) AS gap,
+       actual_share - plan_share > 0 AS overrun
+FROM s
+"""
+
+_SCOPES = ", ".join(f"({Q.lit(s)}, {Q.lit(w)}, {Q.lit(i)})"
+                    for s, (w, i) in R.WAGE_SCOPES.items())
+
+WAGE_RATIO_PLAN_ACTUAL_SQL = f"""
+WITH {_L},
+s(scope, wc, ic, pos) AS (SELECT *, row_number() OVER () FROM (VALUES {_SCOPES}) v),
+g AS (
+  SELECT l.site, l.month, s.scope,
+         coalesce(sum(CASE WHEN l.code = s.wc THEN l.plan END), 0) AS wp,
+         coalesce(sum(CASE WHEN l.code = s.ic THEN l.plan END), 0) AS ip,
+         coalesce(sum(CASE WHEN l.code = s.wc THEN l.actual END), 0) AS wa,
+         coalesce(sum(CASE WHEN l.code = s.ic THEN l.actual END), 0) AS ia
+  FROM L l JOIN s ON l.code = s.wc OR l.code = s.ic
+  WHERE l.year = {_Y} AND l.month BETWEEN 1 AND {_M}
+  GROUP BY l.site, l.month, s.scope
+)
+SELECT site, month, scope, {Q.pct('wp', 'ip', 2)} AS plan_pct, {Q.pct('wa', 'ia', 2)} AS actual_pct,
+       CAST({Q.pct('wa', 'ia', 2)} - {Q.pct('wp', 'ip', 2)} AS DECIMAL(18,2)) AS gap
+FROM g
+"""
+
+DIVISION_WAGE_SHARE_SQL = f"""
+WITH {_L},
+w AS (SELECT site, month, {Q.pick('210')} AS income,
+             {', '.join(f"{Q.pick(c)} AS {n}" for n, c in R.DIVISION_WAGES.items())}
+      FROM L WHERE {_YTD} AND code IN {Q.in_list(['210', *R.DIVISION_WAGES.values()])}
+      GROUP BY site, month)
+SELECT site, month, {', '.join(f"{Q.pct(n, 'income', 2)} AS {n}" for n in R.DIVISION_WAGES)}
+FROM w
+"""
+
+INCOME_AND_WAGES_SQL = f"""
+WITH {_L}
+SELECT site, month, {Q.mln(Q.pick('210'), 3)} AS income, {Q.mln(Q.pick('2630'), 3)} AS wages
+FROM L WHERE {_YTD} AND code IN ('210', '2630')
+GROUP BY site, month
+"""
+
+_NEW_CAR = " + ".join(f"({w}) * {Q.pick(c)}" for c, w in R.NEW_CAR_TERMS)
+
+SALES_INCOME_SPLIT_SQL = f"""
+WITH {_L},
+w AS (SELECT site, month, {Q.pick('220')} AS sales_income, {_NEW_CAR} AS new_car
+      FROM L WHERE {_YTD} AND code IN {Q.in_list(c for c, _ in R.NEW_CAR_TERMS)}
+      GROUP BY site, month)
+SELECT site, month, {Q.amount('sales_income')} AS sales_income, {Q.amount('new_car')} AS new_car,
+       {Q.amount('sales_income - new_car')} AS used_car
+FROM w
+"""
+
+CUMULATIVE_VS_PRIOR_YEAR_SQL = f"""
+WITH {_L}
+SELECT site, code, year, month, {Q.mln('actual', 3)} AS actual_mln,
+       {Q.mln('sum(actual) OVER (PARTITION BY site, code, year ORDER BY month)', 3)} AS ytd_mln
+FROM L
+WHERE code IN {Q.in_list(R.CUMULATIVE_CODES)} AND year IN ({_Y - 1}, {_Y})
+  AND month BETWEEN 1 AND {_M}
+"""
+
+_EXPENSE_PARTS = {"total": R.FIXED_COSTS,
+                  **{_category_name(c, "c"): c for c in R.EXPENSE_CATEGORIES}}
+_EXPENSE_WIDE = f"""
+SELECT site, month, {', '.join(f"{Q.pick(c)} AS {n}" for n, c in _EXPENSE_PARTS.items())}
+FROM L WHERE {_YTD} AND code IN {Q.in_list(_EXPENSE_PARTS.values())}
+GROUP BY site, month
+"""
+
+EXPENSE_STRUCTURE_SQL = f"""
+WITH {_L}, w AS ({_EXPENSE_WIDE})
+SELECT site, month, {', '.join(f"{Q.mln(n, 3)} AS {n}" for n in _EXPENSE_PARTS)}
+FROM w
+"""
+
+EXPENSE_SHARES_SQL = f"""
+WITH {_L}, w AS ({_EXPENSE_WIDE})
+SELECT site, month,
+       {', '.join(f"{Q.pct(_category_name(c, 'c'), 'total', 2)} AS {_category_name(c, 'p')}"
+                  for c in R.EXPENSE_CATEGORIES)}
+FROM w
+"""
+
+CODE_LABELS_SQL = """
+SELECT c.code, coalesce(k.label, c.code) AS label, coalesce(k.code_group, 'unknown') AS code_group,
+       k.code IS NOT NULL AS in_catalogue
+FROM (SELECT DISTINCT code FROM ledger_extract WHERE code IS NOT NULL) c
+LEFT JOIN ledger_codes k ON k.code = c.code
+"""
+
+INDICATOR_VALUE_SQL = f"""
+WITH {_L}
+SELECT s.site, '210' AS code, {Q.dec('coalesce(l.plan, 0)', 1)} AS plan,
+       {Q.dec('coalesce(l.actual, 0)', 1)} AS actual
+FROM (SELECT DISTINCT site FROM L) s
+LEFT JOIN (SELECT site, plan, actual FROM L WHERE code = '210' AND year = {_Y} AND month = {_M}) l
+  ON l.site = s.site
+"""
+
+INDICATOR_SERIES_SQL = f"""
+WITH {_L}
+SELECT site, year, month, {Q.dec('plan', 3)} AS plan, {Q.dec('actual', 3)} AS actual
+FROM L WHERE code = '210' AND {_YTD}
+"""
+
+TWO_YEAR_TREND_SQL = f"""
+WITH {_L}
+SELECT site, code, year, month, {Q.mln('plan', 1)} AS plan_mln, {Q.mln('actual', 1)} AS actual_mln
+FROM L
+WHERE code IN {Q.in_list(R.TREND_CODES)}
+  AND (year = {_Y - 1} OR (year = {_Y} AND month <= {_M}))
+"""
+
+PRIOR_YEAR_VALUE_SQL = f"""
+WITH {_L}
+SELECT a.site, a.code, a.year, a.month, a.actual, b.actual AS prior_actual, b.plan AS prior_plan
+FROM L a LEFT JOIN L b
+  ON b.site = a.site AND b.code = a.code AND b.month = a.month AND b.year = a.year - 1
+"""
+
+RUNNING_TOTALS_SQL = f"""
+WITH {_L},
+r AS (SELECT site, code, year, month,
+             sum(plan) OVER (PARTITION BY site, code, year ORDER BY month) AS p,
+             sum(actual) OVER (PARTITION BY site, code, year ORDER BY month) AS a
+      FROM L)
+SELECT site, code, year, month, {Q.amount('p')} AS ytd_plan, {Q.amount('a')} AS ytd_actual,
+       {Q.pct('a', 'p', 1)} AS ytd_attainment_pct
+FROM r
+"""
+
+PIVOT_INDICATORS_SQL = f"""
+WITH {_L}
+SELECT site, year, month,
+       {', '.join(f"{Q.amount(Q.pick(c))} AS {n}" for n, c in PIVOT_CODES.items())}
+FROM L WHERE code IN {Q.in_list(PIVOT_CODES.values())}
+GROUP BY site, year, month
+"""
+
+_METRICS = ", ".join(f"({Q.lit(m)}, {i})" for i, m in enumerate(TRANSPOSE_METRICS, start=1))
+
+TRANSPOSE_METRICS_SQL = f"""
+WITH {_L},
+t AS (SELECT * FROM L WHERE {_YTD} AND code IN {Q.in_list(TRANSPOSE_METRICS)}),
+m(metric, metric_order) AS (VALUES {_METRICS})
+SELECT s.site, m.metric, CAST(m.metric_order AS INTEGER) AS metric_order,
+       {', '.join(f'max(CASE WHEN t.month = {n} THEN t.actual END) AS m{n}'
+                  for n in range(1, _M + 1))}
+FROM (SELECT DISTINCT site FROM t) s CROSS JOIN m
+LEFT JOIN t ON t.site = s.site AND t.code = m.metric
+GROUP BY s.site, m.metric, m.metric_order
+"""
+
+SERIES_BOUNDS_SQL = f"""
+WITH {_L}
+SELECT site,
+       {Q.amount('least(0, coalesce(min(plan), 0), coalesce(min(actual), 0))')} AS low,
+       {Q.amount('greatest(0, coalesce(max(plan), 0), coalesce(max(actual), 0))')} AS high
+FROM L
+WHERE code IN {Q.in_list(R.CUMULATIVE_CODES)} AND year IN ({_Y - 1}, {_Y})
+  AND month BETWEEN 1 AND {_M}
+GROUP BY site
+"""
+
+SITE_ATTAINMENT_RANKING_SQL = f"""
+WITH {_L},
+s AS (SELECT site, {Q.amount('sum(plan)')} AS ytd_plan, {Q.amount('sum(actual)')} AS ytd_actual
+      FROM L WHERE code = '210' AND {_YTD} GROUP BY site),
+a AS (SELECT *, {Q.pct('ytd_actual', 'ytd_plan', 1)} AS attainment_pct FROM s)
+SELECT site, ytd_plan, ytd_actual, attainment_pct,
+       CASE WHEN attainment_pct IS NOT NULL
+            THEN CAST(rank() OVER (ORDER BY attainment_pct DESC NULLS LAST) AS INTEGER) END AS rank
+FROM a
+"""
+
+ALL_CODES_SCORECARD_SQL = f"""
+WITH {_L},
+c AS (SELECT site, code, month, plan, actual FROM L WHERE {_YTD}),
+p AS (SELECT site, code, month, actual AS prior_actual FROM L
+      WHERE year = {_Y - 1} AND month BETWEEN 1 AND {_M}),
+j AS (SELECT c.*, p.prior_actual,
+             sum(c.plan) OVER w AS yp, sum(c.actual) OVER w AS ya,
+             sum(coalesce(p.prior_actual, 0)) OVER w AS yprior
+      FROM c LEFT JOIN p ON p.site = c.site AND p.code = c.code AND p.month = c.month
+      WINDOW w AS (PARTITION BY c.site, c.code ORDER BY c.month))
+SELECT site, code, month, plan, actual, prior_actual,
+       {Q.pct('actual', 'plan', 1)} AS attainment_pct,
+       {Q.pct('actual', 'prior_actual', 1)} AS yoy_pct,
+       {Q.amount('yp')} AS ytd_plan, {Q.amount('ya')} AS ytd_actual,
+       {Q.amount('yprior')} AS prior_ytd, {Q.pct('ya', 'yp', 1)} AS ytd_attainment_pct
+FROM j
+"""
+
+GROUP_CONSOLIDATED_PNL_SQL = f"""
+WITH {_L},
+g AS (SELECT year, month, code, count(site) AS sites, sum(plan) AS plan, sum(actual) AS actual
+      FROM L GROUP BY year, month, code)
+SELECT year, month, code, sites, {Q.amount('plan')} AS plan, {Q.amount('actual')} AS actual,
+       {Q.amount('sum(plan) OVER (PARTITION BY code, year ORDER BY month)')} AS ytd_plan,
+       {Q.amount('sum(actual) OVER (PARTITION BY code, year ORDER BY month)')} AS ytd_actual
+FROM g
+"""

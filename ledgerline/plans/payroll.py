@@ -194,6 +194,11 @@ def headcount(payroll: DataFrame) -> DataFrame:
                     F.coalesce("by_id_service", F.lit(0)).cast("bigint").alias("by_id_service")))
 
 
+# Columns of the service headcount breakdown, in order.
+HEADCOUNT_COLUMNS = ("service", "mechanical", "body", "accessories", "mechanical_productive",
+                     "body_productive", "other")
+
+
 def headcount_breakdown(payroll: DataFrame) -> DataFrame:
     """Seven service headcounts per site and month; ``other`` is a residual and may be < 0."""
     kept = primary_jobs(payroll)
