@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerline import REPORT_MONTH, REPORT_YEAR
 from ledgerline import rules as R
+from ledgerline.functions import sql_text as Q
 from ledgerline.functions.numeric import AMOUNT, dec, pct
-from ledgerline.operators.payroll import card_amount, flag_primary_ids, primary_jobs
+from ledgerline.operators.ledger import CLEAN_LEDGER_SQL
+from ledgerline.operators.payroll import (NO_SUPPLEMENTS_SQL, PAYROLL_SQL, PRIMARY_JOBS_SQL,
+                                          card_amount, flag_primary_ids, primary_jobs)
 from ledgerline.operators.series import period_filter
 
 
@@ -314,3 +317,193 @@ def payroll_ledger_reconciliation(ledger: DataFrame, payroll: DataFrame,
     return both.select("site", "year", "month", g.alias("register_gross"),
                        w.alias("ledger_wages"), diff.alias("difference"),
                        pct(diff, w, 2).alias("diff_pct"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables for the payroll analyses, for the standing
+# report period. ``P`` is the payroll table and ``L`` the clean ledger.
+
+_P = f"P AS ({PAYROLL_SQL})"
+_L = f"L AS ({CLEAN_LEDGER_SQL})"
+_Y, _M = REPORT_YEAR, REPORT_MONTH
+_CARD = "CAST(CAST(card_salary AS DECIMAL(18,4)) + CAST(card_bonus AS DECIMAL(18,4)) AS DECIMAL(18,4))"
+
+CARD_SHARE_SQL = f"""
+SELECT row_id, {_CARD} AS card, {Q.pct(_CARD, 'CAST(gross AS DECIMAL(18,4))', 1)} AS card_pct
+FROM payroll_extract
+"""
+
+HIGH_EARNERS_SQL = f"""
+WITH {_P}
+SELECT row_id, site, employee_name, position,
+       {', '.join(f"{Q.amount(f'coalesce({c}, 0)')} AS {c}"
+                  for c in ('base_salary', 'calculated_pay', 'adjustment', 'vacation_pay'))},
+       gross, {Q.amount(f'coalesce({_CARD}, 0)')} AS card,
+       CAST(coalesce({Q.pct(_CARD, 'gross', 1)}, 0) AS DECIMAL(18,1)) AS card_pct,
+       division, department
+FROM P WHERE year = {_Y} AND month = {_M} AND gross >= {R.SALARY_LIMIT}
+"""
+
+PAYROLL_BY_MONTH_SQL = f"""
+WITH {_P}
+SELECT site, year, month, {Q.amount('coalesce(sum(gross), 0)')} AS gross
+FROM P WHERE year = {_Y} AND month BETWEEN 1 AND {_M}
+GROUP BY site, year, month
+"""
+
+PAYROLL_MONTH_TOTAL_SQL = f"""
+WITH {_P},
+g AS (SELECT site, sum(gross) AS g FROM P WHERE year = {_Y} AND month = {_M} GROUP BY site)
+SELECT d.site, {Q.dec('coalesce(g.g, 0)', 1)} AS gross
+FROM (SELECT DISTINCT site FROM dealer_sites) d LEFT JOIN g ON g.site = d.site
+"""
+
+
+def _list_sql(values) -> str:
+    return "CAST([" + ", ".join(Q.lit(v) for v in values) + "] AS VARCHAR[])"
+
+
+_SEGMENTS = ",\n    ".join(
+    f"({Q.lit(s.name)}, {Q.lit(s.income)}, {_list_sql(s.divisions)}, {_list_sql(s.departments)})"
+    for s in R.SEGMENTS)
+_NEW_CAR = " + ".join(f"({w}) * {Q.pick(c)}" for c, w in R.NEW_CAR_TERMS)
+
+
+def _segment_sql(period: str) -> str:
+    return f"""
+seg(segment, income_key, divs, deps) AS (VALUES
+    {_SEGMENTS}),
+pay AS (
+  SELECT p.site, p.month, s.segment, sum(p.gross) AS payroll
+  FROM P p JOIN seg s
+    ON (len(s.divs) = 0 OR list_contains(s.divs, p.division))
+   AND (len(s.deps) = 0 OR list_contains(s.deps, p.department))
+  WHERE {period}
+  GROUP BY p.site, p.month, s.segment),
+l2 AS (SELECT site, month, code, actual FROM L WHERE {period}),
+sales AS (
+  SELECT site, month, {Q.pick('220')} AS sales_income, {_NEW_CAR} AS new_car
+  FROM l2 WHERE code IN {Q.in_list(c for c, _ in R.NEW_CAR_TERMS)} GROUP BY site, month),
+inc AS (
+  SELECT site, month, code AS income_key, actual AS income FROM l2
+  UNION ALL SELECT site, month, 'new_car', new_car FROM sales
+  UNION ALL SELECT site, month, 'used_car', sales_income - new_car FROM sales)"""
+
+
+PAYROLL_TO_INCOME_SERIES_SQL = f"""
+WITH {_P}, {_L}, {_segment_sql(f"year = {_Y} AND month BETWEEN 1 AND {_M}")}
+SELECT i.site, s.segment, i.month, {Q.amount('i.income')} AS income,
+       {Q.amount('coalesce(p.payroll, 0)')} AS payroll,
+       {Q.pct('coalesce(p.payroll, 0)', 'i.income', 2)} AS pct
+FROM inc i JOIN seg s ON s.income_key = i.income_key
+LEFT JOIN pay p ON p.site = i.site AND p.month = i.month AND p.segment = s.segment
+"""
+
+PAYROLL_TO_INCOME_MONTH_SQL = f"""
+WITH {_P}, {_L}, {_segment_sql(f"year = {_Y} AND month = {_M}")}
+SELECT g.site, g.segment, {Q.mln('coalesce(i.income, 0)', 3)} AS income_mln,
+       {Q.mln('coalesce(p.payroll, 0)', 3)} AS payroll_mln,
+       {Q.pct('coalesce(p.payroll, 0)', 'coalesce(i.income, 0)', 2)} AS pct
+FROM (SELECT DISTINCT L.site, seg.segment, seg.income_key FROM L CROSS JOIN seg) g
+LEFT JOIN inc i ON i.site = g.site AND i.income_key = g.income_key
+LEFT JOIN pay p ON p.site = g.site AND p.segment = g.segment
+"""
+
+_KEPT = f"K AS ({PRIMARY_JOBS_SQL})"
+_NS = f"NS AS ({NO_SUPPLEMENTS_SQL})"
+
+HEADCOUNT_SQL = f"""
+WITH {_KEPT}, {_NS},
+byid AS (
+  SELECT site, year, month, count(*) AS n FROM NS p
+  WHERE division = 'ТЦ' AND EXISTS (SELECT 1 FROM K WHERE K.site = p.site AND K.year = p.year
+                                    AND K.month = p.month AND K.employee_id = p.employee_id)
+  GROUP BY site, year, month),
+c AS (
+  SELECT site, year, month, count(*) AS total,
+         count(*) FILTER (WHERE division = 'АЦ') AS admin,
+         count(*) FILTER (WHERE division = 'АС') AS sales,
+         count(*) FILTER (WHERE division = 'ТЦ') AS service
+  FROM K GROUP BY site, year, month)
+SELECT c.site, c.year, c.month, c.total, c.admin, c.sales, c.service,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS by_id_service
+FROM c LEFT JOIN byid b ON b.site = c.site AND b.year = c.year AND b.month = c.month
+"""
+
+_HEADS = ",\n         ".join(
+    f"count(*) FILTER (WHERE department IN {Q.in_list(v)}) AS {k}"
+    for k, v in R.SERVICE_HEADCOUNT_DEPARTMENTS.items())
+
+HEADCOUNT_BREAKDOWN_SQL = f"""
+WITH {_KEPT},
+c AS (
+  SELECT site, year, month, count(*) FILTER (WHERE division = 'ТЦ') AS service,
+         {_HEADS}
+  FROM K GROUP BY site, year, month)
+SELECT site, year, month, service, mechanical, body, accessories, mechanical_productive,
+       body_productive, service - mechanical - body - accessories AS other
+FROM c
+"""
+
+ORG_UNITS_SQL = f"""
+WITH {_P}
+SELECT site, division, department, CAST(min(year * 100 + month) AS INTEGER) AS first_period,
+       CAST(max(year * 100 + month) AS INTEGER) AS last_period, count(*) AS rows,
+       count(DISTINCT employee_name) AS people
+FROM P GROUP BY site, division, department
+"""
+
+PAYROLL_MAPPING_AUDIT_SQL = """
+SELECT 'unmapped_entity' AS kind, entity AS name, count(*) AS rows
+FROM payroll_extract WHERE entity NOT IN (SELECT entity FROM site_entities)
+GROUP BY entity
+UNION ALL
+SELECT 'site_without_payroll', site, CAST(0 AS BIGINT)
+FROM (SELECT DISTINCT site FROM dealer_sites) d
+WHERE site NOT IN (SELECT e.site FROM site_entities e
+                   WHERE e.entity IN (SELECT entity FROM payroll_extract))
+"""
+
+PAYROLL_WHOLE_UNITS_SQL = f"""
+SELECT row_id,
+       {', '.join(f"CAST(round_even(CAST({c} AS DECIMAL(30,6)), 0) AS DECIMAL(18,0)) AS {c}"
+                  for c in R.PAYROLL_AMOUNTS)},
+       entity, year, month
+FROM payroll_extract
+"""
+
+_EXPECTED_DIVISION = "CASE department " + " ".join(
+    f"WHEN {Q.lit(d)} THEN {Q.lit(v)}" for d, v in R.DEPARTMENT_DIVISION.items()) + " END"
+
+_EXTRACT_VALUES = ", ".join(R.PAYROLL_CELLS + ("source", "entity", "month", "year"))
+
+PAYROLL_QUALITY_REPORT_SQL = f"""
+WITH g AS (SELECT {_EXTRACT_VALUES}, count(*) AS n FROM payroll_extract
+           GROUP BY {_EXTRACT_VALUES})
+SELECT entity, year, month, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(sum(n - 1) AS BIGINT) AS repeated_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE gross IS NULL), 0) AS BIGINT) AS null_gross,
+       CAST(coalesce(sum(n) FILTER (WHERE gross < 0), 0) AS BIGINT) AS negative_gross,
+       CAST(coalesce(sum(n) FILTER (WHERE position IS NULL), 0) AS BIGINT) AS null_position,
+       CAST(coalesce(sum(n) FILTER (WHERE department IS NULL
+                                   OR department NOT IN {Q.in_list(R.DEPARTMENTS)}), 0) AS BIGINT)
+         AS unknown_department,
+       CAST(coalesce(sum(n) FILTER (WHERE department IN {Q.in_list(R.DEPARTMENTS)}
+                                   AND division IS DISTINCT FROM {_EXPECTED_DIVISION}), 0)
+            AS BIGINT) AS division_mismatch,
+       entity IN (SELECT entity FROM site_entities) AS mapped
+FROM g GROUP BY entity, year, month
+"""
+
+PAYROLL_LEDGER_RECONCILIATION_SQL = f"""
+WITH {_P}, {_L},
+r AS (SELECT site, year, month, coalesce(sum(gross), 0) AS g FROM P GROUP BY site, year, month),
+w AS (SELECT site, year, month, actual FROM L WHERE code = {Q.lit(R.WAGES)}),
+j AS (SELECT coalesce(r.site, w.site) AS site, coalesce(r.year, w.year) AS year,
+             coalesce(r.month, w.month) AS month, {Q.amount('coalesce(r.g, 0)')} AS register_gross,
+             {Q.amount('coalesce(w.actual, 0)')} AS ledger_wages
+      FROM r FULL JOIN w ON w.site = r.site AND w.year = r.year AND w.month = r.month)
+SELECT site, year, month, register_gross, ledger_wages,
+       {Q.amount('register_gross - ledger_wages')} AS difference,
+       {Q.pct('register_gross - ledger_wages', 'ledger_wages', 2)} AS diff_pct
+FROM j
+"""
