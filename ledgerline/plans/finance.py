@@ -482,7 +482,7 @@ GROUP BY site, month
 """
 
 
-INCOME_SCORECARD_SQL = f"""
+SCORECARD_ROWS_SQL = f"""
 WITH {_L},
 m AS (
   SELECT site, month,
@@ -492,16 +492,18 @@ m AS (
   FROM L WHERE code = '210' AND year IN ({_Y - 1}, {_Y}) AND month BETWEEN 1 AND {_M}
   GROUP BY site, month
   HAVING count(*) FILTER (WHERE year = {_Y}) > 0 AND count(*) FILTER (WHERE year = {_Y - 1}) > 0
-),
-r AS (
-  SELECT site, month, false AS is_total, prior_actual, plan, actual,
-         sum(prior_actual) OVER (PARTITION BY site ORDER BY month) AS prior_ytd,
-         sum(actual) OVER (PARTITION BY site ORDER BY month) AS actual_ytd
-  FROM m
-  UNION ALL
-  SELECT site, NULL, true, sum(prior_actual), sum(plan), sum(actual), NULL, NULL
-  FROM m GROUP BY site
 )
+SELECT site, month, false AS is_total, prior_actual, plan, actual,
+       sum(prior_actual) OVER (PARTITION BY site ORDER BY month) AS prior_ytd,
+       sum(actual) OVER (PARTITION BY site ORDER BY month) AS actual_ytd
+FROM m
+UNION ALL
+SELECT site, NULL, true, sum(prior_actual), sum(plan), sum(actual), NULL, NULL
+FROM m GROUP BY site
+"""
+
+INCOME_SCORECARD_SQL = f"""
+WITH r AS ({SCORECARD_ROWS_SQL})
 SELECT site, {_Y} AS year, CAST(month AS INTEGER) AS month, is_total,
        {Q.mln('prior_actual', 3)} AS prior_actual, {Q.mln('plan', 3)} AS plan,
        {Q.mln('actual', 3)} AS actual, {Q.pct('actual', 'plan', 1)} AS attainment_pct,

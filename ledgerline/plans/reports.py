@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import REPORT_MONTH, REPORT_YEAR
+from ledgerline.functions import sql_text as Q
 from ledgerline.functions.numeric import PLAIN_NUMBER
-from ledgerline.functions.text import TOTAL_LABEL, grouped_whole, month_label, percent_caption
+from ledgerline.functions.text import (MONTH_NAMES, TOTAL_LABEL, grouped_whole, month_label,
+                                       percent_caption)
+from ledgerline.operators.ledger import CLEAN_LEDGER_SQL
 from ledgerline.plans import finance
 from ledgerline.plans import payroll as pay
 from ledgerline.rules import PLACEHOLDER
@@ -104,3 +107,72 @@ def site_kpi_panel(ledger: DataFrame, payroll: DataFrame, sites: DataFrame, *,
     return out.select("site", "income_attainment_pct", "payroll_pct", "wage_gap",
                       "ytd_margin_per_unit",
                       F.coalesce("headcount", F.lit(0)).cast("bigint").alias("headcount"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables for the standing report period.
+
+_Y, _M = REPORT_YEAR, REPORT_MONTH
+
+SITE_LABELS_SQL = f"""
+WITH L AS ({CLEAN_LEDGER_SQL})
+SELECT s.site, coalesce(d.display_name, s.site) AS display_name
+FROM (SELECT DISTINCT site FROM L) s LEFT JOIN dealer_sites d ON d.site = s.site
+"""
+
+_MONTH_LABELS = "[" + ", ".join(Q.lit(n[:3]) for n in MONTH_NAMES) + "]"
+
+SCORECARD_DISPLAY_SQL = f"""
+WITH S AS ({finance.SCORECARD_ROWS_SQL})
+SELECT site, CAST(month AS INTEGER) AS month, is_total,
+       CASE WHEN is_total THEN {Q.lit(TOTAL_LABEL)} ELSE {_MONTH_LABELS}[month] END AS month_label,
+       replace(format('{{:,}}', CAST(trunc(actual) AS HUGEINT)), ',', ' ') AS actual_text,
+       CASE WHEN {Q.pct('actual', 'plan', 1)} IS NOT NULL
+            THEN CAST({Q.pct('actual', 'plan', 1)} AS VARCHAR) || ' % ' ||
+                 CASE WHEN {Q.pct('actual', 'plan', 1)} >= 100 THEN '↗' ELSE '↘' END
+       END AS attainment_text
+FROM S
+"""
+
+_EXTRACT_VALUES = "code, label, plan, actual, month_name, site, source, year, month"
+
+LEDGER_QUALITY_REPORT_SQL = rf"""
+WITH g AS (SELECT {_EXTRACT_VALUES}, count(*) AS n FROM ledger_extract
+           GROUP BY {_EXTRACT_VALUES}),
+multi AS (SELECT site, year, count(*) AS k FROM (
+            SELECT site, year, month, code FROM g
+            WHERE code IS NOT NULL AND label IS NOT NULL
+            GROUP BY site, year, month, code HAVING count(DISTINCT label) > 1) x
+          GROUP BY site, year),
+c AS (SELECT site, year, sum(n) AS rows,
+             coalesce(sum(n) FILTER (WHERE code IS NULL), 0) AS null_code,
+             coalesce(sum(n) FILTER (WHERE label IS NULL), 0) AS null_label,
+             coalesce(sum(n) FILTER (WHERE plan IS NULL), 0) AS blank_plan,
+             coalesce(sum(n) FILTER (WHERE actual IS NULL), 0) AS blank_actual,
+             coalesce(sum(n) FILTER (WHERE plan IS NOT NULL
+                      AND NOT regexp_full_match(plan, '[+-]?[0-9]+(\.[0-9]+)?')), 0) AS text_plan,
+             coalesce(sum(n) FILTER (WHERE actual = '[---]'), 0) AS sentinel_actual,
+             sum(n - 1) AS repeated_rows
+      FROM g GROUP BY site, year)
+SELECT c.site, c.year, CAST(rows AS BIGINT) AS rows, CAST(null_code AS BIGINT) AS null_code,
+       CAST(null_label AS BIGINT) AS null_label, CAST(blank_plan AS BIGINT) AS blank_plan,
+       CAST(blank_actual AS BIGINT) AS blank_actual, CAST(text_plan AS BIGINT) AS text_plan,
+       CAST(sentinel_actual AS BIGINT) AS sentinel_actual,
+       CAST(repeated_rows AS BIGINT) AS repeated_rows,
+       CAST(coalesce(multi.k, 0) AS BIGINT) AS multi_label_codes
+FROM c LEFT JOIN multi ON multi.site = c.site AND multi.year = c.year
+"""
+
+SITE_KPI_PANEL_SQL = f"""
+WITH L AS ({CLEAN_LEDGER_SQL}),
+a AS (SELECT site, attainment_pct FROM ({finance.INCOME_SCORECARD_SQL}) x WHERE is_total),
+p AS (SELECT site, pct FROM ({pay.PAYROLL_TO_INCOME_MONTH_SQL}) x WHERE segment = 'total'),
+g AS (SELECT site, gap FROM ({finance.PAYROLL_SHARE_COMPLIANCE_SQL}) x),
+m AS (SELECT site, ytd_margin_per_unit FROM ({finance.MARGIN_PER_UNIT_YTD_SQL}) x
+      WHERE month = {_M}),
+h AS (SELECT site, total FROM ({pay.HEADCOUNT_SQL}) x WHERE year = {_Y} AND month = {_M})
+SELECT s.site, a.attainment_pct AS income_attainment_pct, p.pct AS payroll_pct,
+       g.gap AS wage_gap, m.ytd_margin_per_unit, CAST(coalesce(h.total, 0) AS BIGINT) AS headcount
+FROM (SELECT DISTINCT site FROM L) s
+LEFT JOIN a ON a.site = s.site LEFT JOIN p ON p.site = s.site LEFT JOIN g ON g.site = s.site
+LEFT JOIN m ON m.site = s.site LEFT JOIN h ON h.site = s.site
+"""

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from ledgerline import REPORT_MONTH, REPORT_YEAR
 from ledgerline import rules as R
+from ledgerline.functions import sql_text as Q
 from ledgerline.functions.numeric import AMOUNT, per_unit_scaled, scaled
+from ledgerline.operators.ledger import CLEAN_LEDGER_SQL
 from ledgerline.operators.series import codes_side_by_side, period_filter
-from ledgerline.plans.payroll import HEADCOUNT_COLUMNS, headcount_breakdown
+from ledgerline.plans.payroll import (HEADCOUNT_BREAKDOWN_SQL, HEADCOUNT_COLUMNS,
+                                      headcount_breakdown)
 
 # Matrix columns and the ledger line each holds: hours, revenue, income, profit.
 SERVICE_COLUMNS = {
@@ -118,3 +121,71 @@ def service_income_kpis(base: DataFrame) -> DataFrame:
         per_unit_scaled(acc_total, "accessories", 3).alias("acc_per_head"),
         scaled("profit", 3).alias("profit"),
         per_unit_scaled("profit", "service", 3).alias("profit_per_head"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables for the standing report period.
+
+_Y, _M = REPORT_YEAR, REPORT_MONTH
+
+SERVICE_BASE_SQL = f"""
+WITH L AS ({CLEAN_LEDGER_SQL}),
+h AS (SELECT * FROM ({HEADCOUNT_BREAKDOWN_SQL}) x WHERE year = {_Y} AND month BETWEEN 1 AND {_M}),
+w AS (SELECT site, month, {', '.join(f"{Q.pick(c)} AS {n}" for n, c in SERVICE_COLUMNS.items())}
+      FROM L WHERE year = {_Y} AND month BETWEEN 1 AND {_M}
+        AND code IN {Q.in_list(SERVICE_COLUMNS.values())}
+      GROUP BY site, month)
+SELECT w.site, w.month,
+       {', '.join(f"CAST(coalesce(h.{c}, 0) AS BIGINT) AS {c}" for c in HEADCOUNT_COLUMNS)},
+       {', '.join(f"{Q.amount(n)} AS {n}" for n in SERVICE_COLUMNS)}
+FROM w LEFT JOIN h ON h.site = w.site AND h.month = w.month
+"""
+
+
+def _plus(*cols: str) -> str:
+    return "(" + " + ".join(cols) + ")"
+
+
+SERVICE_REVENUE_KPIS_SQL = f"""
+WITH B AS ({SERVICE_BASE_SQL})
+SELECT site, month,
+       {Q.per_unit_mln('r110', 'service', 3)} AS service_per_head,
+       {Q.mln(_plus('r120', 'r130', 'r180', 'r190'), 3)} AS mech_total,
+       {Q.mln('r120', 3)} AS mech_labour,
+       {Q.mln(_plus('r130', 'r180', 'r190'), 3)} AS mech_parts,
+       {Q.mln(_plus('r200', 'r201'), 3)} AS mech_other,
+       {Q.per_unit_mln(_plus('r120', 'r130', 'r180', 'r190'), 'mechanical', 3)} AS mech_per_head,
+       {Q.mln(_plus('r140', 'r150'), 3)} AS body_total,
+       {Q.mln('r140', 3)} AS body_labour, {Q.mln('r150', 3)} AS body_parts,
+       {Q.mln('0', 3)} AS body_other,
+       {Q.per_unit_mln(_plus('r140', 'r150'), 'body', 3)} AS body_per_head,
+       {Q.mln(_plus('r160', 'r170'), 3)} AS acc_total,
+       {Q.mln('r160', 3)} AS acc_labour, {Q.mln('r170', 3)} AS acc_parts,
+       {Q.mln('0', 3)} AS acc_other,
+       {Q.per_unit_mln(_plus('r160', 'r170'), 'accessories', 3)} AS acc_per_head
+FROM B
+"""
+
+SERVICE_INCOME_KPIS_SQL = f"""
+WITH B AS ({SERVICE_BASE_SQL})
+SELECT site, month,
+       {Q.per_unit_mln(_plus('i260', 'i1532'), 'service', 3)} AS service_per_head,
+       {Q.mln(_plus('i270', 'i280', 'i330', 'i340'), 3)} AS mech_total,
+       {Q.mln('i270', 3)} AS mech_labour,
+       {Q.mln(_plus('i280', 'i330', 'i340'), 3)} AS mech_parts,
+       {Q.mln(_plus('i350', 'i351'), 3)} AS mech_other,
+       {Q.per_unit_mln(_plus('i270', 'i280'), 'mechanical_productive', 3)} AS mech_per_productive,
+       {Q.per_unit_mln('i270', 'mechanical_productive', 3)} AS labour_per_productive,
+       {Q.per_unit_mln(_plus('i280', 'i330', 'i340'), 'mechanical_productive', 3)}
+         AS parts_per_productive,
+       {Q.mln(_plus('i290', 'i300'), 3)} AS body_total,
+       {Q.mln('i290', 3)} AS body_labour, {Q.mln('i300', 3)} AS body_parts,
+       {Q.mln('0', 3)} AS body_other,
+       {Q.per_unit_mln(_plus('i290', 'i300'), 'body', 3)} AS body_per_head,
+       {Q.mln(_plus('i310', 'i320'), 3)} AS acc_total,
+       {Q.mln('i310', 3)} AS acc_labour, {Q.mln('i320', 3)} AS acc_parts,
+       {Q.mln('0', 3)} AS acc_other,
+       {Q.per_unit_mln(_plus('i310', 'i320'), 'accessories', 3)} AS acc_per_head,
+       {Q.mln('profit', 3)} AS profit,
+       {Q.per_unit_mln('profit', 'service', 3)} AS profit_per_head
+FROM B
+"""
