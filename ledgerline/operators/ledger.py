@@ -78,19 +78,26 @@ def remap_sites(rows: DataFrame, mergers: DataFrame) -> DataFrame:
     return joined.withColumn("site", F.coalesce("final_site", "site")).drop("final_site")
 
 
-def ledger_groups(extract: DataFrame, mergers: DataFrame) -> DataFrame:
-    """Sums of plan and actual per (site, year, month, code, label, source) after site mergers.
+def consolidate(rows: DataFrame) -> DataFrame:
+    """Sum typed, remapped rows per (site, year, month, code, label, source).
 
     Rows with a NULL code or label are dropped; repeated rows count each time; a sum of only
-    NULLs is 0. The aggregation combines map-side, so repeated rows collapse before the shuffle.
+    NULLs is 0. Works on a batch and on a stream alike.
     """
-    rows = remap_sites(typed_ledger_rows(extract), mergers)
     return (rows
             .filter(F.col("code").isNotNull() & F.col("label").isNotNull())
             .groupBy(*GROUP_KEY)
             .agg(sum_or_zero("plan").alias("plan"), sum_or_zero("actual").alias("actual")))
 
 
+def ledger_groups(extract: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Sums of plan and actual per (site, year, month, code, label, source) after site mergers.
+
+    The aggregation combines map-side, so repeated rows collapse before the shuffle.
+    """
+    return consolidate(remap_sites(typed_ledger_rows(extract), mergers))
+
+
 def _with_winner(groups: DataFrame) -> DataFrame:
     # Smallest label, then smallest source (binary order) wins within (site, year, month, code).
     return (groups
@@ -98,12 +105,9 @@ def _with_winner(groups: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("label", "source", "plan", "actual")).alias("w")))
 
 
-def build_ledger(extract: DataFrame, mergers: DataFrame) -> DataFrame:
-    """The clean ledger: one typed row per (site, year, month, code) after site mergers.
-
-    Columns: site, year, month, period (first day of the month), code, label, plan, actual.
-    """
-    return (_with_winner(ledger_groups(extract, mergers))
+def clean_from_groups(groups: DataFrame) -> DataFrame:
+    """One row per (site, year, month, code): the group with the smallest (label, source)."""
+    return (_with_winner(groups)
             .select("site", "year", "month",
                     F.make_date("year", "month", F.lit(1)).alias("period"),
                     "code", F.col("w.label").alias("label"),
@@ -111,6 +115,14 @@ def build_ledger(extract: DataFrame, mergers: DataFrame) -> DataFrame:
                     F.col("w.actual").cast(AMOUNT).alias("actual")))
 
 
+def build_ledger(extract: DataFrame, mergers: DataFrame) -> DataFrame:
+    """The clean ledger: one typed row per (site, year, month, code) after site mergers.
+
+    Columns: site, year, month, period (first day of the month), code, label, plan, actual.
+    """
+    return clean_from_groups(ledger_groups(extract, mergers))
+
+
 def build_ledger_with_source(extract: DataFrame, mergers: DataFrame) -> DataFrame:
     """``build_ledger`` plus the ``source`` of the kept group."""
     return (_with_winner(ledger_groups(extract, mergers))

@@ -1,0 +1,41 @@
+"""A keyed changelog written by ``foreachBatch``: each micro-batch's updated aggregate rows.
+
+A streaming aggregation in update mode emits, per micro-batch, the new value of every key that
+changed. Each batch is written to its own ``batch_id=<n>`` folder with overwrite, so a batch
+that is replayed after a failure or a restart replaces its earlier attempt instead of adding to
+it. The current table is the latest version of every key (``max_by`` over ``batch_id``), a plain
+aggregation that Spark spreads over the keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that writes one micro-batch to ``<path>/batch_id=<n>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return write
+
+
+def read_changelog(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All written batches with their ``batch_id``; empty before the first batch."""
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def latest(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest version of every key: one row per key, columns in changelog order."""
+    values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
+    newest = changelog.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
