@@ -23,7 +23,7 @@ from ledgerline.streaming.changelog import batch_writer, latest, read_changelog
 
 def ledger_group_updates(rows: DataFrame, mergers: DataFrame) -> DataFrame:
     """Streaming running sums per ledger group (use with output mode ``update``)."""
-    return consolidate(remap_sites(typed_ledger_rows(rows), mergers))
+    return consolidate(remap_sites(typed_ledger_rows(rows), mergers), colocate=False)
 
 
 def start_ledger_stream(rows: DataFrame, mergers: DataFrame, changelog_path: str,

@@ -1,4 +1,7 @@
-"""Shared fixtures: one local Spark session, the data folders, and a DuckDB comparison helper."""
+"""Shared fixtures: one local Spark session, the data folders, and a DuckDB comparison helper.
+
+The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from ``TEST_DATA_DIR``.
+"""
 
 from __future__ import annotations
 
@@ -17,23 +20,30 @@ from ledgerline.sources.tables import TABLES, table_path
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1")
     return root
 
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="ledgerline-tests-")
     session = build_session("local[4]", app_name="ledgerline-tests",
                             conf={"spark.sql.shuffle.partitions": "8",
-                                  "spark.driver.memory": "4g"})
+                                  "spark.driver.memory": "4g",
+                                  "spark.local.dir": f"{scratch}/local"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ledgerline-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 
+@pytest.fixture
+def scratch_dir():
+    """A fresh folder for one test's files."""
+    return tempfile.mkdtemp(prefix="ledgerline-test-")
+
+
 @pytest.fixture(scope="session")
 def sf_dir():
     """The smallest scale of the shared test tables."""
@@ -42,8 +52,9 @@ def sf_dir():
 
 @pytest.fixture(scope="session")
 def sf_dirs():
+    """The smallest scale and the copy with nulls, repeated rows and repeated keys."""
     root = data_root()
-    return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01")}
+    return {name: os.path.join(root, name) for name in ("sf0.001", "odd")}
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
@@ -84,7 +95,8 @@ def assert_same_rows(actual, expected, label=""):
 
 def assert_matches_sql(df, root, sql, label=""):
     con = duck_connection(root)
-    expected = rows_of_duck(con, sql)
-    cols = [d[0] for d in con.execute(sql).description]
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    expected = [tuple(_norm(x) for x in r) for r in rel.fetchall()]
     assert cols == df.columns, f"{label}: columns {df.columns} vs {cols}"
     assert_same_rows(rows_of_spark(df), expected, label)

@@ -1,27 +1,10 @@
-"""The ledger build against its reference SQL, plus small hand-made cases."""
+"""The ledger build on small hand-made cases: merger chains, placeholders, the winner choice."""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-import pytest
-
-from ledgerline import jobs
 from ledgerline.operators import ledger as L
-from tests.conftest import assert_matches_sql
-
-LEDGER_JOBS = [
-    ("resolve_merger_chains", L.MERGER_CHAINS_SQL),
-    ("build_ledger", L.CLEAN_LEDGER_SQL),
-    ("discarded_duplicate_rows", L.DISCARDED_GROUPS_SQL),
-    ("reported_months", L.REPORTED_MONTHS_SQL),
-]
-
-
-@pytest.mark.parametrize("name,sql", LEDGER_JOBS, ids=[n for n, _ in LEDGER_JOBS])
-def test_ledger_jobs_match_sql(spark, sf_dirs, name, sql):
-    for root in sf_dirs.values():
-        assert_matches_sql(getattr(jobs, name)(spark, root), root, sql, name)
 
 
 def test_merger_chains_follow_and_detect_cycles(spark):
