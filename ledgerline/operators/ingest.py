@@ -183,7 +183,7 @@ def replace_entity_months(extract: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect; arrays count from 1) stating what the ingest jobs return.
-_SHARE = r"'^/mnt/share/([^/]+)/(.*)$'"
+_SHARE = "'" + R.SHARE_ROOT_PATTERN + "'"
 _PLAIN = r"'[+-]?[0-9]+(\.[0-9]+)?'"
 _REGISTER = r"'^ZP-(.+)([0-9]{2})([0-9]{2})\.(xls|xlsx|xlsm|xlsb)$'"
 

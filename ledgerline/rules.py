@@ -150,4 +150,6 @@ PAYROLL_AMOUNTS = ("rate_factor", "base_salary", "unpaid_days", "unpaid_amount",
 PAYROLL_CELLS = ("employee_id", "employee_name", "position") + PAYROLL_AMOUNTS + (
     "division", "department")
 
-SHARE_ROOT_PATTERN = r"^/mnt/share/([^/]+)/(.*)$"
+# Files of the share: ``/mnt/share/<region>/...``, optionally behind a URI scheme such as
+# ``file:`` or ``hdfs://host`` as Spark's file listing writes paths.
+SHARE_ROOT_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?/mnt/share/([^/]+)/(.*)$"

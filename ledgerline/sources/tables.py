@@ -58,3 +58,39 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+# Column types of the two accumulated extracts when they are exchanged as headed CSV files.
+EXTRACT_SCHEMAS = {
+    "ledger_extract": ("row_id long, code string, label string, plan string, actual string, "
+                       "month_name string, site string, source string, year int, month int"),
+    "payroll_extract": ("row_id long, employee_id long, employee_name string, position string, "
+                        "rate_factor double, base_salary double, unpaid_days double, "
+                        "unpaid_amount double, sick_days double, sick_pay double, "
+                        "calculated_pay double, adjustment double, vacation_pay double, "
+                        "gross double, card_salary double, card_bonus double, advance double, "
+                        "fines double, payable double, division string, department string, "
+                        "source string, entity string, month int, year int"),
+}
+
+
+# Keep text exactly: no trimming of leading or trailing spaces on either side.
+CSV_TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_extract_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read an extract exchanged as headed CSV with its declared types (no inference, so a
+    code such as ``2630`` stays text). Unparseable cells become NULL."""
+    return (spark.read.schema(EXTRACT_SCHEMAS[name]).options(**CSV_TEXT_OPTIONS)
+            .option("multiLine", True).option("mode", "PERMISSIVE")
+            .option("enforceSchema", False).csv(path))
+
+
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ("year",)) -> None:
+    """Write a table snapshot twice: headed CSV for people and Parquet (by year) for jobs.
+
+    Both replace the previous snapshot at ``<path>/csv`` and ``<path>/parquet``.
+    """
+    df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS).csv(f"{path}/csv")
+    write_table(df, f"{path}/parquet", partition_by=partition_by)
