@@ -54,18 +54,26 @@ def ledger_rows(sheet_rows: DataFrame, files: DataFrame, sites: DataFrame) -> Da
     return drop_repeated_lines(long).select(*LEDGER_ROW_COLUMNS)
 
 
-def drop_repeated_lines(long: DataFrame, codes=R.DEDUP_SHEET_CODES) -> DataFrame:
-    """Drop a listed line's row when a lower sheet row of the same month repeats its plan or
-    its actual. Other codes pass through without a shuffle."""
+def drop_repeated_lines(long: DataFrame, codes=R.DEDUP_SHEET_CODES,
+                        scope: str = "month") -> DataFrame:
+    """Drop a listed line's row when a lower sheet row repeats its plan or its actual.
+
+    ``scope="month"`` compares rows of the same month. ``scope="sheet"`` compares values across
+    the whole sheet year, as the original workbook macro did: a plan that stays flat all year
+    then keeps only its first month. Other codes pass through without a shuffle.
+    """
     listed = F.col("code").isin(list(codes))
-    line = ["source", "site", "code", "month"]
+    line = ["source", "site", "code"] + (["month"] if scope == "month" else [])
+    order = F.col("row_no") * 100 + F.col("month")
     by_plan = Window.partitionBy(*line, "plan")
     by_actual = Window.partitionBy(*line, "actual")
+    first = (lambda w: F.min("row_no").over(w)) if scope == "month" else (
+        lambda w: F.min(order).over(w))
+    mine = F.col("row_no") if scope == "month" else order
     checked = (long.filter(listed)
-               .withColumn("first_plan_row", F.min("row_no").over(by_plan))
-               .withColumn("first_actual_row", F.min("row_no").over(by_actual))
-               .filter((F.col("first_plan_row") >= F.col("row_no"))
-                       & (F.col("first_actual_row") >= F.col("row_no")))
+               .withColumn("first_plan_row", first(by_plan))
+               .withColumn("first_actual_row", first(by_actual))
+               .filter((F.col("first_plan_row") >= mine) & (F.col("first_actual_row") >= mine))
                .drop("first_plan_row", "first_actual_row"))
     return long.filter(~listed | F.col("code").isNull()).unionByName(checked)
 

@@ -92,3 +92,20 @@ def with_prior_year(ledger: DataFrame, measures: Iterable[str] = ("actual", "pla
     for m in measures:
         out = out.withColumn(f"{prefix}{m}", F.max(m).over(w))
     return out
+
+
+def chronological(df: DataFrame, keys: Iterable[str] = ("site", "year", "month")) -> DataFrame:
+    """Order a final result by site and period, NULL months (total rows) last.
+
+    A global sort is a range shuffle of its own, so apply it only to a report's output.
+    """
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def first_n_months(df: DataFrame, n: int, series: Iterable[str] = ("site", "code", "year"),
+                   order: str = "month") -> DataFrame:
+    """The first ``n`` rows of every series by month; months missing from a series do not
+    count. The limit is per series, so Spark keeps at most ``n`` rows per series before the
+    shuffle."""
+    w = Window.partitionBy(*series).orderBy(order)
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n).drop("_rank")

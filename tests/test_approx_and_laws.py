@@ -93,3 +93,18 @@ def test_group_pnl_sums_to_ledger(spark, sf_dirs):
         F.sum("actual").alias("a"))
     led = ledger.groupBy("code", "year").agg(F.sum("actual").alias("b"))
     assert pnl.join(led, ["code", "year"], "full").filter("a <=> b").count() == led.count()
+
+
+def test_first_n_months_and_order(spark, sf_dir):
+    from ledgerline.operators.series import chronological, first_n_months
+    ledger = jobs.clean_ledger(spark, sf_dir)
+    firsts = first_n_months(ledger, 2)
+    per = firsts.groupBy("site", "code", "year").agg(F.count(F.lit(1)).alias("n"),
+                                                     F.max("month").alias("m"))
+    assert per.filter("n > 2").count() == 0
+    expected = ledger.groupBy("site", "code", "year").agg(
+        F.least(F.count(F.lit(1)), F.lit(2)).alias("n"))
+    assert per.join(expected, ["site", "code", "year", "n"]).count() == expected.count()
+    rows = chronological(finance.income_scorecard(ledger)).collect()
+    keys = [(r.site, r.year, r.month if r.month is not None else 99) for r in rows]
+    assert keys == sorted(keys)

@@ -149,3 +149,16 @@ def test_replace_site_years_keeps_other_years(spark):
                  ingest.replace_site_years(extract, fresh).collect())
     assert out == [("extract", 1, "s1", 2022), ("extract", 4, "s2", 2023),
                    ("workbook", None, "s1", 2023)]
+
+
+def test_sheet_scope_compares_the_whole_year(spark):
+    src = FILES[0]
+    grid = [(src, "s1", 3, ledger_cells("3120н", "Profit", ["5", "5", "7"], ["1", "2", "3"])),
+            (src, "s1", 4, ledger_cells("3120н", "Profit", ["5", "5", "7"], ["1", "2", "3"]))]
+    rows = spark.createDataFrame(grid, "source string, sheet string, row_no int, "
+                                       "cells array<string>")
+    long = ingest.ledger_rows(rows, files_df(spark), sites_df(spark)).filter("month <= 3")
+    per_month = sorted(r.month for r in long.collect())
+    assert per_month == [1, 2, 3]
+    whole = ingest.drop_repeated_lines(long, scope="sheet")
+    assert sorted(r.month for r in whole.collect()) == [1, 3]
