@@ -21,16 +21,19 @@ from ledgerline.sources.tables import Tables, write_table
 
 
 def clean_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The clean ledger of a folder's extract, built lazily (not written)."""
     t = Tables(spark, root)
     return ledger_ops.build_ledger(t.ledger_extract, t.site_mergers)
 
 
 def clean_ledger_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sites of the clean ledger, without building the whole ledger."""
     t = Tables(spark, root)
     return ledger_ops.ledger_sites(t.ledger_extract, t.site_mergers)
 
 
 def clean_payroll(spark: SparkSession, root: str) -> DataFrame:
+    """The payroll table of a folder's extract, built lazily (not written)."""
     t = Tables(spark, root)
     return payroll_ops.build_payroll(t.payroll_extract, t.site_entities)
 
@@ -51,52 +54,64 @@ def build_payroll(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discarded_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidated ledger groups that lose the one-row-per-code choice."""
     t = Tables(spark, root)
     return ledger_ops.discarded_groups(t.ledger_extract, t.site_mergers)
 
 
 def resolve_merger_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's merger rules followed to the final successor site."""
     return ledger_ops.resolve_merger_chains(Tables(spark, root).site_mergers)
 
 
 def reported_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months of the latest ledger year with positive actual income, per site."""
     return ledger_ops.reported_months(clean_ledger(spark, root))
 
 
 def code_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every code used in the ledger with its catalogue label, or the code itself."""
     t = Tables(spark, root)
     return finance.code_labels(t.ledger_extract, t.ledger_codes)
 
 
 def indicator_value(spark: SparkSession, root: str) -> DataFrame:
+    """Plan and actual of income for the report month for every site, 0 if absent."""
     return finance.indicator_value(clean_ledger(spark, root), clean_ledger_sites(spark, root))
 
 
 def indicator_series(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly plan and actual of income for the report year to date."""
     return finance.indicator_series(clean_ledger(spark, root))
 
 
 def two_year_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Plan and actual of the trend lines in millions, from January of the prior year."""
     return finance.two_year_trend(clean_ledger(spark, root))
 
 
 def prior_year_value(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger value beside the same month of the previous year."""
     return finance.prior_year_value(clean_ledger(spark, root))
 
 
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date plan, actual and attainment for every ledger line."""
     return finance.running_totals(clean_ledger(spark, root))
 
 
 def pivot_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Income, sales, service income and wages side by side per site and month."""
     return finance.pivot_indicators(clean_ledger(spark, root))
 
 
 def transpose_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Income and wage lines as rows with one column per month of the report year."""
     return finance.transpose_metrics(clean_ledger(spark, root))
 
 
 def series_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest and highest chart value per site, always including zero."""
     return finance.series_bounds(clean_ledger(spark, root))
 
 
@@ -104,90 +119,112 @@ def series_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def income_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship income scorecard per site, with running totals and a total row."""
     return finance.income_scorecard(clean_ledger(spark, root))
 
 
 def payroll_share_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """Report-month ledger wages as a share of income, plan against actual."""
     return finance.payroll_share_compliance(clean_ledger(spark, root))
 
 
 def income_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly income with its sales and service parts, in millions."""
     return finance.income_breakdown(clean_ledger(spark, root))
 
 
 def income_vs_prior_and_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly income: prior-year actual, actual and plan, in millions."""
     return finance.income_vs_prior_and_plan(clean_ledger(spark, root))
 
 
 def margin_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly operating margin and its components, in millions."""
     return finance.margin_breakdown(clean_ledger(spark, root))
 
 
 def unit_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly vehicles sold by channel, unscaled."""
     return finance.unit_mix(clean_ledger(spark, root))
 
 
 def margin_per_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly margin, its components, new vehicles sold and margin per new vehicle."""
     return finance.margin_per_unit(clean_ledger(spark, root))
 
 
 def margin_per_unit_ytd(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date margin, new vehicles and margin per new vehicle."""
     return finance.margin_per_unit_ytd(clean_ledger(spark, root))
 
 
 def wage_ratio_plan_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger wages as a percentage of income for site, sales and service."""
     return finance.wage_ratio_plan_actual(clean_ledger(spark, root))
 
 
 def division_wage_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each division's ledger wages as a percentage of total income."""
     return finance.division_wage_share(clean_ledger(spark, root))
 
 
 def income_and_wages(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly total income beside ledger wages, in millions."""
     return finance.income_and_wages(clean_ledger(spark, root))
 
 
 def sales_income_split(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales income split into new-car and used-car income."""
     return finance.sales_income_split(clean_ledger(spark, root))
 
 
 def revenue_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue with its sales and service parts, in millions."""
     return finance.revenue_breakdown(clean_ledger(spark, root))
 
 
 def expense_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly fixed costs with administration, sales and service parts."""
     return finance.expense_breakdown(clean_ledger(spark, root))
 
 
 def book_profit_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly balance-sheet profit with its sales and service parts."""
     return finance.book_profit_breakdown(clean_ledger(spark, root))
 
 
 def net_profit_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly net profit with its sales and service parts."""
     return finance.net_profit_breakdown(clean_ledger(spark, root))
 
 
 def cumulative_vs_prior_year(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly and running amounts of revenue, costs and profits for two years."""
     return finance.cumulative_vs_prior_year(clean_ledger(spark, root))
 
 
 def expense_structure(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly fixed costs and their thirteen categories, in millions."""
     return finance.expense_structure(clean_ledger(spark, root))
 
 
 def expense_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each cost category as a percentage of the reported fixed-costs total."""
     return finance.expense_shares(clean_ledger(spark, root))
 
 
 def site_attainment_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Sites ranked by year-to-date income plan attainment."""
     return finance.site_attainment_ranking(clean_ledger(spark, root))
 
 
 def all_codes_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Attainment and growth, monthly and year to date, for every line and site."""
     return finance.all_codes_scorecard(clean_ledger(spark, root))
 
 
 def group_consolidated_pnl(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger line summed over all sites by month, with year-to-date totals."""
     return finance.group_consolidated_pnl(clean_ledger(spark, root))
 
 
@@ -195,73 +232,90 @@ def group_consolidated_pnl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per payroll row, the pay sent to card and its share of gross pay."""
     return pay.card_share(Tables(spark, root).payroll_extract)
 
 
 def high_earners(spark: SparkSession, root: str) -> DataFrame:
+    """Report-month payroll rows at or above the salary limit."""
     return pay.high_earners(clean_payroll(spark, root))
 
 
 def payroll_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Register payroll per site for each month of the report year to date."""
     return pay.payroll_by_month(clean_payroll(spark, root))
 
 
 def payroll_month_total(spark: SparkSession, root: str) -> DataFrame:
+    """Register payroll of the report month for every listed site, 0 if none."""
     return pay.payroll_month_total(clean_payroll(spark, root), Tables(spark, root).dealer_sites)
 
 
 def payroll_to_income_series(spark: SparkSession, root: str) -> DataFrame:
+    """Payroll as a percentage of ledger income for the fourteen segments, by month."""
     return pay.payroll_to_income_series(clean_ledger(spark, root), clean_payroll(spark, root))
 
 
 def payroll_to_income_month(spark: SparkSession, root: str) -> DataFrame:
+    """Report-month payroll-to-income for every site and segment."""
     return pay.payroll_to_income_month(clean_ledger(spark, root), clean_payroll(spark, root),
                                        clean_ledger_sites(spark, root))
 
 
 def primary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's best-paid job per site and month, supplements left out."""
     return payroll_ops.primary_jobs(clean_payroll(spark, root))
 
 
 def flag_primary_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Payroll rows flagged as kept jobs and by personnel number of a kept job."""
     return payroll_ops.flag_primary_ids(clean_payroll(spark, root))
 
 
 def headcount(spark: SparkSession, root: str) -> DataFrame:
+    """People per site and month by division, one kept job each."""
     return pay.headcount(clean_payroll(spark, root))
 
 
 def headcount_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Seven service headcounts per site and month."""
     return pay.headcount_breakdown(clean_payroll(spark, root))
 
 
 def approx_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct people per site and month, for monitoring at scale."""
     return pay.approx_headcount(clean_payroll(spark, root))
 
 
 def gross_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of gross pay per department."""
     return pay.gross_percentiles(clean_payroll(spark, root))
 
 
 def org_units(spark: SparkSession, root: str) -> DataFrame:
+    """Organisational units seen in the payroll, with first and last period."""
     return pay.org_units(clean_payroll(spark, root))
 
 
 def payroll_mapping_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Payroll entities without a site and sites without payroll."""
     t = Tables(spark, root)
     return pay.payroll_mapping_audit(t.payroll_extract, t.site_entities, t.dealer_sites)
 
 
 def payroll_whole_units(spark: SparkSession, root: str) -> DataFrame:
+    """Payroll rows with every amount rounded half-even to whole units."""
     return pay.payroll_whole_units(Tables(spark, root).payroll_extract)
 
 
 def payroll_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Data problems of the payroll extract per entity and month."""
     t = Tables(spark, root)
     return pay.payroll_quality_report(t.payroll_extract, t.site_entities)
 
 
 def payroll_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Register payroll against the ledger wage line per site and month."""
     return pay.payroll_ledger_reconciliation(clean_ledger(spark, root), clean_payroll(spark, root))
 
 
@@ -283,6 +337,7 @@ def refresh_payroll(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted files with nothing readable and configured sheets missing."""
     t = Tables(spark, root)
     return ingest.ingest_audit(t.workbook_files, t.ledger_sheet_rows, t.payroll_sheet_rows,
                                t.dealer_sites)
@@ -308,26 +363,32 @@ def payroll_month_replace(spark: SparkSession, root: str) -> DataFrame:
 
 
 def service_base(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly service matrix: headcounts, hours, revenue, income and profit lines."""
     return service.service_base(clean_ledger(spark, root), clean_payroll(spark, root))
 
 
 def service_revenue_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Service revenue per head and by shop, in millions."""
     return service.service_revenue_kpis(service_base(spark, root))
 
 
 def service_income_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Service income per head, per productive head and by shop, with profit per head."""
     return service.service_income_kpis(service_base(spark, root))
 
 
 def site_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Display name of every ledger site, or its code when it is not listed."""
     return reports.site_labels(clean_ledger_sites(spark, root), Tables(spark, root).dealer_sites)
 
 
 def scorecard_display(spark: SparkSession, root: str) -> DataFrame:
+    """Text captions of the income scorecard rows."""
     return reports.scorecard_display(clean_ledger(spark, root))
 
 
 def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Data problems of the raw ledger extract per site and year."""
     return reports.ledger_quality_report(Tables(spark, root).ledger_extract)
 
 
