@@ -8,12 +8,18 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution coalesces the shuffle partitions of small
-# report tables and splits skewed join partitions of large ones, so one
-# ``spark.sql.shuffle.partitions`` value serves both.
+# report tables (to the advisory size rather than to the core count, so small reports do not
+# become many tiny tasks) and splits skewed join partitions of large ones, so one
+# ``spark.sql.shuffle.partitions`` value serves both. Stream state lives in RocksDB, off the
+# JVM heap, with changelog checkpoints so each batch uploads only what changed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
