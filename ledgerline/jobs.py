@@ -402,3 +402,8 @@ def site_kpi_panel(spark: SparkSession, root: str) -> DataFrame:
     payroll = build_payroll(spark, root)
     sites = ledger.select("site").distinct()
     return reports.site_kpi_panel(ledger, payroll, sites)
+
+
+def site_period_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and month of the report year: ledger lines, income, payroll rows, completeness."""
+    return reports.site_period_coverage(clean_ledger(spark, root), clean_payroll(spark, root))

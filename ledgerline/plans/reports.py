@@ -12,9 +12,10 @@ from ledgerline.functions.numeric import PLAIN_NUMBER
 from ledgerline.functions.text import (MONTH_NAMES, TOTAL_LABEL, grouped_whole, month_label,
                                        percent_caption)
 from ledgerline.operators.ledger import CLEAN_LEDGER_SQL
+from ledgerline.operators.series import period_filter
 from ledgerline.plans import finance
 from ledgerline.plans import payroll as pay
-from ledgerline.rules import PLACEHOLDER
+from ledgerline.rules import INCOME, PLACEHOLDER
 
 
 def site_labels(sites: DataFrame, dealer_sites: DataFrame) -> DataFrame:
@@ -176,3 +177,51 @@ FROM (SELECT DISTINCT site FROM L) s
 LEFT JOIN a ON a.site = s.site LEFT JOIN p ON p.site = s.site LEFT JOIN g ON g.site = s.site
 LEFT JOIN m ON m.site = s.site LEFT JOIN h ON h.site = s.site
 """
+
+
+def site_period_coverage(ledger: DataFrame, payroll: DataFrame, *, year: int = REPORT_YEAR,
+                         month: int = REPORT_MONTH) -> DataFrame:
+    """Which site-months of the report year to date have the data a report needs.
+
+    One row per (site, month 1..month) for every site seen in the ledger or the payroll in any
+    year: ledger lines and whether income is among them, payroll rows and the payroll entities
+    that reported. ``complete`` is true when both income and payroll are present. Both sides are
+    reduced to one row per (site, month) before they meet the site-by-month grid.
+    """
+    in_year = period_filter(year, 1, month)
+    lines = ledger.filter(in_year).groupBy("site", "month").agg(
+        F.count(F.lit(1)).alias("ledger_lines"),
+        (F.count_if(F.col("code") == INCOME) > 0).alias("has_income"))
+    pay_rows = payroll.filter(in_year).groupBy("site", "month").agg(
+        F.count(F.lit(1)).alias("payroll_rows"),
+        F.count_distinct("entity").alias("payroll_entities"))
+    sites = ledger.select("site").union(payroll.select("site")).distinct()
+    grid = sites.select("site", F.explode(F.sequence(F.lit(1), F.lit(month))).alias("month"))
+    out = (grid.join(lines, ["site", "month"], "left")
+           .join(pay_rows, ["site", "month"], "left"))
+    lines_n = F.coalesce("ledger_lines", F.lit(0)).cast("bigint")
+    income = F.coalesce("has_income", F.lit(False))
+    rows_n = F.coalesce("payroll_rows", F.lit(0)).cast("bigint")
+    return out.select("site", F.lit(year).alias("year"), "month", lines_n.alias("ledger_lines"),
+                      income.alias("has_income"), rows_n.alias("payroll_rows"),
+                      F.coalesce("payroll_entities", F.lit(0)).cast("bigint")
+                      .alias("payroll_entities"),
+                      (income & (rows_n > 0)).alias("complete"))
+
+
+SITE_PERIOD_COVERAGE_SQL = f"""
+WITH L AS ({CLEAN_LEDGER_SQL}), P AS ({pay.PAYROLL_SQL}),
+s AS (SELECT site FROM L UNION SELECT site FROM P),
+g AS (SELECT s.site, m.month FROM s CROSS JOIN range(1, {_M + 1}) m(month)),
+lc AS (SELECT site, month, count(*) AS n, bool_or(code = '{INCOME}') AS inc FROM L
+      WHERE year = {_Y} AND month BETWEEN 1 AND {_M} GROUP BY site, month),
+pc AS (SELECT site, month, count(*) AS n, count(DISTINCT entity) AS e FROM P
+      WHERE year = {_Y} AND month BETWEEN 1 AND {_M} GROUP BY site, month)
+SELECT g.site, {_Y} AS year, CAST(g.month AS INTEGER) AS month,
+       CAST(coalesce(lc.n, 0) AS BIGINT) AS ledger_lines, coalesce(lc.inc, false) AS has_income,
+       CAST(coalesce(pc.n, 0) AS BIGINT) AS payroll_rows,
+       CAST(coalesce(pc.e, 0) AS BIGINT) AS payroll_entities,
+       coalesce(lc.inc, false) AND coalesce(pc.n, 0) > 0 AS complete
+FROM g LEFT JOIN lc ON lc.site = g.site AND lc.month = g.month
+LEFT JOIN pc ON pc.site = g.site AND pc.month = g.month
+"""

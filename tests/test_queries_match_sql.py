@@ -72,6 +72,7 @@ CASES = [
     ("scorecard_display", reports.SCORECARD_DISPLAY_SQL),
     ("ledger_quality_report", reports.LEDGER_QUALITY_REPORT_SQL),
     ("site_kpi_panel", reports.SITE_KPI_PANEL_SQL),
+    ("site_period_coverage", reports.SITE_PERIOD_COVERAGE_SQL),
     ("refresh_ledger", ingest.LEDGER_ROWS_SQL),
     ("refresh_payroll", ingest.PAYROLL_ROWS_SQL),
     ("ingest_audit", ingest.INGEST_AUDIT_SQL),
