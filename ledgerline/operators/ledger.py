@@ -78,20 +78,16 @@ def remap_sites(rows: DataFrame, mergers: DataFrame) -> DataFrame:
     return joined.withColumn("site", F.coalesce("final_site", "site")).drop("final_site")
 
 
-def consolidate(rows: DataFrame, colocate: bool = True) -> DataFrame:
+def consolidate(rows: DataFrame) -> DataFrame:
     """Sum typed, remapped rows per (site, year, month, code, label, source).
 
     Rows with a NULL code or label are dropped; repeated rows count each time; a sum of only
-    NULLs is 0. With ``colocate`` the rows are hash-partitioned once on (site, year, month,
-    code): that one shuffle serves these sums, the one-row-per-code choice and the join of the
-    discarded groups, since all of them group on that key or a superset of it. Ledger rows are
-    nearly unique per group, so a map-side partial sum would not shrink them anyway. A streaming
-    aggregation partitions its state by itself, so streams pass ``colocate=False``.
+    NULLs is 0. The sums combine map-side, so copies of a row, however many, leave each task as
+    one partial sum; the one-row-per-code choice then shuffles only these group sums. Works on a
+    batch and on a stream alike.
     """
-    kept = rows.filter(F.col("code").isNotNull() & F.col("label").isNotNull())
-    if colocate:
-        kept = kept.repartition(*LEDGER_KEY)
-    return (kept.groupBy(*GROUP_KEY)
+    return (rows.filter(F.col("code").isNotNull() & F.col("label").isNotNull())
+            .groupBy(*GROUP_KEY)
             .agg(sum_or_zero("plan").alias("plan"), sum_or_zero("actual").alias("actual")))
 
 

@@ -11,7 +11,7 @@ entities, not with the payroll; Spark broadcasts it when its measured size is un
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import rules as R
@@ -51,40 +51,44 @@ def without_supplements(payroll: DataFrame, pattern: str = R.SUPPLEMENT_PATTERN)
     return payroll.filter(F.col("position").isNull() | ~F.col("position").rlike(pattern))
 
 
-def rank_jobs(payroll: DataFrame) -> DataFrame:
-    """Rows left after dropping supplements, with ``is_primary`` marking each person's kept job.
-
-    A person is an exact name within (site, year, month). The best-paid job wins (NULL gross
-    lowest), then the smaller source, then the smaller row_id. The window is partitioned by the
-    person, so a site holding a large share of the payroll still spreads over many tasks; when
-    only the kept rows are wanted, Spark limits each person to one row before the shuffle.
-    """
-    person = (Window.partitionBy(*PERSON_KEY)
-              .orderBy(F.col("gross").desc_nulls_last(), "source", "row_id"))
-    return (without_supplements(payroll)
-            .withColumn("is_primary", F.row_number().over(person) == 1))
-
-
 def primary_jobs(payroll: DataFrame) -> DataFrame:
-    """One kept job per person (exact name) within site, year and month."""
-    kept = rank_jobs(payroll).filter(F.col("is_primary"))
-    return kept.select(*PERSON_KEY, "row_id", "entity", "employee_id", "division",
-                       "department", "gross")
-
+    """One kept job per person (exact name) within site, year and month.
 
-def flag_ranked_ids(ranked: DataFrame) -> DataFrame:
-    """Add ``id_flag``: 1 when the row's personnel number is that of some kept job in the same
-    site and month (any entity), else 0. One window over (site, year, month, employee_id)."""
-    same_id = Window.partitionBy("site", "year", "month", "employee_id")
-    flag = F.max(F.col("is_primary").cast("int")).over(same_id)
-    return ranked.withColumn(
-        "id_flag", F.when(F.col("employee_id").isNotNull(), flag).otherwise(0).cast("int"))
-
-
-def flag_primary_ids(payroll: DataFrame) -> DataFrame:
-    """Each row left after dropping supplements, with ``is_primary`` and ``id_flag``."""
-    return (flag_ranked_ids(rank_jobs(payroll))
-            .select("row_id", "site", "year", "month", "employee_id", "is_primary", "id_flag"))
+    The best-paid job wins (NULL gross lowest), then the smaller source, then the smaller
+    row_id. The choice is a min over an ordering struct, an aggregation with a map-side partial
+    step: copies of a row, or a person with very many rows, collapse to one candidate per task
+    before the shuffle, and namesakes merge as the rule requires.
+    """
+    rows = without_supplements(payroll)
+    order = F.struct(F.col("gross").isNull().alias("no_gross"),
+                     (-F.col("gross")).alias("neg_gross"),
+                     F.col("source"), F.col("row_id"), F.col("entity"), F.col("employee_id"),
+                     F.col("division"), F.col("department"), F.col("gross"))
+    kept = rows.groupBy(*PERSON_KEY).agg(F.min(order).alias("k"))
+    return kept.select(*PERSON_KEY, "k.row_id", "k.entity", "k.employee_id", "k.division",
+                       "k.department", "k.gross")
+
+
+def flag_primary_ids(payroll: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each row left after dropping supplements, flagged against the kept jobs.
+
+    ``is_primary``: the row is its person's kept job. ``id_flag``: the row's personnel number is
+    that of some kept job in the same site and month (any entity). Both come from joins with
+    distinct keys of the kept jobs (row ids are unique; a personnel number that many rows share
+    is a skewed join key, which adaptive execution splits), so no group is gathered in one
+    task. ``keep`` names further payroll columns to carry along.
+    """
+    rows = without_supplements(payroll)
+    kept = primary_jobs(payroll)
+    kept_rows = kept.select("row_id", F.lit(True).alias("is_primary"))
+    kept_ids = (kept.select("site", "year", "month", "employee_id").distinct()
+                .withColumn("id_flag", F.lit(1)))
+    return (rows.select("row_id", "site", "year", "month", "employee_id", *keep)
+            .join(kept_rows, "row_id", "left")
+            .join(kept_ids, ["site", "year", "month", "employee_id"], "left")
+            .select("row_id", "site", "year", "month", "employee_id",
+                    F.coalesce("is_primary", F.lit(False)).alias("is_primary"),
+                    F.coalesce("id_flag", F.lit(0)).cast("int").alias("id_flag"), *keep))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables for the payroll build and the job choice.

@@ -18,7 +18,7 @@ from ledgerline.functions import sql_text as Q
 from ledgerline.functions.numeric import AMOUNT, dec, pct
 from ledgerline.operators.ledger import CLEAN_LEDGER_SQL
 from ledgerline.operators.payroll import (NO_SUPPLEMENTS_SQL, PAYROLL_SQL, PRIMARY_JOBS_SQL,
-                                          card_amount, flag_ranked_ids, primary_jobs, rank_jobs)
+                                          card_amount, flag_primary_ids, primary_jobs)
 from ledgerline.operators.series import period_filter
 
 
@@ -184,18 +184,21 @@ def payroll_to_income_month(ledger: DataFrame, payroll: DataFrame, sites: DataFr
 def headcount(payroll: DataFrame) -> DataFrame:
     """People per site and month (one kept job each), by division, plus the id-based count.
 
-    Jobs are ranked and flagged in two window passes over the person and personnel-number
-    keys; the counts are then one aggregation with a map-side partial step.
+    Counts of the kept jobs, and of the rows flagged by personnel number, are aggregations with
+    a map-side partial step; the two small results are joined per (site, year, month).
     """
-    flagged = flag_ranked_ids(rank_jobs(payroll))
-    primary = F.col("is_primary")
-    return flagged.groupBy("site", "year", "month").agg(
-        F.count_if(primary).alias("total"),
-        F.count_if(primary & (F.col("division") == "АЦ")).alias("admin"),
-        F.count_if(primary & (F.col("division") == "АС")).alias("sales"),
-        F.count_if(primary & (F.col("division") == "ТЦ")).alias("service"),
-        F.count_if((F.col("id_flag") == 1) & (F.col("division") == "ТЦ")).alias("by_id_service"),
-    ).filter(F.col("total") > 0)
+    kept = primary_jobs(payroll)
+    by_div = kept.groupBy("site", "year", "month").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("division") == "АЦ").alias("admin"),
+        F.count_if(F.col("division") == "АС").alias("sales"),
+        F.count_if(F.col("division") == "ТЦ").alias("service"))
+    flagged = (flag_primary_ids(payroll, keep=("division",))
+               .filter((F.col("id_flag") == 1) & (F.col("division") == "ТЦ"))
+               .groupBy("site", "year", "month").agg(F.count(F.lit(1)).alias("by_id_service")))
+    return (by_div.join(flagged, ["site", "year", "month"], "left")
+            .select("site", "year", "month", "total", "admin", "sales", "service",
+                    F.coalesce("by_id_service", F.lit(0)).cast("bigint").alias("by_id_service")))
 
 
 # Columns of the service headcount breakdown, in order.

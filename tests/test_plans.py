@@ -53,8 +53,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf_dir):
     assert "row_id" not in schema and "month_name" not in schema
 
 
-def test_ledger_rows_are_shuffled_once(spark, sf_dir):
-    plan = physical_plan(jobs.clean_ledger(spark, sf_dir))
-    row_shuffles = [line for line in plan.splitlines()
-                    if "Exchange hashpartitioning(site" in line]
-    assert len(row_shuffles) == 1, plan
+def test_shuffles_carry_partial_aggregates(spark, sf_dir):
+    """Every shuffle of the ledger build and of the job choice follows a map-side partial
+    aggregate, so copies of a row never reach one task together."""
+    for df in (jobs.clean_ledger(spark, sf_dir), jobs.primary_job(spark, sf_dir)):
+        lines = physical_plan(df).splitlines()
+        shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        assert shuffles
+        for i in shuffles:
+            assert "partial_" in lines[i + 1] or "Sort [" in lines[i + 1] and \
+                "partial_" in lines[i + 2], lines[i:i + 3]
