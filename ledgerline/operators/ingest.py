@@ -60,22 +60,25 @@ def drop_repeated_lines(long: DataFrame, codes=R.DEDUP_SHEET_CODES,
 
     ``scope="month"`` compares rows of the same month. ``scope="sheet"`` compares values across
     the whole sheet year, as the original workbook macro did: a plan that stays flat all year
-    then keeps only its first month. Other codes pass through without a shuffle.
+    then keeps only its first month. The first position of every (line, value) is a minimum
+    that combines map-side, joined back on the value with NULL equal to NULL, so copies of a
+    sheet row never gather in one task. Other codes pass through without a shuffle.
     """
     listed = F.col("code").isin(list(codes))
     line = ["source", "site", "code"] + (["month"] if scope == "month" else [])
-    order = F.col("row_no") * 100 + F.col("month")
-    by_plan = Window.partitionBy(*line, "plan")
-    by_actual = Window.partitionBy(*line, "actual")
-    first = (lambda w: F.min("row_no").over(w)) if scope == "month" else (
-        lambda w: F.min(order).over(w))
-    mine = F.col("row_no") if scope == "month" else order
-    checked = (long.filter(listed)
-               .withColumn("first_plan_row", first(by_plan))
-               .withColumn("first_actual_row", first(by_actual))
-               .filter((F.col("first_plan_row") >= mine) & (F.col("first_actual_row") >= mine))
-               .drop("first_plan_row", "first_actual_row"))
-    return long.filter(~listed | F.col("code").isNull()).unionByName(checked)
+    position = F.col("row_no") if scope == "month" else F.col("row_no") * 100 + F.col("month")
+    checked = long.filter(listed).withColumn("_pos", position)
+    columns = checked.columns
+    for measure in ("plan", "actual"):
+        first = (checked.groupBy(*line, measure).agg(F.min("_pos").alias("_first"))
+                 .select(*[F.col(c).alias(f"_k_{c}") for c in (*line, measure)], "_first"))
+        cond = [F.col(c) == F.col(f"_k_{c}") for c in line] + [
+            F.col(measure).eqNullSafe(F.col(f"_k_{measure}"))]
+        checked = (checked.join(first, cond, "inner")
+                   .filter(F.col("_first") >= F.col("_pos"))
+                   .select(*columns))
+    return (long.filter(~listed | F.col("code").isNull())
+            .unionByName(checked.drop("_pos")))
 
 
 def payroll_rows(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
