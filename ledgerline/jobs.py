@@ -395,11 +395,16 @@ def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def site_kpi_panel(spark: SparkSession, root: str) -> DataFrame:
     """The KPI panel over the ledger and payroll written once to the work folder.
 
-    Five analyses read the two tables, so they are materialised first and each analysis scans
-    the written files (with year pruning) instead of rebuilding them from the extracts.
+    Five analyses read the two tables, so they are materialised first (in folders of this job,
+    so a concurrent run of the build jobs cannot replace them mid-read) and each analysis scans
+    the written files, with year pruning, instead of rebuilding them from the extracts.
     """
-    ledger = build_ledger(spark, root)
-    payroll = build_payroll(spark, root)
+    ledger = write_table(clean_ledger(spark, root),
+                         work_dir(spark, root, "site_kpi_panel/clean_ledger"),
+                         partition_by=("year",))
+    payroll = write_table(clean_payroll(spark, root),
+                          work_dir(spark, root, "site_kpi_panel/payroll"),
+                          partition_by=("year",))
     sites = ledger.select("site").distinct()
     return reports.site_kpi_panel(ledger, payroll, sites)
 
