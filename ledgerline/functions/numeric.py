@@ -46,7 +46,8 @@ def dec(c: Column | str, digits: int) -> Column:
 
 def scaled(c: Column | str, digits: int, divisor: int = MILLION) -> Column:
     """Divide by ``divisor`` (millions by default), round half-even to ``digits`` places."""
-    return dec(_col(c).cast(AMOUNT) / F.lit(divisor).cast(f"decimal({len(str(divisor))},0)"), digits)
+    scale = F.lit(divisor).cast(f"decimal({len(str(divisor))},0)")
+    return dec(_col(c).cast(AMOUNT) / scale, digits)
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:

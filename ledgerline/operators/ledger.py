@@ -64,17 +64,24 @@ def typed_ledger_rows(extract: DataFrame) -> DataFrame:
                     parse_amount("plan").alias("plan"), parse_amount("actual").alias("actual")))
 
 
-def remap_sites(rows: DataFrame, mergers: DataFrame) -> DataFrame:
+def resolved_merger_rules(mergers: DataFrame) -> DataFrame:
+    """``(year, site, final_site)`` for every site that a merger chain moves (cycles excluded)."""
+    return (resolve_merger_chains(mergers)
+            .filter(F.col("final_site").isNotNull())
+            .select("year", F.col("from_site").alias("site"), "final_site"))
+
+
+def remap_sites(rows: DataFrame, mergers: DataFrame,
+                resolved: DataFrame | None = None) -> DataFrame:
     """Fold merged sites into their final successor for the year of each row.
 
     The resolved rule table has at most one row per (year, site); Spark broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise. A cyclic chain leaves
-    the site unchanged.
+    the site unchanged. Pass ``resolved`` (from ``resolved_merger_rules``) to reuse rules
+    resolved once, as a stream does for all its micro-batches.
     """
-    resolved = (resolve_merger_chains(mergers)
-                .filter(F.col("final_site").isNotNull())
-                .select("year", F.col("from_site").alias("site"), "final_site"))
-    joined = rows.join(resolved, ["year", "site"], "left")
+    rules = resolved_merger_rules(mergers) if resolved is None else resolved
+    joined = rows.join(rules, ["year", "site"], "left")
     return joined.withColumn("site", F.coalesce("final_site", "site")).drop("final_site")
 
 

@@ -329,7 +329,8 @@ def payroll_ledger_reconciliation(ledger: DataFrame, payroll: DataFrame,
 _P = f"P AS ({PAYROLL_SQL})"
 _L = f"L AS ({CLEAN_LEDGER_SQL})"
 _Y, _M = REPORT_YEAR, REPORT_MONTH
-_CARD = "CAST(CAST(card_salary AS DECIMAL(18,4)) + CAST(card_bonus AS DECIMAL(18,4)) AS DECIMAL(18,4))"
+_CARD = ("CAST(CAST(card_salary AS DECIMAL(18,4)) + CAST(card_bonus AS DECIMAL(18,4)) "
+         "AS DECIMAL(18,4))")
 
 CARD_SHARE_SQL = f"""
 SELECT row_id, {_CARD} AS card, {Q.pct(_CARD, 'CAST(gross AS DECIMAL(18,4))', 1)} AS card_pct

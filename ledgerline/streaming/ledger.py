@@ -17,20 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.ledger import (GROUP_KEY, clean_from_groups, consolidate, remap_sites,
-                                         typed_ledger_rows)
+                                         resolved_merger_rules, typed_ledger_rows)
+from ledgerline.sources.tables import write_table
 from ledgerline.streaming.changelog import batch_writer, latest, read_changelog
 
 
-def ledger_group_updates(rows: DataFrame, mergers: DataFrame) -> DataFrame:
+def ledger_group_updates(rows: DataFrame, mergers: DataFrame,
+                         resolved: DataFrame | None = None) -> DataFrame:
     """Streaming running sums per ledger group (use with output mode ``update``)."""
-    return consolidate(remap_sites(typed_ledger_rows(rows), mergers))
+    return consolidate(remap_sites(typed_ledger_rows(rows), mergers, resolved))
 
 
 def start_ledger_stream(rows: DataFrame, mergers: DataFrame, changelog_path: str,
                         checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream. Progress and state live in ``checkpoint_path``, so a restart resumes
-    after the last committed batch; ``available_now`` processes what has arrived and stops."""
-    writer = (ledger_group_updates(rows, mergers).writeStream
+    after the last committed batch; ``available_now`` processes what has arrived and stops.
+
+    The merger chains are resolved once per start into a small table beside the checkpoint, so
+    micro-batches join with a scan of it instead of resolving the chains again each time.
+    """
+    resolved = write_table(resolved_merger_rules(mergers), f"{checkpoint_path}_merger_rules")
+    writer = (ledger_group_updates(rows, mergers, resolved).writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(batch_writer(changelog_path)))

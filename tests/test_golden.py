@@ -21,8 +21,9 @@ MLN = 1_000_000
 
 def ledger(spark, rows):
     """Clean ledger rows from (site, year, month, code, plan, actual)."""
-    data = [(s, y, m, None, c, c, None if p is None else D(str(p)), None if a is None else D(str(a)))
-            for s, y, m, c, p, a in rows]
+    def dec(x):
+        return None if x is None else D(str(x))
+    data = [(s, y, m, None, c, c, dec(p), dec(a)) for s, y, m, c, p, a in rows]
     return (spark.createDataFrame(data, LEDGER_SCHEMA)
             .withColumn("period", F.make_date("year", "month", F.lit(1))))
 

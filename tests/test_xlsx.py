@@ -45,7 +45,8 @@ def write_workbook(path: str, sheets: dict[str, dict[int, list]]) -> None:
                 if v is None:
                     continue
                 if isinstance(v, tuple) and v[0] == "inline":
-                    xml_cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{escape(v[1])}</t></is></c>')
+                    text = escape(v[1])
+                    xml_cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>')
                 elif isinstance(v, tuple) and v[0] == "raw":
                     xml_cells.append(f'<c r="{ref}" t="{v[1]}"><v>{v[2]}</v></c>')
                 elif isinstance(v, str):
