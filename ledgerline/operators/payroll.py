@@ -34,8 +34,7 @@ def build_payroll(extract: DataFrame, entities: DataFrame) -> DataFrame:
     Rows of entities missing from the entity table are left out (see the mapping audit).
     Repeated rows stay: each has its own ``row_id``.
     """
-    mapped = entities.select("entity", "site").dropDuplicates(["entity"])
-    rows = extract.join(mapped, "entity", "inner")
+    rows = extract.join(entities.select("entity", "site"), "entity", "inner")
     cols = [F.col(c).cast(AMOUNT).alias(c) if c in TYPED_AMOUNTS else F.col(c)
             for c in PAYROLL_COLUMNS]
     return rows.select(*cols)
@@ -73,22 +72,22 @@ def flag_primary_ids(payroll: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     """Each row left after dropping supplements, flagged against the kept jobs.
 
     ``is_primary``: the row is its person's kept job. ``id_flag``: the row's personnel number is
-    that of some kept job in the same site and month (any entity). Both come from joins with
-    distinct keys of the kept jobs (row ids are unique; a personnel number that many rows share
-    is a skewed join key, which adaptive execution splits), so no group is gathered in one
-    task. ``keep`` names further payroll columns to carry along.
+    that of some kept job in the same site and month (any entity). The kept jobs are computed
+    once and gathered per (site, year, month, personnel number) into the set of their row ids,
+    a set as large as the number of people sharing one number in one site-month; one null-safe
+    join then gives both flags. A number shared by very many rows is a skewed join key, which
+    adaptive execution splits. ``keep`` names further payroll columns to carry along.
     """
-    rows = without_supplements(payroll)
-    kept = primary_jobs(payroll)
-    kept_rows = kept.select("row_id", F.lit(True).alias("is_primary"))
-    kept_ids = (kept.select("site", "year", "month", "employee_id").distinct()
-                .withColumn("id_flag", F.lit(1)))
-    return (rows.select("row_id", "site", "year", "month", "employee_id", *keep)
-            .join(kept_rows, "row_id", "left")
-            .join(kept_ids, ["site", "year", "month", "employee_id"], "left")
-            .select("row_id", "site", "year", "month", "employee_id",
-                    F.coalesce("is_primary", F.lit(False)).alias("is_primary"),
-                    F.coalesce("id_flag", F.lit(0)).cast("int").alias("id_flag"), *keep))
+    id_key = ("site", "year", "month", "employee_id")
+    rows = without_supplements(payroll).select("row_id", *id_key, *keep)
+    kept = (primary_jobs(payroll).groupBy(*id_key)
+            .agg(F.collect_set("row_id").alias("kept_rows"))
+            .select(*[F.col(c).alias(f"k_{c}") for c in id_key], "kept_rows"))
+    joined = rows.join(kept, [rows[c].eqNullSafe(kept[f"k_{c}"]) for c in id_key], "left")
+    is_primary = F.coalesce(F.array_contains("kept_rows", F.col("row_id")), F.lit(False))
+    id_flag = F.when(F.col("employee_id").isNotNull() & F.col("kept_rows").isNotNull(), 1)
+    return joined.select("row_id", *id_key, is_primary.alias("is_primary"),
+                         F.coalesce(id_flag, F.lit(0)).cast("int").alias("id_flag"), *keep)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables for the payroll build and the job choice.

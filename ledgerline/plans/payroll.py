@@ -184,21 +184,19 @@ def payroll_to_income_month(ledger: DataFrame, payroll: DataFrame, sites: DataFr
 def headcount(payroll: DataFrame) -> DataFrame:
     """People per site and month (one kept job each), by division, plus the id-based count.
 
-    Counts of the kept jobs, and of the rows flagged by personnel number, are aggregations with
-    a map-side partial step; the two small results are joined per (site, year, month).
+    The rows are flagged once (see ``flag_primary_ids``) and every count is one aggregation
+    over them with a map-side partial step.
     """
-    kept = primary_jobs(payroll)
-    by_div = kept.groupBy("site", "year", "month").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("division") == "АЦ").alias("admin"),
-        F.count_if(F.col("division") == "АС").alias("sales"),
-        F.count_if(F.col("division") == "ТЦ").alias("service"))
-    flagged = (flag_primary_ids(payroll, keep=("division",))
-               .filter((F.col("id_flag") == 1) & (F.col("division") == "ТЦ"))
-               .groupBy("site", "year", "month").agg(F.count(F.lit(1)).alias("by_id_service")))
-    return (by_div.join(flagged, ["site", "year", "month"], "left")
-            .select("site", "year", "month", "total", "admin", "sales", "service",
-                    F.coalesce("by_id_service", F.lit(0)).cast("bigint").alias("by_id_service")))
+    flagged = flag_primary_ids(payroll, keep=("division",))
+    primary = F.col("is_primary")
+    service = F.col("division") == "ТЦ"
+    return flagged.groupBy("site", "year", "month").agg(
+        F.count_if(primary).alias("total"),
+        F.count_if(primary & (F.col("division") == "АЦ")).alias("admin"),
+        F.count_if(primary & (F.col("division") == "АС")).alias("sales"),
+        F.count_if(primary & service).alias("service"),
+        F.count_if((F.col("id_flag") == 1) & service).alias("by_id_service"),
+    ).filter(F.col("total") > 0)
 
 
 # Columns of the service headcount breakdown, in order.
