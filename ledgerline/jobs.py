@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline import REPORT_MONTH, REPORT_YEAR
 from ledgerline.operators import ingest
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import payroll as payroll_ops
 from ledgerline.plans import finance
 from ledgerline.plans import payroll as pay
 from ledgerline.plans import reports, service
+from ledgerline.operators.series import period_filter, with_position
 from ledgerline.session import work_dir
-from ledgerline.sources.tables import Tables, write_table
+from ledgerline.sources import xlsx
+from ledgerline.sources.tables import (EXTRACT_SCHEMAS, Tables, read_extract_csv, write_csv,
+                                       write_table)
 
 
 def clean_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +70,8 @@ def resolve_merger_chains(spark: SparkSession, root: str) -> DataFrame:
 
 def reported_months(spark: SparkSession, root: str) -> DataFrame:
     """Months of the latest ledger year with positive actual income, per site."""
-    return ledger_ops.reported_months(clean_ledger(spark, root))
+    return ledger_ops.reported_months(
+        clean_ledger(spark, root), ledger_ops.latest_year(Tables(spark, root).ledger_extract))
 
 
 def code_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -346,7 +351,9 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 def ledger_year_replace(spark: SparkSession, root: str) -> DataFrame:
     """Upsert freshly read workbooks into the accumulated ledger by (site, year) and write it."""
     t = Tables(spark, root)
-    fresh = ingest.ledger_rows(t.ledger_sheet_rows, t.workbook_files, t.dealer_sites)
+    fresh = write_table(
+        ingest.ledger_rows(t.ledger_sheet_rows, t.workbook_files, t.dealer_sites),
+        work_dir(spark, root, "ledger_merged_new_rows"), partition_by=("year",))
     merged = ingest.replace_site_years(t.ledger_extract, fresh)
     return write_table(merged, work_dir(spark, root, "ledger_merged"), partition_by=("year",))
 
@@ -354,11 +361,29 @@ def ledger_year_replace(spark: SparkSession, root: str) -> DataFrame:
 def payroll_month_replace(spark: SparkSession, root: str) -> DataFrame:
     """Upsert freshly read registers into the accumulated payroll by entity-month and write it."""
     t = Tables(spark, root)
-    fresh = ingest.payroll_rows(t.payroll_sheet_rows, t.workbook_files)
+    fresh = write_table(ingest.payroll_rows(t.payroll_sheet_rows, t.workbook_files),
+                        work_dir(spark, root, "payroll_merged_new_rows"))
     merged = ingest.replace_entity_months(t.payroll_extract, fresh)
     return write_table(merged, work_dir(spark, root, "payroll_merged"), partition_by=("year",))
 
 
+def workbook_grids(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the accepted ledger and payroll workbooks into sheet grids."""
+    t = Tables(spark, root)
+    return xlsx.workbook_grids(t.workbook_contents, t.dealer_sites)
+
+
+def ledger_csv_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write both extracts as CSV, the ledger in order of site and period, and read the ledger
+    back with each row's position in its site."""
+    t = Tables(spark, root)
+    ledger, payroll = (work_dir(spark, root, f"csv/{name}") for name in EXTRACT_SCHEMAS)
+    order = ("site", "year", "month", "row_id")
+    write_csv(t.ledger_extract.repartitionByRange(*order).sortWithinPartitions(*order), ledger)
+    write_csv(t.payroll_extract, payroll)
+    return with_position(read_extract_csv(spark, ledger, "ledger_extract"))
+
+
 # Service matrix and report tables
 
 
@@ -395,18 +420,17 @@ def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def site_kpi_panel(spark: SparkSession, root: str) -> DataFrame:
     """The KPI panel over the ledger and payroll written once to the work folder.
 
-    Five analyses read the two tables, so they are materialised first (in folders of this job,
-    so a concurrent run of the build jobs cannot replace them mid-read) and each analysis scans
-    the written files, with year pruning, instead of rebuilding them from the extracts.
+    Five analyses read the two tables, so the months they need are materialised first (in folders
+    of this job, so a concurrent run of the build jobs cannot replace them mid-read).
     """
-    ledger = write_table(clean_ledger(spark, root),
-                         work_dir(spark, root, "site_kpi_panel/clean_ledger"),
-                         partition_by=("year",))
-    payroll = write_table(clean_payroll(spark, root),
-                          work_dir(spark, root, "site_kpi_panel/payroll"),
-                          partition_by=("year",))
-    sites = ledger.select("site").distinct()
-    return reports.site_kpi_panel(ledger, payroll, sites)
+    ledger = write_table(
+        clean_ledger(spark, root).filter(period_filter([REPORT_YEAR - 1, REPORT_YEAR], 1,
+                                                       REPORT_MONTH)),
+        work_dir(spark, root, "site_kpi_panel/clean_ledger"), partition_by=("year",))
+    payroll = write_table(
+        clean_payroll(spark, root).filter(period_filter(REPORT_YEAR, REPORT_MONTH, REPORT_MONTH)),
+        work_dir(spark, root, "site_kpi_panel/payroll"))
+    return reports.site_kpi_panel(ledger, payroll, clean_ledger_sites(spark, root))
 
 
 def site_period_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -8,11 +8,11 @@ over the grid rows and nothing is gathered per file or per site.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import rules as R
-from ledgerline.functions.numeric import AMOUNT, parse_amount, parse_integer
+from ledgerline.functions.numeric import AMOUNT, PLAIN_NUMBER, parse_amount, parse_integer
 from ledgerline.sources.workbooks import accepted_ledger_workbooks, accepted_payroll_registers
 
 LEDGER_ROW_COLUMNS = ("site", "year", "month", "code", "label", "plan", "actual", "source",
@@ -24,6 +24,15 @@ def _cell(i: int):
     return F.get(F.col("cells"), i)
 
 
+def _ledger_lines(sheet_rows: DataFrame, files: DataFrame, sites: DataFrame) -> DataFrame:
+    """Rows with a code on the sheets to read of accepted workbooks, with the workbook's year."""
+    accepted = accepted_ledger_workbooks(files).select(F.col("path").alias("source"), "year")
+    read_sites = sites.filter(F.col("read_sheet")).select(F.col("site").alias("sheet"))
+    return (sheet_rows.join(accepted, "source", "inner")
+            .join(read_sites, "sheet", "left_semi")
+            .filter(_cell(R.LEDGER_CODE_CELL).isNotNull()))
+
+
 def ledger_rows(sheet_rows: DataFrame, files: DataFrame, sites: DataFrame) -> DataFrame:
     """Long ledger rows from the sheet grids of accepted ledger workbooks.
 
@@ -32,53 +41,52 @@ def ledger_rows(sheet_rows: DataFrame, files: DataFrame, sites: DataFrame) -> Da
     placeholder ``[---]`` are dropped; value cells that are plain decimal numbers become
     decimals, anything else NULL. For the lines in ``DEDUP_SHEET_CODES`` a row is dropped when a
     lower sheet row of the same workbook, sheet and month holds the same plan or the same actual
-    (NULL equal to NULL), which removes sheets' repeated blocks of those lines.
+    (NULL equal to NULL), which removes sheets' repeated blocks of those lines. That comes first, so
+    a placeholder row still counts as a lower row.
     """
-    accepted = accepted_ledger_workbooks(files).select(F.col("path").alias("source"), "year")
-    read_sites = sites.filter(F.col("read_sheet")).select(F.col("site").alias("sheet"))
-    grid = (sheet_rows.join(accepted, "source", "inner")
-            .join(read_sites, "sheet", "left_semi")
-            .filter(_cell(R.LEDGER_CODE_CELL).isNotNull()))
+    grid = _ledger_lines(sheet_rows, files, sites)
     months = F.array(*[
         F.struct(F.lit(m).alias("month"), _cell(p).alias("plan_text"),
                  _cell(a).alias("actual_text"))
         for m, (p, a) in enumerate(zip(R.LEDGER_PLAN_CELLS, R.LEDGER_ACTUAL_CELLS), start=1)])
-    long = (grid.select(F.col("sheet").alias("site"), "year",
-                        _cell(R.LEDGER_CODE_CELL).alias("code"),
-                        _cell(R.LEDGER_LABEL_CELL).alias("label"), "source", "row_no",
-                        F.inline(months))
+    lines = (grid.select(F.col("sheet").alias("site"), "year",
+                         _cell(R.LEDGER_CODE_CELL).alias("code"),
+                         _cell(R.LEDGER_LABEL_CELL).alias("label"), "source", "row_no",
+                         months.alias("months"))
+             .repartition("source", "site", "code")
+             .select("*", F.inline("months")).drop("months"))
+    return (drop_repeated_lines(lines, cells=("plan_text", "actual_text"))
             .filter(~F.col("actual_text").eqNullSafe(R.PLACEHOLDER))
             .select("site", "year", "month", "code", "label",
                     parse_amount("plan_text").alias("plan"),
                     parse_amount("actual_text").alias("actual"), "source", "row_no"))
-    return drop_repeated_lines(long).select(*LEDGER_ROW_COLUMNS)
 
 
-def drop_repeated_lines(long: DataFrame, codes=R.DEDUP_SHEET_CODES,
-                        scope: str = "month") -> DataFrame:
-    """Drop a listed line's row when a lower sheet row repeats its plan or its actual.
+def _comparable(cell: str) -> Column:
+    """A cell as text that is the same for equal numbers and for equal texts."""
+    text = F.col(cell).cast("string")
+    number = text.try_cast("decimal(38,12)").cast("string")
+    return F.coalesce(F.when(text.rlike(PLAIN_NUMBER), number), text)
+
 
-    ``scope="month"`` compares rows of the same month. ``scope="sheet"`` compares values across
-    the whole sheet year, as the original workbook macro did: a plan that stays flat all year
-    then keeps only its first month. The first position of every (line, value) is a minimum
-    that combines map-side, joined back on the value with NULL equal to NULL, so copies of a
-    sheet row never gather in one task. Other codes pass through without a shuffle.
+def drop_repeated_lines(lines: DataFrame, codes=R.DEDUP_SHEET_CODES,
+                        scope: str = "month",
+                        cells: tuple[str, str] = ("plan", "actual")) -> DataFrame:
+    """Drop a listed line's row when a lower sheet row repeats its plan or its actual cell.
+
+    ``cells`` names the two columns. Each is compared with all lower rows, dropped ones too: equal numbers, equal text, or both empty. ``scope="month"``
+    compares rows of the same month. ``scope="sheet"`` compares cells across the whole sheet
+    year, as the original workbook macro did: a plan that stays flat all year then keeps only its
+    first month. Sheet lines aren't repeated by the thousand, so one shuffle by line serves both
+    comparisons.
     """
-    listed = F.col("code").isin(list(codes))
     line = ["source", "site", "code"] + (["month"] if scope == "month" else [])
     position = F.col("row_no") if scope == "month" else F.col("row_no") * 100 + F.col("month")
-    checked = long.filter(listed).withColumn("_pos", position)
-    columns = checked.columns
-    for measure in ("plan", "actual"):
-        first = (checked.groupBy(*line, measure).agg(F.min("_pos").alias("_first"))
-                 .select(*[F.col(c).alias(f"_k_{c}") for c in (*line, measure)], "_first"))
-        cond = [F.col(c) == F.col(f"_k_{c}") for c in line] + [
-            F.col(measure).eqNullSafe(F.col(f"_k_{measure}"))]
-        checked = (checked.join(first, cond, "inner")
-                   .filter(F.col("_first") >= F.col("_pos"))
-                   .select(*columns))
-    return (long.filter(~listed | F.col("code").isNull())
-            .unionByName(checked.drop("_pos")))
+    seen = [F.min(position).over(Window.partitionBy(*line, _comparable(cell))) < position
+            for cell in cells]
+    return (lines.withColumns({"_plan_seen": seen[0], "_actual_seen": seen[1]})
+            .filter(~F.col("code").isin(list(codes)) | ~(F.col("_plan_seen") | F.col("_actual_seen")))
+            .drop("_plan_seen", "_actual_seen"))
 
 
 def payroll_rows(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -234,6 +242,9 @@ WHERE regexp_matches(fname, {_REGISTER})
 _MONTH_CELLS = ", ".join(f"({m}, {p}, {a})" for m, (p, a) in enumerate(
     zip(R.LEDGER_PLAN_CELLS, R.LEDGER_ACTUAL_CELLS), start=1))
 
+_COMPARABLE = (f"coalesce(CASE WHEN regexp_full_match({{0}}, {_PLAIN.replace('{', '{{').replace('}', '}}')}) "
+               "THEN CAST(TRY_CAST({0} AS DECIMAL(38,12)) AS VARCHAR) END, {0})")
+
 LEDGER_ROWS_SQL = rf"""
 WITH long AS (
   SELECT r.sheet AS site, w.year, m.month, r.cells[1] AS code, r.cells[3] AS label,
@@ -243,26 +254,24 @@ WITH long AS (
   CROSS JOIN (VALUES {_MONTH_CELLS}) m(month, p, a)
   WHERE r.sheet IN (SELECT site FROM dealer_sites WHERE read_sheet) AND r.cells[1] IS NOT NULL
 ),
-typed AS (
-  SELECT site, year, month, code, label,
-         CASE WHEN regexp_full_match(plan_text, {_PLAIN})
-              THEN TRY_CAST(plan_text AS DECIMAL(18,4)) END AS plan,
-         CASE WHEN regexp_full_match(actual_text, {_PLAIN})
-              THEN TRY_CAST(actual_text AS DECIMAL(18,4)) END AS actual,
-         source, row_no
-  FROM long WHERE actual_text IS DISTINCT FROM '[---]'
-),
 ranked AS (
   SELECT *,
-    min(row_no) OVER (PARTITION BY source, site, code, month, plan) AS first_plan_row,
-    min(row_no) OVER (PARTITION BY source, site, code, month, actual) AS first_actual_row
-  FROM typed
+    min(row_no) OVER (PARTITION BY source, site, code, month, {_COMPARABLE.format('plan_text')})
+      AS first_plan_row,
+    min(row_no) OVER (PARTITION BY source, site, code, month, {_COMPARABLE.format('actual_text')})
+      AS first_actual_row
+  FROM long
 )
-SELECT site, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, code, label, plan,
-       actual, source, row_no
+SELECT site, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, code, label,
+       CASE WHEN regexp_full_match(plan_text, {_PLAIN})
+            THEN TRY_CAST(plan_text AS DECIMAL(18,4)) END AS plan,
+       CASE WHEN regexp_full_match(actual_text, {_PLAIN})
+            THEN TRY_CAST(actual_text AS DECIMAL(18,4)) END AS actual,
+       source, row_no
 FROM ranked
-WHERE code NOT IN ('3120н', '3130н', '3140н', '2580н')
-   OR (first_plan_row >= row_no AND first_actual_row >= row_no)
+WHERE actual_text IS DISTINCT FROM '[---]'
+  AND (code NOT IN ('3120н', '3130н', '3140н', '2580н')
+       OR (first_plan_row >= row_no AND first_actual_row >= row_no))
 """
 
 _AMOUNT_SQL = ",\n       ".join(

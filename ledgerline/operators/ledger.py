@@ -25,32 +25,30 @@ def resolve_merger_chains(mergers: DataFrame) -> DataFrame:
     One row per distinct ``(year, from_site)`` with ``final_site`` and ``hops`` (rules followed).
     A chain that returns to a site it already visited has NULL ``final_site`` and ``hops``.
 
-    The rules of one year form a map ``from_site -> to_site`` (at most one rule per site and
-    year, so the map is bounded by the number of sites). Each rule walks the map for as many
-    steps as the year has rules: an acyclic chain uses each rule at most once, so a walk that can
-    still move after that many steps is in a cycle. The walk is a higher-order ``aggregate`` in
-    the JVM; no job is started while the plan is built.
+    The rules of one year form a map from each site to its target and the rules followed, at
+    most one entry per site. Replacing every target by its target's target doubles the steps
+    taken, so about log2(rules) rounds reach the end of every acyclic chain; a site that could
+    still move then is in, or leads into, a cycle. The rounds are a higher-order ``aggregate`` in
+    the JVM: no job is started while the plan is built.
     """
     per_year = (mergers.groupBy("year")
-                .agg(F.collect_set(F.struct("from_site", "to_site")).alias("rules"))
-                .select("year", F.map_from_entries("rules").alias("rule_map")))
-    start = F.struct(F.col("from_site").alias("cur"), F.lit(0).alias("hops"))
-
-    def step(acc, _i):
-        nxt = F.try_element_at(F.col("rule_map"), acc["cur"])
-        return F.when(nxt.isNull(), acc).otherwise(
-            F.struct(nxt.alias("cur"), (acc["hops"] + 1).alias("hops")))
-
-    steps = F.sequence(F.lit(1), F.size("rule_map"))
-    walked = (per_year.select("year", "rule_map",
-                              F.explode("rule_map").alias("from_site", "to_site"))
-              .select("year", "from_site", "rule_map",
-                      F.aggregate(steps, start, step).alias("end")))
-    cyclic = F.try_element_at(F.col("rule_map"), F.col("end.cur")).isNotNull()
-    return walked.select(
-        "year", "from_site",
-        F.when(~cyclic, F.col("end.cur")).alias("final_site"),
-        F.when(~cyclic, F.col("end.hops")).cast("int").alias("hops"))
+                .agg(F.collect_set(F.struct("from_site", F.struct(
+                    F.col("to_site").alias("site"), F.lit(1).cast("long").alias("hops")))).alias("r"))
+                .select("year", F.map_from_entries("r").alias("rules")))
+
+    def double(rules, _round):
+        def follow(_site, end):
+            beyond = F.try_element_at(rules, end["site"])
+            return F.struct(F.coalesce(beyond["site"], end["site"]).alias("site"),
+                            (end["hops"] + F.coalesce(beyond["hops"], F.lit(0))).alias("hops"))
+        return F.transform_values(rules, follow)
+
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.size("rules"))).cast("int"))
+    ends = per_year.select("year", F.map_keys("rules").alias("moved"), F.explode(
+        F.aggregate(rounds, F.col("rules"), double)).alias("from_site", "end"))
+    settled = ~F.array_contains("moved", F.col("end.site"))
+    return ends.select("year", "from_site", F.when(settled, F.col("end.site")).alias("final_site"),
+                       F.when(settled, F.col("end.hops")).cast("int").alias("hops"))
 
 
 def typed_ledger_rows(extract: DataFrame) -> DataFrame:
@@ -163,9 +161,18 @@ def ledger_sites(extract: DataFrame, mergers: DataFrame) -> DataFrame:
             .select("site").distinct())
 
 
-def reported_months(ledger: DataFrame, income_code: str = "210") -> DataFrame:
+def latest_year(rows: DataFrame) -> DataFrame:
+    """One row with the latest year, ``ymax``, of the clean ledger over these extract rows.
+
+    A year has clean rows if any of its rows has a code, a label and an actual other than the
+    placeholder; mergers don't change it.
+    """
+    return rows.filter(~F.col("actual").eqNullSafe(PLACEHOLDER) & F.col("code").isNotNull()
+                       & F.col("label").isNotNull()).agg(F.max("year").alias("ymax"))
+
+
+def reported_months(ledger: DataFrame, latest: DataFrame, income_code: str = "210") -> DataFrame:
     """Months of the latest ledger year (over all sites) with positive actual income, per site."""
-    latest = ledger.agg(F.max("year").alias("ymax"))
     return (ledger.filter((F.col("code") == income_code) & (F.col("actual") > 0))
             .join(latest, F.col("year") == F.col("ymax"), "inner")
             .select("site", "year", "month"))

@@ -72,22 +72,18 @@ def flag_primary_ids(payroll: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     """Each row left after dropping supplements, flagged against the kept jobs.
 
     ``is_primary``: the row is its person's kept job. ``id_flag``: the row's personnel number is
-    that of some kept job in the same site and month (any entity). The kept jobs are computed
-    once and gathered per (site, year, month, personnel number) into the set of their row ids,
-    a set as large as the number of people sharing one number in one site-month; one null-safe
-    join then gives both flags. A number shared by very many rows is a skewed join key, which
-    adaptive execution splits. ``keep`` names further payroll columns to carry along.
+    that of some kept job in the same site and month (any entity). One join on the row id gives
+    the first flag and one on the distinct personnel numbers the second, so a number shared by
+    very many rows is only a skewed join key, which adaptive execution splits. ``keep`` names further payroll columns to carry along.
     """
     id_key = ("site", "year", "month", "employee_id")
     rows = without_supplements(payroll).select("row_id", *id_key, *keep)
-    kept = (primary_jobs(payroll).groupBy(*id_key)
-            .agg(F.collect_set("row_id").alias("kept_rows"))
-            .select(*[F.col(c).alias(f"k_{c}") for c in id_key], "kept_rows"))
-    joined = rows.join(kept, [rows[c].eqNullSafe(kept[f"k_{c}"]) for c in id_key], "left")
-    is_primary = F.coalesce(F.array_contains("kept_rows", F.col("row_id")), F.lit(False))
-    id_flag = F.when(F.col("employee_id").isNotNull() & F.col("kept_rows").isNotNull(), 1)
-    return joined.select("row_id", *id_key, is_primary.alias("is_primary"),
-                         F.coalesce(id_flag, F.lit(0)).cast("int").alias("id_flag"), *keep)
+    kept = primary_jobs(payroll)
+    chosen = kept.select("row_id").distinct().withColumn("_chosen", F.lit(True))
+    numbers = kept.select(*id_key).distinct().withColumn("_number", F.lit(1))
+    return (rows.join(chosen, "row_id", "left").join(numbers, list(id_key), "left")
+            .select("row_id", *id_key, F.coalesce("_chosen", F.lit(False)).alias("is_primary"),
+                    F.coalesce("_number", F.lit(0)).alias("id_flag"), *keep))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables for the payroll build and the job choice.

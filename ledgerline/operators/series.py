@@ -109,3 +109,21 @@ def first_n_months(df: DataFrame, n: int, series: Iterable[str] = ("site", "code
     shuffle."""
     w = Window.partitionBy(*series).orderBy(order)
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n).drop("_rank")
+
+
+def with_position(rows: DataFrame) -> DataFrame:
+    """Number each site's rows from 1 by year, month and row_id, as ``position``.
+
+    Rows are numbered within their month and moved on by the sizes of the site's earlier months,
+    so that a site's whole history never gathers in one task.
+    """
+    month = ["site", "year", "month"]
+    sizes = rows.groupBy(*month).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy("site").orderBy("year", "month").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = sizes.select(*[F.col(c).alias(f"_{c}") for c in month],
+                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    same = [rows[c].eqNullSafe(starts[f"_{c}"]) for c in month]
+    number = F.row_number().over(Window.partitionBy(*month).orderBy("row_id"))
+    return rows.join(starts, same).select(
+        *[rows[c] for c in rows.columns], (F.col("_start") + number).alias("position"))

@@ -399,15 +399,29 @@ def site_attainment_ranking(ledger: DataFrame, *, year: int = REPORT_YEAR,
                             month: int = REPORT_MONTH, code: str = R.INCOME) -> DataFrame:
     """Sites ranked by year-to-date income attainment (1 = highest, ties share, gaps follow).
 
-    The ranking window runs over one row per site, so its size is the number of sites.
+    Sites are counted per attainment value and per whole percent. A value's rank is one more than
+    the sites of higher whole percents plus those of higher values in its own.
     """
     rows = ledger.filter((F.col("code") == code) & period_filter(year, 1, month))
     per_site = rows.groupBy("site").agg(F.sum("plan").cast(AMOUNT).alias("ytd_plan"),
                                         F.sum("actual").cast(AMOUNT).alias("ytd_actual"))
     per_site = per_site.withColumn("attainment_pct", pct("ytd_actual", "ytd_plan", 1))
-    w = Window.orderBy(F.col("attainment_pct").desc_nulls_last())
-    return per_site.withColumn(
-        "rank", F.when(F.col("attainment_pct").isNotNull(), F.rank().over(w)).cast("int"))
+    values = (per_site.filter("attainment_pct IS NOT NULL")
+              .groupBy("attainment_pct").agg(F.count("*").alias("n"))
+              .withColumn("percent", F.floor("attainment_pct")))
+    above = Window.partitionBy("percent").orderBy(F.col("attainment_pct").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    percents = values.groupBy("percent").agg(F.sum("n").alias("n"))
+    counts = percents.agg(F.collect_list(F.struct("percent", "n")).alias("counts"))
+    higher = percents.select("percent", F.lit(1).alias("one")).join(
+        counts.withColumn("one", F.lit(1)), "one").select("percent", F.aggregate(
+            "counts", F.lit(0).cast("long"), lambda total, c: total + F.when(
+                c["percent"] > F.col("percent"), c["n"]).otherwise(0)).alias("higher"))
+    ranks = (values.withColumn("before", F.coalesce(F.sum("n").over(above), F.lit(0)))
+             .join(higher, "percent")
+             .select("attainment_pct", (F.col("higher") + F.col("before") + 1).cast("int").alias("rank")))
+    return per_site.join(ranks, "attainment_pct", "left").select(
+        "site", "ytd_plan", "ytd_actual", "attainment_pct", "rank")
 
 
 def all_codes_scorecard(ledger: DataFrame, *, year: int = REPORT_YEAR,
@@ -449,12 +463,11 @@ def group_consolidated_pnl(ledger: DataFrame) -> DataFrame:
 def code_labels(extract: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every code used in the ledger, labelled from the catalogue or by the code itself.
 
-    The catalogue is a fixed list of 75 lines, so it is broadcast.
+    Spark broadcasts the catalogue, a list of 75 lines, by its size.
     """
     codes = extract.filter(F.col("code").isNotNull()).select("code").distinct()
-    cat = F.broadcast(catalogue.select("code", F.col("label").alias("cat_label"),
-                                       F.col("code_group").alias("cat_group"),
-                                       F.lit(True).alias("found")))
+    cat = catalogue.select("code", F.col("label").alias("cat_label"),
+                           F.col("code_group").alias("cat_group"), F.lit(True).alias("found"))
     return (codes.join(cat, "code", "left")
             .select("code", F.coalesce("cat_label", "code").alias("label"),
                     F.coalesce("cat_group", F.lit("unknown")).alias("code_group"),

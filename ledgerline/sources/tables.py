@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Tables a data folder holds: the two accumulated extracts, the two workbook grids, the file
 # listing of the share, and the small dimension and rule tables.
@@ -14,6 +15,7 @@ TABLES = (
     "ledger_sheet_rows",
     "payroll_sheet_rows",
     "workbook_files",
+    "workbook_contents",
     "dealer_sites",
     "site_entities",
     "site_mergers",
@@ -74,17 +76,40 @@ EXTRACT_SCHEMAS = {
 }
 
 
-# Keep text exactly: no trimming of leading or trailing spaces on either side.
+# Keep text exactly: no trimming of leading or trailing spaces on either side, quotes doubled.
 CSV_TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                    "ignoreTrailingWhiteSpace": "false"}
+                    "ignoreTrailingWhiteSpace": "false", "quote": '"', "escape": '"'}
+
+
+def _plain_line(text: str) -> Column:
+    """Text on one line: backslash and line breaks escaped, NULL as ``\\N``, empty as ``\\E``."""
+    line = F.replace(F.col(text), F.lit("\\"), F.lit("\\\\"))
+    line = F.replace(F.replace(line, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    return F.when(F.col(text).isNull(), "\\N").when(F.col(text) == "", "\\E").otherwise(line)
+
+
+def _original_text(line: str) -> Column:
+    parts = F.transform(F.split(F.col(line), r"\\\\", -1), lambda part: F.replace(
+        F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return (F.when(F.col(line) == "\\E", "").when(F.col(line) != "\\N", F.array_join(parts, "\\")))
+
+
+def _texts(df: DataFrame, change: Callable[[str], Column]) -> DataFrame:
+    return df.withColumns({name: change(name) for name, kind in df.dtypes if kind == "string"})
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed CSV in place of what was there. Each row takes one line, so that
+    large files can be read in parallel."""
+    _texts(df, _plain_line).write.mode("overwrite").options(**CSV_TEXT_OPTIONS).csv(path)
 
 
 def read_extract_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read an extract exchanged as headed CSV with its declared types (no inference, so a
-    code such as ``2630`` stays text). Unparseable cells become NULL."""
-    return (spark.read.schema(EXTRACT_SCHEMAS[name]).options(**CSV_TEXT_OPTIONS)
-            .option("multiLine", True).option("mode", "PERMISSIVE")
-            .option("enforceSchema", False).csv(path))
+    """Read an extract that ``write_csv`` wrote, with its declared types (no inference, so a code
+    such as ``2630`` stays text). Every value equals the original."""
+    rows = (spark.read.schema(EXTRACT_SCHEMAS[name]).options(**CSV_TEXT_OPTIONS)
+            .option("mode", "FAILFAST").option("enforceSchema", False).csv(path))
+    return _texts(rows, _original_text)
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ("year",)) -> None:
@@ -92,5 +117,5 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ("yea
 
     Both replace the previous snapshot at ``<path>/csv`` and ``<path>/parquet``.
     """
-    df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS).csv(f"{path}/csv")
+    write_csv(df, f"{path}/csv")
     write_table(df, f"{path}/parquet", partition_by=partition_by)

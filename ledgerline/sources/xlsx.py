@@ -1,15 +1,9 @@
 """Workbook files to sheet grids, decoded on the executors.
 
-An ``.xlsx`` workbook is a zip of XML parts. ``sheet_grids`` reads the accepted files with
-Spark's ``binaryFile`` source and decodes each one inside ``mapInPandas``, so every workbook is
-opened once, on whichever executor holds it, and the grids come out as ordinary rows
-``(source, sheet, row_no, cells)`` that the ingest jobs take. A file that cannot be decoded, or a
-wanted sheet that is missing, gives a status row instead of stopping the job.
-
-Cells keep the text Excel stores: numbers as written (``210``, not ``210.0``; exponent forms
-are expanded), shared and inline strings, cached formula results, booleans as ``TRUE`` or
-``FALSE`` and error codes such as ``#DIV/0!``. Rows Excel does not store are not emitted; the
-ingest jobs skip empty rows anyway.
+An ``.xlsx`` workbook is a zip of XML parts. Each one is opened once, in the task that holds it,
+and comes out as ordinary rows of a sheet, a row number and the cells as text, which the ingest
+jobs take. A file that is no workbook, or a sheet that is damaged, gives a row with the status
+``unreadable`` and stops nothing else.
 """
 
 from __future__ import annotations
@@ -18,20 +12,24 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
-from decimal import Decimal, InvalidOperation
+import zlib
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+from ledgerline import rules as R
+from ledgerline.sources.workbooks import is_ledger_workbook, is_payroll_register
 
-GRID_SCHEMA = "source string, sheet string, row_no int, cells array<string>, status string"
-CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+GRID_SCHEMA = ("kind string, source string, sheet string, status string, row_no int, "
+               "cells array<string>")
+CELL_REF = re.compile(r"([A-Z]+)[0-9]+")
+ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, ValueError, IndexError,
+          EOFError, NotImplementedError, RuntimeError, OSError, ArithmeticError)
 
 
 def column_index(letters: str) -> int:
@@ -43,112 +41,154 @@ def column_index(letters: str) -> int:
 
 
 def number_text(raw: str) -> str:
-    """Excel's stored number as plain decimal text: ``210``, ``12.5``, ``0.001``."""
-    try:
-        d = Decimal(raw)
-    except InvalidOperation:
-        return raw
-    text = format(d, "f")
+    """The shortest plain decimal that denotes the stored double: ``210``, ``12.5``, ``0.001``."""
+    text = format(Decimal(repr(float(raw))), "f")
     if "." in text:
         text = text.rstrip("0").rstrip(".")
-    return "0" if text in ("-0", "") else text
+    return "0" if text == "-0" else text
+
+
+def _name(element: ElementTree.Element) -> str:
+    """Tag without its namespace, which differs between programs."""
+    return element.tag.rpartition("}")[2]
+
+
+def _children(element: ElementTree.Element | None, name: str) -> list[ElementTree.Element]:
+    return [] if element is None else [child for child in element if _name(child) == name]
 
 
-def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{MAIN_NS}t"))
+def _text(item: ElementTree.Element) -> str:
+    """Text of a string item: its own or that of its runs, without reading aids."""
+    parts = [t for node in [item, *_children(item, "r")] for t in _children(node, "t")]
+    text = "".join(t.text or "" for t in parts)
+    return ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
+
+
+def _attribute(element: ElementTree.Element, name: str) -> str:
+    return next((v for k, v in element.items() if k.rpartition("}")[2] == name and "}" in k), "")
 
 
 def _sheet_parts(book: zipfile.ZipFile) -> dict[str, str]:
     """Sheet name -> path of its XML part inside the zip."""
     workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
-    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{PKG_REL_NS}Relationship")}
-    parts = {}
-    for sheet in workbook.iter(f"{MAIN_NS}sheet"):
-        target = targets.get(sheet.get(f"{REL_NS}id"), "")
-        path = target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
-        parts[sheet.get("name")] = posixpath.normpath(path)
-    return parts
+    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {link.get("Id"): link.get("Target", "") for link in links}
+    return {sheet.get("name", ""): posixpath.normpath(posixpath.join(
+                "/xl", targets.get(_attribute(sheet, "id"), ""))).lstrip("/")
+            for sheets in _children(workbook, "sheets") for sheet in _children(sheets, "sheet")}
 
 
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in book.namelist():
         return []
-    root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-    return [_text(si) for si in root.iter(f"{MAIN_NS}si")]
+    return [_text(item) for item in
+            _children(ElementTree.fromstring(book.read("xl/sharedStrings.xml")), "si")]
 
 
-def _cell_value(cell, strings: Sequence[str]) -> str | None:
+def _cell_value(cell: ElementTree.Element, strings: Sequence[str]) -> str | None:
+    """The cell's text; None for blank cells, empty text and errors."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        node = cell.find(f"{MAIN_NS}is")
-        return None if node is None else _text(node)
-    v = cell.find(f"{MAIN_NS}v")
-    if v is None or v.text is None:
+        return "".join(_text(item) for item in _children(cell, "is")) or None
+    raw = next((v.text for v in _children(cell, "v")), None)
+    if not raw or kind == "e":
         return None
     if kind == "s":
-        return strings[int(v.text)]
+        return strings[int(raw)] or None
     if kind == "b":
-        return "TRUE" if v.text == "1" else "FALSE"
-    if kind == "n":
-        return number_text(v.text)
-    return v.text
+        return "TRUE" if raw.strip() == "1" else "FALSE"
+    return number_text(raw) if kind == "n" else ESCAPED.sub(lambda m: chr(int(m[1], 16)), raw)
+
+
+def sheet_rows(xml: bytes, strings: Sequence[str]) -> list[list[str | None]]:
+    """All rows from the top to the last one with a value, as wide as the last such column.
+
+    Rows and cells without a reference follow the one before.
+    """
+    values: dict[tuple[int, int], str] = {}
+    row_no = -1
+    for data in _children(ElementTree.fromstring(xml), "sheetData"):
+        for row in _children(data, "row"):
+            row_no = int(row.get("r", row_no + 2)) - 1
+            column = -1
+            for cell in _children(row, "c"):
+                ref = CELL_REF.match(cell.get("r", ""))
+                column = column_index(ref[1]) if ref else column + 1
+                value = _cell_value(cell, strings)
+                if value is not None:
+                    values[row_no, column] = value
+    width = max((column for _, column in values), default=-1) + 1
+    return [[values.get((row, column)) for column in range(width)]
+            for row in range(max((row for row, _ in values), default=-1) + 1)]
 
 
-def decode_workbook(source: str, content: bytes, sheets: Iterable[str] | None,
-                    width: int) -> Iterator[tuple]:
-    """Rows ``(source, sheet, row_no, cells, status)`` of the wanted sheets of one workbook.
+def decode_workbook(content: bytes) -> Iterator[tuple]:
+    """Rows ``(sheet, status, row_no, cells)`` of every sheet of one workbook.
 
-    ``sheets`` None reads every sheet. ``width`` pads or cuts each row to that many cells.
-    Status is NULL for grid rows, ``missing_sheet`` for a wanted sheet the workbook lacks and
-    ``unreadable`` when the file is not a workbook at all.
+    Status is ``ok``, or ``unreadable`` for a damaged sheet and, without a sheet, for a file that
+    is no complete workbook; such rows have no row number and no cells.
     """
     try:
         book = zipfile.ZipFile(io.BytesIO(content))
-        parts = _sheet_parts(book)
-        strings = _shared_strings(book)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError):
-        yield (source, None, None, None, "unreadable")
+        parts, strings = _sheet_parts(book), _shared_strings(book)
+    except DAMAGE:
+        yield None, "unreadable", None, None
         return
-    wanted = list(parts) if sheets is None else list(sheets)
-    for name in wanted:
-        if name not in parts or parts[name] not in book.namelist():
-            yield (source, name, None, None, "missing_sheet")
+    for sheet, part in parts.items():
+        try:
+            rows = sheet_rows(book.read(part), strings)
+        except DAMAGE:
+            yield sheet, "unreadable", None, None
             continue
-        root = ElementTree.fromstring(book.read(parts[name]))
-        for row in root.iter(f"{MAIN_NS}row"):
-            cells: list[str | None] = [None] * width
-            for cell in row.iter(f"{MAIN_NS}c"):
-                ref = CELL_REF.match(cell.get("r", ""))
-                if ref is None:
-                    continue
-                col = column_index(ref.group(1))
-                if col < width:
-                    cells[col] = _cell_value(cell, strings)
-            yield (source, name, int(row.get("r")) - 1, cells, None)
+        for row_no, cells in enumerate(rows):
+            yield sheet, "ok", row_no, cells
 
 
-def sheet_grids(files: DataFrame, sheets: Sequence[str] | None, width: int) -> DataFrame:
-    """Decode workbooks given as ``binaryFile`` rows (``path``, ``content``) into grid rows.
+def sheet_grids(files: DataFrame) -> DataFrame:
+    """Decode workbooks given as ``kind``, ``source`` and ``content`` into grid rows.
 
-    Select the accepted paths before this step: Spark then reads the bytes of those files only.
-    Each task holds one workbook's bytes at a time.
+    Select the wanted files before this step. A task returns the rows of one workbook before it
+    opens the next.
     """
-    wanted = None if sheets is None else list(sheets)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(),
+                 pa.list_(pa.string())]
+        names = ["kind", "source", "sheet", "status", "row_no", "cells"]
         for batch in batches:
-            out = []
-            for path, content in zip(batch["path"], batch["content"]):
-                out.extend(decode_workbook(path, bytes(content), wanted, width))
-            yield pd.DataFrame(out, columns=["source", "sheet", "row_no", "cells", "status"])
+            for kind, source, content in zip(*(batch[name] for name in ("kind", "source", "content"))):
+                rows = [(kind.as_py(), source.as_py(), *row)
+                        for row in decode_workbook(content.as_py() or b"")]
+                columns = zip(*rows) if rows else [()] * len(names)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, t) for column, t in zip(columns, kinds)], names)
 
-    return files.select("path", "content").mapInPandas(decode, GRID_SCHEMA)
+    return files.select("kind", "source", "content").mapInArrow(decode, GRID_SCHEMA)
+
+
+def workbook_grids(contents: DataFrame, sites: DataFrame) -> DataFrame:
+    """Grids of the accepted ledger workbooks and payroll registers.
+
+    ``contents`` has ``path`` and ``content``. Of ledger workbooks the sheets of sites with
+    ``read_sheet`` are kept, of registers the one that holds the register; other sheets, damaged
+    or not, give no row. Files that can't be read give one row without a sheet.
+    """
+    kind = F.when(is_ledger_workbook("path"), "ledger").when(is_payroll_register("path"), "payroll")
+    accepted = contents.select(kind.alias("kind"), F.col("path").alias("source"), "content").filter(
+        "kind IS NOT NULL")
+    wanted = sites.filter("read_sheet").select(
+        F.lit("ledger").alias("kind"), F.col("site").alias("sheet")).distinct().unionByName(
+        sites.sparkSession.range(1).select(F.lit("payroll").alias("kind"),
+                                           F.lit(R.PAYROLL_SHEET).alias("sheet")))
+    return (sheet_grids(accepted).join(wanted.withColumn("wanted", F.lit(True)), ["kind", "sheet"],
+                                       "left")
+            .filter("wanted OR sheet IS NULL")
+            .select("kind", "source", "sheet", "status", "row_no", "cells"))
 
 
 def read_workbooks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``binaryFile`` rows of the given workbook paths (one row per file)."""
-    return spark.read.format("binaryFile").load(list(paths))
+    """``path``, ``length``, ``modified`` and ``content`` of the given workbook files."""
+    return (spark.read.format("binaryFile").load(list(paths))
+            .select("path", "length", F.col("modificationTime").alias("modified"), "content"))
 
 
 def list_share(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """The clean ledger kept current while ledger extract rows arrive, late rows included.
 
 The stream types and remaps each arriving row (a stream-static join with the resolved merger
-rules) and keeps the running (site, year, month, code, label, source) sums in the state store;
-every micro-batch writes the groups it changed to a changelog. Late rows for earlier months
-simply update their group's state. A group, once seen, never disappears and only its sums
-change, so the clean ledger, which keeps the smallest (label, source) group of each code and
-month, is the batch rule applied to the newest version of every group. After all rows have
+rules) and keeps the running (site, year, month, code, label, source) sums in the state store.
+Every micro-batch puts the groups it changed into a table of groups and rebuilds the months they
+belong to in the clean ledger table. Late rows for earlier months simply update their group. A
+group, once seen, never disappears and only its sums change, so the clean ledger, which keeps the
+smallest (label, source) group of each code and month, is the batch rule applied to the groups. After all rows have
 arrived it equals the batch build row for row, in whatever order the rows came.
 
 State holds one entry per group, i.e. grows with the ledger's distinct lines, not its rows.
@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.ledger import (GROUP_KEY, clean_from_groups, consolidate, remap_sites,
                                          resolved_merger_rules, typed_ledger_rows)
 from ledgerline.sources.tables import write_table
-from ledgerline.streaming.changelog import batch_writer, latest, read_changelog
+from ledgerline.streaming import keyed_table
+
+MONTH = ("year", "month")
 
 
 def ledger_group_updates(rows: DataFrame, mergers: DataFrame,
@@ -28,7 +30,7 @@ def ledger_group_updates(rows: DataFrame, mergers: DataFrame,
     return consolidate(remap_sites(typed_ledger_rows(rows), mergers, resolved))
 
 
-def start_ledger_stream(rows: DataFrame, mergers: DataFrame, changelog_path: str,
+def start_ledger_stream(rows: DataFrame, mergers: DataFrame, table_path: str,
                         checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream. Progress and state live in ``checkpoint_path``, so a restart resumes
     after the last committed batch; ``available_now`` processes what has arrived and stops.
@@ -37,15 +39,27 @@ def start_ledger_stream(rows: DataFrame, mergers: DataFrame, changelog_path: str
     micro-batches join with a scan of it instead of resolving the chains again each time.
     """
     resolved = write_table(resolved_merger_rules(mergers), f"{checkpoint_path}_merger_rules")
-    writer = (ledger_group_updates(rows, mergers, resolved).writeStream
-              .outputMode("update")
-              .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(batch_writer(changelog_path)))
+    updates = ledger_group_updates(rows, mergers, resolved)
+    spark, groups, clean = rows.sparkSession, f"{table_path}/groups", f"{table_path}/clean"
+    empty = clean_from_groups(spark.createDataFrame([], updates.schema))
+    keyed_table.create(spark, groups, updates.schema, MONTH)
+    keyed_table.create(spark, clean, empty.schema, MONTH)
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        batch = batch.persist()
+        keyed_table.upsert(batch, groups, GROUP_KEY, MONTH)
+        table = keyed_table.read(batch.sparkSession, groups, batch.schema)
+        keyed_table.replace_parts(clean_from_groups(keyed_table.touched(table, batch, MONTH)), clean,
+                                  MONTH)
+        batch.unpersist()
+
+    writer = (updates.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_path).foreachBatch(update))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_ledger(spark: SparkSession, changelog_path: str, groups_schema) -> DataFrame:
-    """The clean ledger as of the last committed batch."""
-    groups = latest(read_changelog(spark, changelog_path, groups_schema), list(GROUP_KEY))
-    return clean_from_groups(groups)
+def current_ledger(spark: SparkSession, table_path: str, groups_schema) -> DataFrame:
+    """The clean ledger table as of the last committed batch."""
+    schema = clean_from_groups(spark.createDataFrame([], groups_schema)).schema
+    return keyed_table.read(spark, f"{table_path}/clean", schema)

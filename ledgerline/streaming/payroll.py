@@ -3,8 +3,8 @@ while register files arrive.
 
 Totals: distinct people cannot be counted by a streaming aggregation directly, so the state is
 kept one level down, per (entity, year, month, person), with that person's row count and gross.
-Each micro-batch writes the persons it changed to a changelog; the totals are a plain
-aggregation over the newest version of every person. No entity-month is ever gathered in one
+Each micro-batch puts the persons it changed into a table with one row per person and month; the
+totals are a plain aggregation over it. No entity-month is ever gathered in one
 place, so an entity holding a large share of the payroll spreads over many state keys.
 
 Files: each register's sheet rows arrive as one file in a landing folder. The file source
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.numeric import AMOUNT, sum_or_zero
 from ledgerline.operators.ingest import payroll_cells
 from ledgerline.sources.workbooks import is_payroll_register, payroll_register_parts
-from ledgerline.streaming.changelog import batch_writer, latest, read_changelog
+from ledgerline.streaming import keyed_table
 
 PERSON_MONTH = ("entity", "year", "month", "employee_name")
 FILE_STREAM_COLUMNS = ("entity", "year", "month", "employee_id", "employee_name", "position",
@@ -37,20 +37,23 @@ def person_month_updates(rows: DataFrame) -> DataFrame:
         F.sum(F.col("gross").cast(AMOUNT)).alias("gross"))
 
 
-def start_month_totals_stream(rows: DataFrame, changelog_path: str, checkpoint_path: str,
+def start_month_totals_stream(rows: DataFrame, table_path: str, checkpoint_path: str,
                               available_now: bool = True) -> StreamingQuery:
-    writer = (person_month_updates(rows).writeStream
-              .outputMode("update")
+    """Keep the persons of each month at ``table_path`` up to date while rows arrive."""
+    updates = person_month_updates(rows)
+    keyed_table.create(rows.sparkSession, table_path, updates.schema, ("year", "month"))
+    writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(batch_writer(changelog_path)))
+              .foreachBatch(lambda batch, _: keyed_table.upsert(batch, table_path, PERSON_MONTH,
+                                                                ("year", "month"))))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_month_totals(spark: SparkSession, changelog_path: str, person_schema) -> DataFrame:
+def current_month_totals(spark: SparkSession, table_path: str, person_schema) -> DataFrame:
     """Totals per (entity, year, month) as of the last committed batch: rows, gross (0 when
     every gross is NULL) and distinct people."""
-    persons = latest(read_changelog(spark, changelog_path, person_schema), list(PERSON_MONTH))
+    persons = keyed_table.read(spark, table_path, person_schema)
     return persons.groupBy("entity", "year", "month").agg(
         F.sum("row_count").cast("bigint").alias("row_count"),
         sum_or_zero("gross").alias("gross_total"),

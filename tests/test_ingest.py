@@ -162,3 +162,16 @@ def test_sheet_scope_compares_the_whole_year(spark):
     assert per_month == [1, 2, 3]
     whole = ingest.drop_repeated_lines(long, scope="sheet")
     assert sorted(r.month for r in whole.collect()) == [1, 3]
+
+
+def test_repeats_count_against_all_lower_rows(spark):
+    """A row repeats a lower one that was itself dropped, or that holds a placeholder."""
+    src = FILES[0]
+    cells = [("5", "1"), ("5", "8"), ("9", "8"), ("7", "[---]"), ("7.0", "4"), ("н/д", None),
+             ("н/д", "3"), ("6", None), ("8", "2")]
+    grid = [(src, "s1", at, ledger_cells("2580н", "Profit", [plan], [actual]))
+            for at, (plan, actual) in enumerate(cells)]
+    rows = spark.createDataFrame(grid, "source string, sheet string, row_no int, "
+                                       "cells array<string>")
+    january = ingest.ledger_rows(rows, files_df(spark), sites_df(spark)).filter("month = 1")
+    assert sorted(r.row_no for r in january.collect()) == [0, 5, 8]

@@ -52,3 +52,14 @@ def test_merged_sites_add_up_and_placeholders_drop(spark):
     assert len(out) == 4
     dropped = {(r.label, r.source, r.plan) for r in L.discarded_groups(extract, mergers).collect()}
     assert dropped == {("A", "s9", Decimal("2.0000")), ("B", "s2", Decimal("1.0000"))}
+
+
+def test_long_merger_chains_and_cycles(spark):
+    rules = [(2023, f"s{at}", f"s{at + 1}") for at in range(800)]
+    rules += [(2022, "a", "b"), (2022, "b", "a"), (2022, "c", "a"), (2022, "d", "e"), (2021, "x", "x")]
+    mergers = spark.createDataFrame(rules, "year int, from_site string, to_site string")
+    found = {(r.year, r.from_site): (r.final_site, r.hops)
+             for r in L.resolve_merger_chains(mergers).collect()}
+    assert found == {**{(2023, f"s{at}"): ("s800", 800 - at) for at in range(800)},
+                     (2022, "a"): (None, None), (2022, "b"): (None, None), (2022, "c"): (None, None),
+                     (2022, "d"): ("e", 1), (2021, "x"): (None, None)}

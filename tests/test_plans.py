@@ -32,8 +32,6 @@ def test_no_python_in_analyses(spark, sf_dir, name):
 def test_windows_are_partitioned(spark, sf_dir, name):
     plan = physical_plan(getattr(jobs, name)(spark, sf_dir))
     for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan):
-        if name == "site_attainment_ranking":
-            continue  # ranks one aggregated row per site across all sites
         assert spec.strip(), f"{name}: window without partition keys"
 
 

@@ -78,18 +78,51 @@ def test_cells_decode_as_stored_text(spark, scratch_dir):
     with open(os.path.join(scratch_dir, "broken.xlsx"), "w") as f:
         f.write("not a workbook")
     files = xlsx.read_workbooks(spark, [path, os.path.join(scratch_dir, "broken.xlsx")])
-    out = xlsx.sheet_grids(files, ["s1", "s9"], width=10).collect()
+    out = xlsx.sheet_grids(files.selectExpr("'ledger' AS kind", "path AS source", "content")).collect()
     rows = {(r.sheet, r.row_no, r.status): r.cells for r in out}
-    book = [r.source for r in out if r.status is None][0]
-    assert rows[("s1", 0, None)] == ["Код", None, "Наим.", None, None, None, None, None, None,
-                                     None]
-    assert rows[("s1", 2, None)] == ["210", None, "Income", "15000000", "1E-3", "TRUE",
-                                     "#DIV/0!", "x", "[---]", None]
-    statuses = sorted((r.sheet or "", r.status) for r in out if r.status)
-    assert statuses == [("", "unreadable"), ("s9", "missing_sheet")]
+    book = [r.source for r in out if r.status == "ok"][0]
+    assert rows[("s1", 0, "ok")] == ["Код", None, "Наим.", None, None, None, None, None, None]
+    assert rows[("s1", 1, "ok")] == [None] * 9
+    assert rows[("s1", 2, "ok")] == ["210", None, "Income", "15000000", "1E-3", "TRUE", None, "x",
+                                     "[---]"]
+    assert rows[(None, None, "unreadable")] is None and len(out) == 4
     assert book.endswith("book.xlsx")
 
 
+def test_cells_without_references_and_damaged_sheets(scratch_dir):
+    path = os.path.join(scratch_dir, "book.xlsx")
+    write_workbook(path, {"plain": {0: ["a"]}, "cut": {0: ["b"]}, "wide": {0: [None] * 40 + [7]}})
+    with zipfile.ZipFile(path) as book:
+        parts = {name: book.read(name) for name in book.namelist()}
+    main = 'xmlns:x="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    parts["xl/worksheets/sheet1.xml"] = (
+        f'<x:worksheet {main}><x:sheetData><x:row><x:c><x:v>0.10000000000000001</x:v></x:c><x:c/>'
+        '<x:c t="inlineStr"><x:is><x:r><x:t>two </x:t></x:r><x:r><x:t>runs</x:t></x:r></x:is></x:c>'
+        '</x:row><x:row r="3"><x:c r="B3"><x:f>1+1</x:f><x:v>2</x:v></x:c><x:c><x:v>3</x:v></x:c>'
+        '</x:row><x:row><x:c/></x:row></x:sheetData></x:worksheet>').encode()
+    parts["xl/worksheets/sheet2.xml"] = parts["xl/worksheets/sheet2.xml"][:-30]
+    with zipfile.ZipFile(path, "w") as book:
+        for name, data in parts.items():
+            book.writestr(name, data)
+    with open(path, "rb") as file:
+        rows = list(xlsx.decode_workbook(file.read()))
+    assert rows == [("plain", "ok", 0, ["0.1", None, "two runs"]), ("plain", "ok", 1, [None] * 3),
+                    ("plain", "ok", 2, [None, "2", "3"]), ("cut", "unreadable", None, None),
+                    ("wide", "ok", 0, [None] * 40 + ["7"])]
+
+
+def test_wanted_sheets_of_accepted_workbooks(spark, sf_dir):
+    from ledgerline import jobs
+    from ledgerline.sources.tables import Tables
+
+    grids = jobs.workbook_grids(spark, sf_dir).collect()
+    sites = {r.site for r in Tables(spark, sf_dir).dealer_sites.filter("read_sheet").collect()}
+    assert {r.kind for r in grids} == {"ledger", "payroll"}
+    assert {r.sheet for r in grids if r.kind == "ledger" and r.sheet} <= sites
+    assert len({(r.source, r.sheet, r.row_no) for r in grids}) == len(grids)
+    assert {r.status for r in grids} == {"ok", "unreadable"}
+
+
 def test_workbook_to_ledger_rows(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "mnt", "share", "north", "pf", "2023")
     os.makedirs(folder)
@@ -98,9 +131,8 @@ def test_workbook_to_ledger_rows(spark, scratch_dir):
     cells[0], cells[2], cells[3], cells[4] = "210", "Income", 100, 80.25
     write_workbook(path, {"s1": {0: cells}, "other": {0: cells}})
     files = xlsx.read_workbooks(spark, [path])
-    grid = xlsx.sheet_grids(files, ["s1"], width=34).filter("status IS NULL").drop("status")
-    listing = files.select("path", "length", "modificationTime").withColumnRenamed(
-        "modificationTime", "modified")
+    grid = xlsx.sheet_grids(files.selectExpr("'ledger' AS kind", "path AS source", "content"))
+    listing = files.select("path", "length", "modified")
     sites = spark.createDataFrame([("s1", "S1", "north", True)],
                                   "site string, display_name string, region string, "
                                   "read_sheet boolean")
@@ -122,3 +154,27 @@ def test_csv_snapshot_round_trip(spark, scratch_dir, sf_dir):
     assert back.exceptAll(extract).count() == 0 and extract.exceptAll(back).count() == 0
     parquet = spark.read.parquet(f"{scratch_dir}/snap/parquet").select(*extract.columns)
     assert parquet.exceptAll(extract).count() == 0
+
+
+def test_csv_keeps_every_text(spark, scratch_dir):
+    from ledgerline.sources.tables import EXTRACT_SCHEMAS, read_extract_csv, write_csv
+    texts = [None, "", " ", " a ", "\\", "\\n", "\\\\n\n", "\r\n", 'say ""hi"", "', ",;\t", "\\N", "\\E",
+             "0210", "e\u0301 é", "'", '"', "#x", "\\\""]
+    rows = [(at, text, text, text, text, "Январь", "s", "b", 2023, 1) for at, text in enumerate(texts)]
+    extract = spark.createDataFrame(rows, EXTRACT_SCHEMAS["ledger_extract"])
+    write_csv(extract, f"{scratch_dir}/csv")
+    back = read_extract_csv(spark, f"{scratch_dir}/csv", "ledger_extract")
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_snapshot_positions_follow_each_site(spark, sf_dir):
+    from collections import defaultdict
+
+    from ledgerline import jobs
+    from ledgerline.sources.tables import Tables
+    sites = defaultdict(list)
+    for r in Tables(spark, sf_dir).ledger_extract.collect():
+        sites[r.site].append((r.year, r.month, r.row_id))
+    expected = {row[2]: at for rows in sites.values() for at, row in enumerate(sorted(rows), 1)}
+    found = jobs.ledger_csv_snapshot(spark, sf_dir).collect()
+    assert {r.row_id: r.position for r in found} == expected and len(found) == len(expected)
