@@ -32,7 +32,7 @@ SEQUENCE_TOKENS = 2048
 PIECE_TOKENS = 512
 WINDOWS = 256
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 def deal(lengths: list[int], windows: int) -> list[tuple[int, list[int]]]:
@@ -70,18 +70,23 @@ def cut(tokens: int, capacity: int, piece: int) -> list[tuple[int, int]]:
 
 class WordIds(dict):
     """Ids of words as little-endian 32-bit integers. The tokenizer drops spaces and treats what
-    stands between them separately, so each distinct word is encoded once."""
+    stands between them separately, so each distinct word is encoded once. A full cache becomes
+    the old one, from which words that occur again move to the new one."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.old: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.old = dict(self)
             self.clear()
-        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        ids = self.old.pop(word, None)
+        if ids is None:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
