@@ -14,6 +14,7 @@ of windows in a round and the longest text.
 from __future__ import annotations
 
 import heapq
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -68,10 +69,16 @@ def cut(tokens: int, capacity: int, piece: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
+# What the tokenizer splits a lowercase ASCII word into.
+PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+
 class WordIds(dict):
     """Ids of words as little-endian 32-bit integers. The tokenizer drops spaces and treats what
     stands between them separately, so each distinct word is encoded once. A full cache becomes
-    the old one, from which words that occur again move to the new one."""
+    the old one, from which words that occur again move to the new one. Words of printable ASCII are
+    made up of their parts; others, and those that may name a special token, go through all of
+    the tokenizer's steps."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -86,10 +93,18 @@ class WordIds(dict):
             self.clear()
         ids = self.old.pop(word, None)
         if ids is None:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            ids = self._encode_word(word)
         self[word] = ids
         return ids
 
+    def _encode_word(self, word: str) -> bytes:
+        if not word.isascii() or not word.isprintable() or "<|" in word:
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        parts = PLAIN_PARTS.findall(word.lower())
+        if parts != [word]:
+            return b"".join(map(self.__getitem__, parts))
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
