@@ -85,6 +85,7 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.old: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -98,12 +99,15 @@ class WordIds(dict):
         return ids
 
     def _encode_word(self, word: str) -> bytes:
+        letters = word.rstrip(".,!?;:")
+        if letters != word and letters[-1:].isalpha():
+            return self[letters] + self[word[len(letters):]]
         if not word.isascii() or not word.isprintable() or "<|" in word:
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         parts = PLAIN_PARTS.findall(word.lower())
         if parts != [word]:
             return b"".join(map(self.__getitem__, parts))
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
