@@ -72,13 +72,19 @@ def cut(tokens: int, capacity: int, piece: int) -> list[tuple[int, int]]:
 # What the tokenizer splits a lowercase ASCII word into.
 PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
+# The vocabulary writes bytes as characters: visible ones of Latin-1 as themselves, the others, in
+# order, from code point 256.
+HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + at for at, byte in enumerate(HIDDEN)}
+LAST_LATIN = "\u024f"
+
 
 class WordIds(dict):
     """Ids of words as little-endian 32-bit integers. The tokenizer drops spaces and treats what
     stands between them separately, so each distinct word is encoded once. A full cache becomes
     the old one, from which words that occur again move to the new one. Words of printable ASCII are
-    made up of their parts; others, and those that may name a special token, go through all of
-    the tokenizer's steps."""
+    made up of their parts, and Latin letters are one part; other words, and those that may name
+    a special token, go through all of the tokenizer's steps."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -102,12 +108,16 @@ class WordIds(dict):
         letters = word.rstrip(".,!?;:")
         if letters != word and letters[-1:].isalpha():
             return self[letters] + self[word[len(letters):]]
+        lower = word.lower()
+        if lower.isalpha() and max(lower) <= LAST_LATIN:
+            return self._merge(lower.encode().decode("latin-1").translate(BYTE_LETTERS))
         if not word.isascii() or not word.isprintable() or "<|" in word:
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        parts = PLAIN_PARTS.findall(word.lower())
-        if parts != [word]:
-            return b"".join(map(self.__getitem__, parts))
-        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        parts = PLAIN_PARTS.findall(lower)
+        return self._merge(word) if parts == [word] else b"".join(map(self.__getitem__, parts))
+
+    def _merge(self, part: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))

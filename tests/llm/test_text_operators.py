@@ -52,7 +52,7 @@ def test_packing_keeps_every_token_once(spark):
 
     path = jobs.vocabulary("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    texts = [*ODD_TEXTS, "It's 'sO we'LL!'s 12a <|endoftext|>x ''s O'Re ~`^ \x7f", *(LONG[:n * 97] for n in range(150))]
+    texts = [*ODD_TEXTS, "It's 'sO we'LL!'s 12a <|endoftext|>x ''s O'Re ~`^ \x7f ÀÉß ñ\u0303 ªº ĳŒ İx ſ ŉ", *(LONG[:n * 97] for n in range(150))]
     rows = packing.pack_documents(table(spark, texts), path, windows=8).collect()
     documents, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
