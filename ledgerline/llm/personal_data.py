@@ -105,12 +105,12 @@ def _scored(text: Column, found: Column, kind: Kind) -> Column:
 
 def _located(scored: Column, kind: Kind, order: int) -> Column:
     """The counting matches as spans: code points from the start of the text, end exclusive."""
-    none = F.array().cast("array<struct<start:int,end:int,order:int,kind:string,score:double>>")
+    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(order).alias("order"),
+        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"),
                         F.lit(kind.name).alias("kind"), part["score"].alias("score"))
         return F.struct(end.alias("at"), F.when(part["counts"], F.concat(
             state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
@@ -121,7 +121,7 @@ def _located(scored: Column, kind: Kind, order: int) -> Column:
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
-    """One row per document: ``doc_id`` and ``spans``, an array of (start, end, order, kind,
+    """One row per document: ``doc_id`` and ``spans``, an array of (start, order, end, kind,
     score) by start and then kind. ``order`` is the place of the kind in ``KINDS``.
 
     Matches of one kind don't overlap; those of different kinds may. NULL and empty texts have

@@ -125,6 +125,13 @@ def test_personal_data(spark):
     assert personal_data.personal_data_report(table(spark, [])).collect() == []
 
 
+def test_spans_that_start_together_follow_the_kinds(spark):
+    # An address made up for the test: its local part is a network address too.
+    row = personal_data.personal_data_report(table(spark, ["x 1.2.3.4@host.example"])).first()
+    assert row.spans == "email:2:22,ip:2:9"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
 def test_redaction_leaves_the_rest(spark):
     redacted = {row.doc_id: row.text for row in
                 personal_data.redact(table(spark, PERSONAL)).collect()}
