@@ -233,6 +233,17 @@ def group_consolidated_pnl(spark: SparkSession, root: str) -> DataFrame:
     return finance.group_consolidated_pnl(clean_ledger(spark, root))
 
 
+def full_year_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Actuals to date plus the plan of the remaining months, per site and ledger line."""
+    return finance.full_year_outlook(clean_ledger(spark, root))
+
+
+def site_ramp_up(spark: SparkSession, root: str) -> DataFrame:
+    """Income of each site's first twelve reported months."""
+    return finance.site_ramp_up(clean_ledger(spark, root), ledger_ops.earliest_period(
+        Tables(spark, root).ledger_extract))
+
+
 # Payroll analyses
 
 
@@ -287,6 +298,16 @@ def headcount_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return pay.headcount_breakdown(clean_payroll(spark, root))
 
 
+def staff_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """People who joined and left each site month by month."""
+    return pay.staff_turnover(clean_payroll(spark, root))
+
+
+def like_for_like_pay(spark: SparkSession, root: str) -> DataFrame:
+    """Pay growth of people employed at a site in the same month of both years."""
+    return pay.like_for_like_pay(clean_payroll(spark, root))
+
+
 def approx_headcount(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct people per site and month, for monitoring at scale."""
     return pay.approx_headcount(clean_payroll(spark, root))
@@ -358,6 +379,15 @@ def ledger_year_replace(spark: SparkSession, root: str) -> DataFrame:
     return write_table(merged, work_dir(spark, root, "ledger_merged"), partition_by=("year",))
 
 
+def ledger_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger figures that the freshly read workbooks change, add or remove."""
+    t = Tables(spark, root)
+    fresh = write_table(
+        ingest.ledger_rows(t.ledger_sheet_rows, t.workbook_files, t.dealer_sites),
+        work_dir(spark, root, "ledger_restatements_new_rows"), partition_by=("year",))
+    return ingest.ledger_restatements(t.ledger_extract, fresh)
+
+
 def payroll_month_replace(spark: SparkSession, root: str) -> DataFrame:
     """Upsert freshly read registers into the accumulated payroll by entity-month and write it."""
     t = Tables(spark, root)
@@ -417,20 +447,67 @@ def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.ledger_quality_report(Tables(spark, root).ledger_extract)
 
 
-def site_kpi_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The KPI panel over the ledger and payroll written once to the work folder.
+def _kpi_panel(spark: SparkSession, root: str, job: str, ledger: DataFrame, payroll: DataFrame,
+               sites: DataFrame) -> DataFrame:
+    """The KPI panel over a clean ledger and a payroll table.
 
-    Five analyses read the two tables, so the months they need are materialised first (in folders
-    of this job, so a concurrent run of the build jobs cannot replace them mid-read).
+    Five analyses read the two tables, so the months they need are written first (in folders of
+    the calling job, so a concurrent run of another one cannot replace them mid-read).
     """
     ledger = write_table(
-        clean_ledger(spark, root).filter(period_filter([REPORT_YEAR - 1, REPORT_YEAR], 1,
-                                                       REPORT_MONTH)),
-        work_dir(spark, root, "site_kpi_panel/clean_ledger"), partition_by=("year",))
-    payroll = write_table(
-        clean_payroll(spark, root).filter(period_filter(REPORT_YEAR, REPORT_MONTH, REPORT_MONTH)),
-        work_dir(spark, root, "site_kpi_panel/payroll"))
-    return reports.site_kpi_panel(ledger, payroll, clean_ledger_sites(spark, root))
+        ledger.filter(period_filter([REPORT_YEAR - 1, REPORT_YEAR], 1, REPORT_MONTH)),
+        work_dir(spark, root, f"{job}/clean_ledger"), partition_by=("year",))
+    payroll = write_table(payroll.filter(period_filter(REPORT_YEAR, REPORT_MONTH, REPORT_MONTH)),
+                          work_dir(spark, root, f"{job}/payroll"))
+    return reports.site_kpi_panel(ledger, payroll, sites)
+
+
+def site_kpi_panel(spark: SparkSession, root: str) -> DataFrame:
+    """One row per site with its headline figures from ledger and payroll."""
+    return _kpi_panel(spark, root, "site_kpi_panel", clean_ledger(spark, root),
+                      clean_payroll(spark, root), clean_ledger_sites(spark, root))
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Read the delivered workbooks, replace what they cover in ledger and payroll, and return the
+    KPI panel over the merged tables.
+
+    Written to the work folder: the decoded grids, the files and sheets that can't be read
+    (``unreadable``), and both merged tables by year. Every write replaces its whole table, so a
+    rerun after a stop gives the same tables.
+    """
+    t = Tables(spark, root)
+
+    def keep(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        return write_table(df, work_dir(spark, root, f"daily_refresh/{name}"), partition_by)
+
+    grids = keep(xlsx.workbook_grids(t.workbook_contents, t.dealer_sites), "grids")
+    keep(grids.filter("status <> 'ok'").select("kind", "source", "sheet", "status"), "unreadable")
+    files = t.workbook_contents.select("path")
+    readable = grids.filter("status = 'ok'").select("kind", "source", "sheet", "row_no", "cells")
+    ledger = keep(ingest.replace_site_years(t.ledger_extract, keep(ingest.ledger_rows(
+        readable.filter("kind = 'ledger'"), files, t.dealer_sites), "new_ledger_rows")),
+        "merged_ledger", "year")
+    payroll = keep(ingest.replace_entity_months(t.payroll_extract, keep(ingest.payroll_rows(
+        readable.filter("kind = 'payroll'"), files), "new_payroll_rows")), "merged_payroll", "year")
+    return _kpi_panel(spark, root, "daily_refresh",
+                      ledger_ops.build_ledger_from_typed(ledger, t.site_mergers),
+                      payroll.withColumnRenamed("row_ref", "row_id").join(
+                          t.site_entities.select("entity", "site"), "entity"),
+                      ledger_ops.typed_ledger_sites(ledger, t.site_mergers))
+
+
+def management_report(spark: SparkSession, root: str) -> DataFrame:
+    """All tables of the monthly report in one long form, written by site so that one site's part
+    can be read alone. The ledger and payroll they share are built once."""
+    ledger = write_table(clean_ledger(spark, root).filter(
+        period_filter([REPORT_YEAR - 1, REPORT_YEAR])),
+        work_dir(spark, root, "management_report/clean_ledger"), partition_by=("year",))
+    payroll = write_table(clean_payroll(spark, root).filter(period_filter(REPORT_YEAR)),
+                          work_dir(spark, root, "management_report/payroll"))
+    report = reports.management_report(ledger, payroll, clean_ledger_sites(spark, root))
+    return write_table(report.repartition("site"), work_dir(spark, root, "management_report/report"),
+                       partition_by=("site",))
 
 
 def site_period_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import rules as R
-from ledgerline.functions.numeric import AMOUNT, PLAIN_NUMBER, parse_amount, parse_integer
+from ledgerline.functions.numeric import (AMOUNT, PLAIN_NUMBER, parse_amount, parse_integer,
+                                          sum_or_zero, zero_if_null)
+from ledgerline.operators.ledger import typed_ledger_rows
 from ledgerline.sources.workbooks import accepted_ledger_workbooks, accepted_payroll_registers
 
 LEDGER_ROW_COLUMNS = ("site", "year", "month", "code", "label", "plan", "actual", "source",
@@ -178,6 +180,30 @@ def replace_site_years(extract: DataFrame, fresh: DataFrame) -> DataFrame:
     return old.unionByName(new)
 
 
+def ledger_restatements(extract: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What the fresh rows change, add or remove in the accumulated ledger, by site, month and code.
+
+    Only site-years that the fresh rows cover are compared, since only those get replaced. Rows
+    of both sides are summed in one aggregation; codes without a difference give no row.
+    """
+    covered = fresh.select("site", "year").distinct()
+    key = ["site", "year", "month", "code"]
+    sides = (typed_ledger_rows(extract).join(covered, ["site", "year"], "left_semi")
+             .select(*key, "plan", "actual", F.lit(True).alias("old"))
+             .unionByName(fresh.select(*key, "plan", "actual", F.lit(False).alias("old")))
+             .filter("code IS NOT NULL"))
+    sums = sides.groupBy(*key).agg(*[
+        F.when(F.count_if(side) > 0, sum_or_zero(F.when(side, F.col(measure)))).alias(f"{name}_{measure}")
+        for measure in ("plan", "actual") for name, side in (("old", F.col("old")), ("new", ~F.col("old")))])
+    change = (F.when(F.col("old_plan").isNull(), "added").when(F.col("new_plan").isNull(), "removed")
+              .when((F.col("old_plan") != F.col("new_plan"))
+                    | (F.col("old_actual") != F.col("new_actual")), "changed"))
+    moved = zero_if_null("new_actual") - zero_if_null("old_actual")
+    return sums.select(*key, change.alias("change"), "old_plan", "new_plan", "old_actual",
+                       "new_actual", moved.cast(AMOUNT).alias("actual_change")).filter(
+        "change IS NOT NULL")
+
+
 MERGED_PAYROLL_AMOUNTS = ("gross", "card_salary", "card_bonus")
 
 
@@ -338,3 +364,26 @@ SELECT 'register', CAST(NULL AS BIGINT), entity, year, month, employee_id, emplo
        position, gross, card_salary, card_bonus, division, department, source, row_no
 FROM fresh
 """
+
+LEDGER_RESTATEMENTS_SQL = rf"""
+WITH fresh AS ({LEDGER_ROWS_SQL}),
+n AS (SELECT site, year, month, code, coalesce(sum(plan), 0) AS plan, coalesce(sum(actual), 0) AS actual
+      FROM fresh GROUP BY site, year, month, code),
+o AS (SELECT site, year, month, code,
+        coalesce(sum(CASE WHEN regexp_full_match(plan, {_PLAIN})
+                          THEN TRY_CAST(plan AS DECIMAL(18,4)) END), 0) AS plan,
+        coalesce(sum(CASE WHEN regexp_full_match(actual, {_PLAIN})
+                          THEN TRY_CAST(actual AS DECIMAL(18,4)) END), 0) AS actual
+      FROM ledger_extract e
+      WHERE code IS NOT NULL AND actual IS DISTINCT FROM '[---]'
+        AND EXISTS (SELECT 1 FROM fresh WHERE fresh.site = e.site AND fresh.year = e.year)
+      GROUP BY site, year, month, code)
+SELECT site, year, month, code,
+       CASE WHEN o.plan IS NULL THEN 'added' WHEN n.plan IS NULL THEN 'removed' ELSE 'changed' END
+         AS change,
+       CAST(o.plan AS DECIMAL(18,4)) AS old_plan, CAST(n.plan AS DECIMAL(18,4)) AS new_plan,
+       CAST(o.actual AS DECIMAL(18,4)) AS old_actual, CAST(n.actual AS DECIMAL(18,4)) AS new_actual,
+       CAST(coalesce(n.actual, 0) - coalesce(o.actual, 0) AS DECIMAL(18,4)) AS actual_change
+FROM n FULL JOIN o USING (site, year, month, code)
+WHERE n.plan IS DISTINCT FROM o.plan OR n.actual IS DISTINCT FROM o.actual
+"""

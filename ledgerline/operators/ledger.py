@@ -126,6 +126,11 @@ def build_ledger(extract: DataFrame, mergers: DataFrame) -> DataFrame:
     return clean_from_groups(ledger_groups(extract, mergers))
 
 
+def build_ledger_from_typed(rows: DataFrame, mergers: DataFrame) -> DataFrame:
+    """The clean ledger over rows whose amounts are decimals already, as after an upsert."""
+    return clean_from_groups(consolidate(remap_sites(rows, mergers)))
+
+
 def build_ledger_with_source(extract: DataFrame, mergers: DataFrame) -> DataFrame:
     """``build_ledger`` plus the ``source`` of the kept group."""
     return (_with_winner(ledger_groups(extract, mergers))
@@ -156,19 +161,31 @@ def ledger_sites(extract: DataFrame, mergers: DataFrame) -> DataFrame:
     A site is in the clean ledger exactly when some kept row, after mergers, has a code and a
     label; a one-column distinct with map-side combining finds them.
     """
-    rows = remap_sites(typed_ledger_rows(extract), mergers)
+    return typed_ledger_sites(typed_ledger_rows(extract), mergers)
+
+
+def typed_ledger_sites(rows: DataFrame, mergers: DataFrame) -> DataFrame:
+    """``ledger_sites`` over rows whose amounts are decimals already."""
+    rows = remap_sites(rows, mergers)
     return (rows.filter(F.col("code").isNotNull() & F.col("label").isNotNull())
             .select("site").distinct())
 
 
+def _rows_that_count(rows: DataFrame) -> DataFrame:
+    """Extract rows that reach the clean ledger: with a code, a label and an actual other than
+    the placeholder. Mergers don't change their periods."""
+    return rows.filter(~F.col("actual").eqNullSafe(PLACEHOLDER) & F.col("code").isNotNull()
+                       & F.col("label").isNotNull())
+
+
 def latest_year(rows: DataFrame) -> DataFrame:
-    """One row with the latest year, ``ymax``, of the clean ledger over these extract rows.
+    """One row with the latest year, ``ymax``, of the clean ledger over these extract rows."""
+    return _rows_that_count(rows).agg(F.max("year").alias("ymax"))
 
-    A year has clean rows if any of its rows has a code, a label and an actual other than the
-    placeholder; mergers don't change it.
-    """
-    return rows.filter(~F.col("actual").eqNullSafe(PLACEHOLDER) & F.col("code").isNotNull()
-                       & F.col("label").isNotNull()).agg(F.max("year").alias("ymax"))
+
+def earliest_period(rows: DataFrame) -> DataFrame:
+    """One row with the first ``period`` of the clean ledger, as year * 100 + month."""
+    return _rows_that_count(rows).agg(F.min(F.col("year") * 100 + F.col("month")).alias("period"))
 
 
 def reported_months(ledger: DataFrame, latest: DataFrame, income_code: str = "210") -> DataFrame:

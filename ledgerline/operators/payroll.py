@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import rules as R
-from ledgerline.functions.numeric import AMOUNT
+from ledgerline.functions.numeric import AMOUNT, clean_non_finite
 
 # Amounts the payroll analyses use, typed as decimal(18,4).
 TYPED_AMOUNTS = ("base_salary", "calculated_pay", "adjustment", "vacation_pay", "gross",
@@ -29,13 +29,14 @@ PERSON_KEY = ("site", "year", "month", "employee_name")
 
 
 def build_payroll(extract: DataFrame, entities: DataFrame) -> DataFrame:
-    """Register rows of mapped entities with their site; amounts as ``decimal(18,4)``.
+    """Register rows of mapped entities with their site; amounts as ``decimal(18,4)``,
+    NULL where they are no finite number.
 
     Rows of entities missing from the entity table are left out (see the mapping audit).
     Repeated rows stay: each has its own ``row_id``.
     """
     rows = extract.join(entities.select("entity", "site"), "entity", "inner")
-    cols = [F.col(c).cast(AMOUNT).alias(c) if c in TYPED_AMOUNTS else F.col(c)
+    cols = [clean_non_finite(c).cast(AMOUNT).alias(c) if c in TYPED_AMOUNTS else F.col(c)
             for c in PAYROLL_COLUMNS]
     return rows.select(*cols)
 

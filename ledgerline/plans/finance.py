@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline import REPORT_MONTH, REPORT_YEAR
 from ledgerline import rules as R
 from ledgerline.functions import sql_text as Q
-from ledgerline.functions.numeric import AMOUNT, dec, pct, per_unit_scaled, scaled
+from ledgerline.functions.numeric import AMOUNT, dec, pct, per_unit_scaled, scaled, sum_or_zero
 from ledgerline.functions.text import trend_arrow
 from ledgerline.operators.ledger import CLEAN_LEDGER_SQL
 from ledgerline.operators.series import (codes_side_by_side, codes_side_by_side_plan_actual,
@@ -460,6 +460,56 @@ def group_consolidated_pnl(ledger: DataFrame) -> DataFrame:
                           year_to_date("actual", part).cast(AMOUNT).alias("ytd_actual"))
 
 
+def full_year_outlook(ledger: DataFrame, *, year: int = REPORT_YEAR,
+                      month: int = REPORT_MONTH) -> DataFrame:
+    """Where each site and line will land this year: actuals up to the report month plus the plan
+    of the months after it, against the year's plan and last year's actual.
+
+    ``prior_year`` is NULL for a line that last year doesn't have.
+    """
+    cur, prev = F.col("year") == year, F.col("year") == year - 1
+    past = F.col("month") <= month
+
+    def total(measure: str, where):
+        return sum_or_zero(F.when(where, F.col(measure)))
+
+    wide = ledger.filter(period_filter([year - 1, year])).groupBy("site", "code").agg(
+        F.count_if(cur).alias("n_cur"), total("actual", cur & past).alias("ytd_actual"),
+        total("plan", cur & ~past).alias("remaining_plan"), total("plan", cur).alias("year_plan"),
+        F.when(F.count_if(prev) > 0, total("actual", prev)).alias("prior_year"))
+    outlook = (F.col("ytd_actual") + F.col("remaining_plan")).cast(AMOUNT)
+    return wide.filter("n_cur > 0").select(
+        "site", "code", "ytd_actual", "remaining_plan", outlook.alias("outlook"), "year_plan",
+        "prior_year", pct(outlook, "year_plan", 1).alias("outlook_pct"),
+        pct(outlook, "prior_year", 1).alias("yoy_pct"))
+
+
+# Reported months that the start of a site is judged by.
+RAMP_UP_MONTHS = 12
+
+
+def site_ramp_up(ledger: DataFrame, earliest: DataFrame, *, code: str = R.INCOME,
+                 months: int = RAMP_UP_MONTHS) -> DataFrame:
+    """Income of each site's first reported months, numbered from its own first one.
+
+    A month is reported if its income is positive; months without a report don't count.
+    ``earliest`` has one row with the ledger's first ``period``, as year * 100 + month. Sites that
+    start later than that have ``opening_seen``.
+    """
+    order = Window.partitionBy("site").orderBy("year", "month")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    period = F.col("year") * 100 + F.col("month")
+    rows = ledger.filter((F.col("code") == code) & (F.col("actual") > 0)).select(
+        "site", F.row_number().over(order).alias("n"), "year", "month", "plan", "actual",
+        F.sum("actual").over(so_far).cast(AMOUNT).alias("running_actual"),
+        F.first("actual").over(so_far).alias("first_actual"),
+        F.first(period).over(so_far).alias("first_period"))
+    return rows.filter(F.col("n") <= months).select(
+        "site", "n", "year", "month", "plan", "actual", "running_actual",
+        pct("actual", "first_actual", 1).alias("pct_of_first"),
+        (F.col("first_period") > earliest.select("period").scalar()).alias("opening_seen"))
+
+
 def code_labels(extract: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every code used in the ledger, labelled from the catalogue or by the code itself.
 
@@ -786,3 +836,30 @@ SELECT year, month, code, sites, {Q.amount('plan')} AS plan, {Q.amount('actual')
        {Q.amount('sum(actual) OVER (PARTITION BY code, year ORDER BY month)')} AS ytd_actual
 FROM g
 """
+
+FULL_YEAR_OUTLOOK_SQL = f"""
+WITH {_L},
+g AS (SELECT site, code,
+             coalesce(sum(actual) FILTER (WHERE year = {_Y} AND month <= {_M}), 0) AS ytd,
+             coalesce(sum(plan) FILTER (WHERE year = {_Y} AND month > {_M}), 0) AS rest,
+             coalesce(sum(plan) FILTER (WHERE year = {_Y}), 0) AS year_plan,
+             sum(actual) FILTER (WHERE year = {_Y - 1}) AS prior_year
+      FROM L GROUP BY site, code HAVING count(*) FILTER (WHERE year = {_Y}) > 0)
+SELECT site, code, {Q.amount('ytd')} AS ytd_actual, {Q.amount('rest')} AS remaining_plan,
+       {Q.amount('ytd + rest')} AS outlook, {Q.amount('year_plan')} AS year_plan,
+       {Q.amount('prior_year')} AS prior_year, {Q.pct('ytd + rest', 'year_plan', 1)} AS outlook_pct,
+       {Q.pct('ytd + rest', 'prior_year', 1)} AS yoy_pct
+FROM g
+"""
+
+SITE_RAMP_UP_SQL = f"""
+WITH {_L},
+r AS (SELECT *, row_number() OVER w AS n, sum(actual) OVER w AS running,
+             first_value(actual) OVER w AS first_actual,
+             first_value(year * 100 + month) OVER w AS first_period
+      FROM L WHERE code = '210' AND actual > 0 WINDOW w AS (PARTITION BY site ORDER BY year, month))
+SELECT site, CAST(n AS INTEGER) AS n, year, month, plan, actual,
+       {Q.amount('running')} AS running_actual, {Q.pct('actual', 'first_actual', 1)} AS pct_of_first,
+       first_period > (SELECT min(year * 100 + month) FROM L) AS opening_seen
+FROM r WHERE n <= {RAMP_UP_MONTHS}
+"""

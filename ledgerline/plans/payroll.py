@@ -215,6 +215,48 @@ def headcount_breakdown(payroll: DataFrame) -> DataFrame:
     return counts.select("site", "year", "month", "service", *dep, other.alias("other"))
 
 
+def staff_turnover(payroll: DataFrame) -> DataFrame:
+    """People who joined and left each site month by month, against the calendar month before.
+
+    Every kept job is counted in its own month and as "there before" in the next one, so people
+    meet by name and no month is joined with another. Without a month before, all three are NULL.
+    """
+    at = F.col("year") * 12 + F.col("month") - 1
+    seen = F.explode(F.array(F.struct(at.alias("at"), F.lit(1).alias("here"), F.lit(0).alias("before")),
+                             F.struct((at + 1).alias("at"), F.lit(0).alias("here"),
+                                      F.lit(1).alias("before")))).alias("seen")
+    people = (primary_jobs(payroll).select("site", "employee_name", seen)
+              .select("site", "employee_name", "seen.*")
+              .groupBy("site", "at", "employee_name")
+              .agg(F.max("here").alias("here"), F.max("before").alias("before")))
+    months = people.groupBy("site", "at").agg(
+        F.sum("here").alias("staff"), F.sum("before").alias("was"),
+        F.count_if(F.col("here") > F.col("before")).alias("joined"),
+        F.count_if(F.col("here") < F.col("before")).alias("left"))
+    known = F.col("was") > 0
+    return months.filter("staff > 0").select(
+        "site", F.floor(F.col("at") / 12).cast("int").alias("year"),
+        (F.col("at") % 12 + 1).cast("int").alias("month"), "staff",
+        F.when(known, F.col("joined")).alias("joiners"), F.when(known, F.col("left")).alias("leavers"),
+        pct("left", "was", 1).alias("turnover_pct"))
+
+
+def like_for_like_pay(payroll: DataFrame, *, year: int = REPORT_YEAR,
+                      month: int = REPORT_MONTH) -> DataFrame:
+    """Pay growth of the people whom a site employs in the same month of both years.
+
+    People without gross pay in one of the two don't count.
+    """
+    kept = primary_jobs(payroll.filter(period_filter([year - 1, year], 1, month)))
+    both = kept.groupBy("site", "month", "employee_name").agg(
+        F.max(F.when(F.col("year") == year - 1, F.col("gross"))).alias("then"),
+        F.max(F.when(F.col("year") == year, F.col("gross"))).alias("now"))
+    sums = both.filter("then IS NOT NULL AND now IS NOT NULL").groupBy("site", "month").agg(
+        F.count("*").alias("people"), F.sum("then").cast(AMOUNT).alias("prior_gross"),
+        F.sum("now").cast(AMOUNT).alias("gross"))
+    return sums.withColumn("growth_pct", pct(F.col("gross") - F.col("prior_gross"), "prior_gross", 1))
+
+
 def approx_headcount(payroll: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct people (exact names) per site and month, with the exact row count.
 
@@ -510,3 +552,32 @@ SELECT site, year, month, register_gross, ledger_wages,
        {Q.pct('register_gross - ledger_wages', 'ledger_wages', 2)} AS diff_pct
 FROM j
 """
+
+STAFF_TURNOVER_SQL = f"""
+WITH {_KEPT},
+e AS (SELECT site, year * 12 + month - 1 AS mon, employee_name FROM K),
+s AS (SELECT site, mon, count(*) AS staff FROM e GROUP BY site, mon),
+j AS (SELECT a.site, a.mon, count(*) FILTER (WHERE b.mon IS NULL) AS joined
+      FROM e a LEFT JOIN e b ON b.site = a.site AND b.mon = a.mon - 1
+                            AND b.employee_name = a.employee_name
+      GROUP BY a.site, a.mon)
+SELECT s.site, CAST(s.mon // 12 AS INTEGER) AS year, CAST(s.mon % 12 + 1 AS INTEGER) AS month,
+       s.staff, CASE WHEN p.staff IS NOT NULL THEN j.joined END AS joiners,
+       p.staff + j.joined - s.staff AS leavers,
+       {Q.pct('p.staff + j.joined - s.staff', 'p.staff', 1)} AS turnover_pct
+FROM s JOIN j ON j.site = s.site AND j.mon = s.mon
+LEFT JOIN s p ON p.site = s.site AND p.mon = s.mon - 1
+"""
+
+LIKE_FOR_LIKE_PAY_SQL = f"""
+WITH {_KEPT},
+g AS (SELECT a.site, a.month, count(*) AS people, sum(b.gross) AS prior_gross, sum(a.gross) AS gross
+      FROM K a JOIN K b ON b.site = a.site AND b.month = a.month AND b.year = a.year - 1
+                       AND b.employee_name = a.employee_name
+      WHERE a.year = {_Y} AND a.month BETWEEN 1 AND {_M}
+        AND a.gross IS NOT NULL AND b.gross IS NOT NULL
+      GROUP BY a.site, a.month)
+SELECT site, month, people, {Q.amount('prior_gross')} AS prior_gross, {Q.amount('gross')} AS gross,
+       {Q.pct('gross - prior_gross', 'prior_gross', 1)} AS growth_pct
+FROM g
+"""

@@ -3,17 +3,21 @@ KPI panel and the ledger extract's data-quality counts."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerline import REPORT_MONTH, REPORT_YEAR
 from ledgerline.functions import sql_text as Q
-from ledgerline.functions.numeric import PLAIN_NUMBER
+from ledgerline.functions.numeric import AMOUNT, PLAIN_NUMBER
 from ledgerline.functions.text import (MONTH_NAMES, TOTAL_LABEL, grouped_whole, month_label,
                                        percent_caption)
 from ledgerline.operators.ledger import CLEAN_LEDGER_SQL
+from ledgerline.operators.payroll import primary_jobs
 from ledgerline.operators.series import period_filter
-from ledgerline.plans import finance
+from ledgerline.plans import finance, service
 from ledgerline.plans import payroll as pay
 from ledgerline.rules import INCOME, PLACEHOLDER
 
@@ -100,8 +104,8 @@ def site_kpi_panel(ledger: DataFrame, payroll: DataFrame, sites: DataFrame, *,
            .select("site", F.col("gap").alias("wage_gap")))
     margin = (finance.margin_per_unit_ytd(ledger, **period).filter(F.col("month") == month)
               .select("site", "ytd_margin_per_unit"))
-    heads = (pay.headcount(payroll.filter((F.col("year") == year) & (F.col("month") == month)))
-             .select("site", F.col("total").alias("headcount")))
+    heads = (primary_jobs(payroll.filter(period_filter(year, month, month)))
+             .groupBy("site").agg(F.count("*").alias("headcount")))
     out = sites.select("site")
     for part in (attainment, share, gap, margin, heads):
         out = out.join(part, "site", "left")
@@ -110,6 +114,52 @@ def site_kpi_panel(ledger: DataFrame, payroll: DataFrame, sites: DataFrame, *,
                       F.coalesce("headcount", F.lit(0)).cast("bigint").alias("headcount"))
 
 
+# Columns that tell apart a report table's rows of one site and month.
+ITEM_COLUMNS = ("code", "segment", "scope", "row_id")
+
+
+def long_form(rows: DataFrame, section: str, year: int = REPORT_YEAR) -> DataFrame:
+    """A report table with one row per numeric value: site, section, item, year, month, metric and
+    value. Text and flags are left out; a table without a year is of the given one."""
+    item = next((F.col(name).cast("string") for name in ITEM_COLUMNS if name in rows.columns),
+                F.lit(None).cast("string"))
+    metrics = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)
+               and field.name not in ("row_id", "year", "month")]
+    values = F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).cast(AMOUNT)
+                                         .alias("value")) for name in metrics]))
+    return rows.select(
+        "site", F.lit(section).alias("section"), item.alias("item"),
+        (F.col("year") if "year" in rows.columns else F.lit(year)).alias("year"),
+        (F.col("month") if "month" in rows.columns else F.lit(None)).cast("int").alias("month"),
+        values)
+
+
+def management_report(ledger: DataFrame, payroll: DataFrame, sites: DataFrame, *,
+                      year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
+    """Every table of the monthly management report for every site, in long form.
+
+    Pass a ledger and a payroll that are stored, since each table reads them.
+    """
+    period = {"year": year, "month": month}
+    base = service.service_base(ledger, payroll, **period)
+    tables = {analysis.__name__: analysis(ledger, **period) for analysis in (
+        finance.payroll_share_compliance, finance.income_breakdown,
+        finance.income_vs_prior_and_plan, finance.income_scorecard, finance.two_year_trend,
+        finance.unit_mix, finance.margin_breakdown, finance.margin_per_unit,
+        finance.margin_per_unit_ytd, finance.wage_ratio_plan_actual, finance.division_wage_share,
+        finance.revenue_breakdown, finance.cumulative_vs_prior_year, finance.expense_breakdown,
+        finance.expense_structure, finance.expense_shares, finance.book_profit_breakdown,
+        finance.net_profit_breakdown)}
+    tables |= {
+        "payroll_to_income_month": pay.payroll_to_income_month(ledger, payroll, sites, **period),
+        "payroll_to_income_series": pay.payroll_to_income_series(ledger, payroll, **period),
+        "high_earners": pay.high_earners(payroll, **period),
+        "service_base": base,
+        "service_revenue_kpis": service.service_revenue_kpis(base),
+        "service_income_kpis": service.service_income_kpis(base)}
+    return reduce(DataFrame.unionByName, [long_form(rows, name, year) for name, rows in tables.items()])
+
+
 # Reference SQL (DuckDB dialect) over the raw tables for the standing report period.
 
 _Y, _M = REPORT_YEAR, REPORT_MONTH

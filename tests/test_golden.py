@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import grouped_whole
-from ledgerline.functions.numeric import scaled
+from ledgerline.functions.numeric import clean_non_finite, scaled
+from ledgerline.operators import ingest
 from ledgerline.operators import payroll as payroll_ops
 from ledgerline.plans import finance
 from ledgerline.plans import payroll as pay
@@ -154,6 +155,65 @@ def test_ranking_ties_share_and_skip(spark):
     assert ranks == {"a": 1, "b": 1, "c": 3, "d": None}
 
 
+def test_full_year_outlook_worked_example(spark):
+    l = ledger(spark, [("a", 2023, 10, "60", 70, 80), ("a", 2023, 11, "60", 30, 999),
+                       ("b", 2023, 12, "60", 5, 0), ("b", 2022, 12, "60", 1, 4),
+                       ("c", 2022, 1, "60", 1, 1)])
+    out = {r.site: r for r in finance.full_year_outlook(l, year=2023, month=10).collect()}
+    assert set(out) == {"a", "b"}
+    assert tuple(out["a"])[2:] == (80, 30, 110, 100, None, D("110.0"), None)
+    assert tuple(out["b"])[2:] == (0, 5, 5, 5, 4, D("100.0"), D("125.0"))
+
+
+def test_ramp_up_counts_reported_months_only(spark):
+    l = ledger(spark, [("old", 2021, 12, "210", 0, 10), ("old", 2022, 1, "210", 0, 0),
+                       ("old", 2022, 3, "210", 0, 15)]
+               + [("new", 2022, m, "210", 1, 100 + m) for m in range(1, 13)]
+               + [("new", 2023, 1, "210", 1, 5), ("new", 2021, 12, "60", 1, 1)])
+    start = spark.createDataFrame([(202112,)], "period int")
+    out = finance.site_ramp_up(l, start).orderBy("site", "n").collect()
+    assert [(r.n, r.month) for r in out if r.site == "new"] == [(n, n) for n in range(1, 13)]
+    assert all(r.opening_seen == (r.site == "new") for r in out)
+    assert [(r.n, r.year, r.running_actual, r.pct_of_first) for r in out if r.site == "old"] == [
+        (1, 2021, 10, D("100.0")), (2, 2022, 25, D("150.0"))]
+
+
+def test_turnover_and_pay_of_the_same_people(spark):
+    # Made-up people: (year, month, name, gross).
+    jobs = [(2022, 12, "A", 100), (2022, 12, "B", 100), (2023, 1, "A", 110), (2023, 1, "C", 50),
+            (2023, 1, "D", 50), (2023, 3, "A", 1), (2022, 1, "A", 100), (2022, 1, "C", None)]
+    rows = [(at, "s", "E", year, month, at, name, None, "ТЦ", "МЦ", None, None, None, None,
+             None if gross is None else D(gross), None, None, "f")
+            for at, (year, month, name, gross) in enumerate(jobs)]
+    people = spark.createDataFrame(rows, PAYROLL_SCHEMA)
+    moves = {(r.year, r.month): tuple(r)[3:] for r in pay.staff_turnover(people).collect()}
+    assert moves == {(2022, 1): (2, None, None, None), (2022, 12): (2, None, None, None),
+                     (2023, 1): (3, 2, 1, D("50.0")), (2023, 3): (1, None, None, None)}
+    assert [tuple(r) for r in pay.like_for_like_pay(people).collect()] == [
+        ("s", 1, 1, 100, 110, D("10.0"))]
+
+
+def test_restatements_of_covered_years(spark):
+    old = [(1, "10", "x", "1", "5", "s", 2023, 1), (2, "20", None, "1", "7", "s", 2023, 1),
+           (3, "30", "x", "1", "[---]", "s", 2023, 1), (4, "40", "x", "2", "2", "s", 2023, 1),
+           (5, "10", "x", "1", "5", "s", 2022, 1)]
+    extract = spark.createDataFrame(old, "row_id long, code string, label string, plan string, "
+                                         "actual string, site string, year int, month int")
+    new = [("s", 2023, 1, "10", D(1), D(6)), ("s", 2023, 1, "30", D(3), None), ("s", 2023, 1, "40", D(2), D(2))]
+    fresh = spark.createDataFrame(new, "site string, year int, month int, code string, "
+                                       "plan decimal(18,4), actual decimal(18,4)")
+    out = ingest.ledger_restatements(extract.withColumn("source", F.lit("f")), fresh).collect()
+    assert {r.code: tuple(r)[4:] for r in out} == {
+        "10": ("changed", 1, 1, 5, 6, 1), "20": ("removed", 1, None, 7, None, -7),
+        "30": ("added", None, 3, None, 0, 0)}
+
+
+def test_amounts_that_are_no_number_count_as_null(spark):
+    amounts = [float("nan"), float("inf"), -float("inf"), 1.5]
+    out = spark.createDataFrame([(x,) for x in amounts], "x double").select(clean_non_finite("x"))
+    assert [r[0] for r in out.collect()] == [None, None, None, 1.5]
+
+
 def test_scaling_and_captions(spark):
     df = spark.createDataFrame([(D("1002500"),), (D("1003500"),), (D("-1234567.9"),)],
                                "x decimal(18,4)")

@@ -4,6 +4,7 @@ tables and on the copy with nulls, repeated rows and repeated keys."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators import ingest
@@ -11,7 +12,7 @@ from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import payroll as payroll_ops
 from ledgerline.plans import finance, reports, service
 from ledgerline.plans import payroll as pay
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, assert_same_rows, rows_of_spark
 
 CASES = [
     ("resolve_merger_chains", ledger_ops.MERGER_CHAINS_SQL),
@@ -73,6 +74,11 @@ CASES = [
     ("ledger_quality_report", reports.LEDGER_QUALITY_REPORT_SQL),
     ("site_kpi_panel", reports.SITE_KPI_PANEL_SQL),
     ("site_period_coverage", reports.SITE_PERIOD_COVERAGE_SQL),
+    ("full_year_outlook", finance.FULL_YEAR_OUTLOOK_SQL),
+    ("site_ramp_up", finance.SITE_RAMP_UP_SQL),
+    ("staff_turnover", pay.STAFF_TURNOVER_SQL),
+    ("like_for_like_pay", pay.LIKE_FOR_LIKE_PAY_SQL),
+    ("ledger_restatements", ingest.LEDGER_RESTATEMENTS_SQL),
     ("refresh_ledger", ingest.LEDGER_ROWS_SQL),
     ("refresh_payroll", ingest.PAYROLL_ROWS_SQL),
     ("ingest_audit", ingest.INGEST_AUDIT_SQL),
@@ -92,3 +98,21 @@ def test_writing_jobs_are_idempotent(spark, sf_dir):
     first = jobs.ledger_year_replace(spark, sf_dir).count()
     again = jobs.ledger_year_replace(spark, sf_dir).count()
     assert first == again > 0
+
+
+def test_daily_refresh_twice_gives_the_same(spark, sf_dir):
+    first = rows_of_spark(jobs.daily_refresh(spark, sf_dir))
+    assert_same_rows(rows_of_spark(jobs.daily_refresh(spark, sf_dir)), first)
+    assert len(first) == len({site for site, *_ in first}) > 0
+
+
+def test_management_report_holds_its_tables(spark, sf_dir):
+    report = jobs.management_report(spark, sf_dir)
+    assert report.columns == ["site", "section", "item", "year", "month", "metric", "value"]
+    assert report.select("section").distinct().count() == 24
+    for name, metric, keys in (("income_scorecard", "attainment_pct", ["site", "month"]),
+                               ("payroll_to_income_month", "pct", ["site", "segment"]),
+                               ("service_base", "mechanical", ["site", "month"])):
+        rows = report.filter(F.col("section") == name).withColumnRenamed("item", "segment")
+        assert_same_rows(rows_of_spark(rows.filter(F.col("metric") == metric).select(*keys, "value")),
+                         rows_of_spark(getattr(jobs, name)(spark, sf_dir).select(*keys, metric)), name)
