@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import ingest
 from ledgerline.operators import ledger as ledger_ops
+from ledgerline.rules import (LEDGER_ACTUAL_CELLS, LEDGER_CODE_CELL, LEDGER_LABEL_CELL,
+                              LEDGER_PLAN_CELLS)
 from ledgerline.streaming import ledger as ledger_stream
 from ledgerline.streaming import payroll as payroll_stream
+from ledgerline.streaming import workbooks as workbook_stream
 
 EXTRACT = ("row_id long, code string, label string, plan string, actual string, "
            "month_name string, site string, source string, year int, month int")
@@ -106,3 +109,54 @@ def test_register_stream_takes_each_file_once(spark, scratch_dir):
         .withColumns({"entity": F.lit("HND"), "year": F.lit(2023),
                       "month": F.regexp_extract("source", r"HND(\d\d)", 1).cast("int")}))
     assert batch.count() == len(got)
+
+
+SHEETS = "source string, sheet string, row_no int, cells array<string>"
+
+
+def sheet_row(source, sheet, row_no, code, label, plan, actual):
+    """A ledger sheet row with amounts in January only."""
+    cells = [None] * (max(*LEDGER_PLAN_CELLS, *LEDGER_ACTUAL_CELLS) + 1)
+    cells[LEDGER_CODE_CELL], cells[LEDGER_LABEL_CELL] = code, label
+    cells[LEDGER_PLAN_CELLS[0]], cells[LEDGER_ACTUAL_CELLS[0]] = plan, actual
+    return source, sheet, row_no, cells
+
+
+def test_workbook_stream_replaces_site_years(spark, scratch_dir):
+    north, south = (f"/mnt/share/{name}/plan/2023/P-F_2023.xlsx" for name in ("north", "south"))
+    draft = "/mnt/share/north/plan/2023/P-F_2023_1.xlsx"
+    extract = spark.createDataFrame([
+        (1, "210", "A", "1", "1", "Январь", "one", "x", 2023, 1),
+        (2, "210", "A", "2", "2", "Январь", "old", "x", 2023, 1),
+        (3, "210", "A", "4", "4", "Январь", "one", "x", 2022, 1),
+        (4, "220", "A", "8", "8", "Январь", "two", "x", 2023, 1),
+        (5, "220", "A", "9", "9", "Январь", "bare", "x", 2023, 1)], EXTRACT)
+    mergers = spark.createDataFrame([(2023, "old", "one")],
+                                    "year int, from_site string, to_site string")
+    sites = spark.createDataFrame([(name, True) for name in ("one", "two", "old", "bare")],
+                                  "site string, read_sheet boolean")
+    batches = [[sheet_row(north, "one", 5, "210", "A", "16", "16"),
+                sheet_row(draft, "two", 5, "220", "A", "99", "99")],
+               [sheet_row(south, "one", 5, "210", "A", "32", "32"),
+                sheet_row(south, "two", 6, "230", "B", "64", "[---]"),
+                sheet_row(south, "bare", 7, "230", None, "64", "64")]]
+    landing, table, ck = (f"{scratch_dir}/{n}" for n in ("landing", "table", "checkpoint"))
+    schema = spark.createDataFrame([], SHEETS).schema
+
+    def run():
+        workbook_stream.start_workbook_stream(read_stream(spark, landing, schema), extract, mergers,
+                                              sites, table, ck).awaitTermination()
+        return workbook_stream.current_ledger(spark, table)
+
+    arrived = []
+    for k, rows in enumerate(batches):
+        arrive(spark, rows, SHEETS, landing, k)
+        arrived += rows
+        grid = spark.createDataFrame(arrived, SHEETS)
+        fresh = ingest.ledger_rows(grid, grid.selectExpr("source AS path").distinct(), sites)
+        expected = ledger_ops.build_ledger_from_typed(ingest.replace_site_years(extract, fresh),
+                                                      mergers)
+        assert sorted(map(str, run().collect())) == sorted(map(str, expected.collect()))
+    got = run().filter("month = 1")
+    assert {(r.site, r.year, r.code): r.plan for r in got.collect()} == {
+        ("one", 2022, "210"): D(4), ("one", 2023, "210"): D(16)}
