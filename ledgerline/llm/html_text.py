@@ -25,6 +25,8 @@ from ledgerline.llm.common import settled, whole_text
 #: A subtree is template from this many pages of the host, if they are also this share of them.
 MIN_PAGES = 5
 MIN_SHARE = 0.05
+#: A host with more than one in SPREAD pages is cut into shares, which meet its template apart.
+SPREAD = 1000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog dir div dl
@@ -178,23 +180,39 @@ def _texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
                      for page, template in zip(pages, templates)], pa.string())
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES,
-                   min_share: float = MIN_SHARE) -> DataFrame:
-    """``host`` and ``template``, the hashes of the subtrees that recur on its pages.
+def subtree_counts(pages: DataFrame) -> DataFrame:
+    """``host``, ``subtree`` and ``count``, the number of the host's pages with that subtree.
 
-    ``pages`` has ``host`` and ``html``. Subtrees are counted once a page. As each listed subtree
-    is on a fixed share of the host's pages, the list can't be longer than a page allows.
+    ``pages`` has ``host`` and ``html``. The row without a subtree counts all pages of the host.
     """
     subtrees = F.arrow_udf(_subtrees, "array<long>")
     found = pages.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")),
                                                     subtrees("html"))).alias("subtree"))
-    counts = settled(found.groupBy("host", "subtree").count())
-    sizes = counts.filter("subtree IS NULL").select("host", F.col("count").alias("pages"))
-    return counts.filter("subtree IS NOT NULL").join(sizes, "host").filter(
+    return found.groupBy("host", "subtree").count()
+
+
+def site_templates(counts: DataFrame, hosts: DataFrame, min_pages: int = MIN_PAGES,
+                   min_share: float = MIN_SHARE) -> DataFrame:
+    """``host`` and ``template``, the hashes of the subtrees that recur on its pages.
+
+    As each listed subtree is on a fixed share of the host's pages, the list can't be longer than
+    a page allows.
+    """
+    return counts.filter("subtree IS NOT NULL").join(hosts, "host").filter(
         (F.col("count") >= min_pages) & (F.col("count") >= min_share * F.col("pages"))).groupBy(
         "host").agg(F.collect_list("subtree").alias("template"))
 
 
+def large_hosts(hosts: DataFrame, spread: int = SPREAD) -> DataFrame:
+    """``host`` and ``shares`` of the hosts with more than one in ``spread`` of all pages.
+
+    There are fewer than ``spread`` of them, whatever the number of pages.
+    """
+    total = hosts.agg(F.sum("pages")).first()[0] or 1
+    return hosts.filter(F.col("pages") * spread > total).select(
+        "host", F.ceil(F.col("pages") * spread / total).cast("int").alias("shares"))
+
+
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
                  html_column: str = "html") -> DataFrame:
     """One row per page: ``page_id``, ``url`` and ``text``, the blocks of its article.
@@ -206,9 +224,16 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     chosen = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
                           _host(F.col(url_column)).alias("host"),
                           whole_text(html_column).alias("html"))
-    templates = settled(site_templates(chosen.select("host", "html")))
+    counts = settled(subtree_counts(chosen))
+    hosts = settled(counts.filter("subtree IS NULL").select("host", F.col("count").alias("pages")))
+    large = F.broadcast(large_hosts(hosts))
+    shares = F.coalesce("shares", F.lit(1))
+    templates = settled(site_templates(counts, hosts)).join(large, "host", "left").select(
+        "host", "template", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    spread = chosen.join(large, "host", "left").withColumn(
+        "share", F.pmod(F.xxhash64("page_id", "url"), shares).cast("int"))
     text = F.arrow_udf(_texts, "string")
-    return chosen.join(templates, "host", "left").select(
+    return spread.join(templates, ["host", "share"], "left").select(
         "page_id", "url", text("html", "template").alias("text"))
 
 

@@ -9,7 +9,9 @@ weighted Jaccard similarity.
 Bands of several coordinates put similar documents into common buckets. A bucket doesn't yield
 all its pairs: its documents are compared with its most central one and with one drawn at random.
 The similarity of each such pair is then computed from the whole texts, and the pairs that reach
-the threshold are joined into groups. Equal texts take part once.
+the threshold are joined into groups. Where the texts of a bucket still belong to several groups,
+those of different groups are compared with each other as well, unless the bucket is very large.
+Equal texts take part once.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from math import ceil, exp, factorial, log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import lists, settled, text_key, whole_text
@@ -31,6 +33,8 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
 LEADER_DRAWS = 4
+#: Buckets of up to this many texts are compared in full where they span several groups.
+FULL_BUCKET = 128
 #: Chances that a cell of area 1 holds no more than 0, 1, 2 ... darts.
 DARTS = np.cumsum([exp(-1) / factorial(k) for k in range(18)])
 
@@ -98,15 +102,15 @@ def signature(items: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
         reach *= 2
 
 
-def _bands(text: str, bands: int, rows: int) -> np.ndarray:
+def _bands(text: str) -> tuple[np.ndarray, int]:
     items = shingles(text)
     if not len(items):
-        return np.empty(0, np.int64)
-    kept = signature(items, np.ones(len(items)), bands * rows).reshape(bands, rows)
-    keys = np.arange(bands, dtype=np.uint64)
-    for at in range(rows):
+        return np.empty(0, np.int64), 0
+    kept = signature(items, np.ones(len(items)), BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for at in range(BAND_ROWS):
         keys = _mix(keys + kept[:, at])
-    return keys.view(np.int64)
+    return keys.view(np.int64), len(items)
 
 
 def similarity(one: np.ndarray, other: np.ndarray) -> float:
@@ -115,10 +119,14 @@ def similarity(one: np.ndarray, other: np.ndarray) -> float:
     return shared / max(1, len(one) + len(other) - shared)
 
 
-def _band_keys(texts: pa.Array) -> pa.Array:
-    found = [_bands(text.as_py(), BANDS, BAND_ROWS) for text in texts]
-    return lists(np.concatenate([np.empty(0, np.int64), *found]),
-                 np.cumsum([0, *map(len, found)]), pa.int64())
+def _signs(texts: pa.Array) -> pa.Array:
+    """Each text's bands and its number of shingles."""
+    found = [_bands(text.as_py()) for text in texts]
+    bands = [keys for keys, _ in found]
+    return pa.StructArray.from_arrays([
+        lists(np.concatenate([np.empty(0, np.int64), *bands]), np.cumsum([0, *map(len, bands)]),
+              pa.int64()),
+        pa.array([size for _, size in found], pa.int32())], ["bands", "size"])
 
 
 def _similarities(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -127,21 +135,73 @@ def _similarities(ones: pa.Array, others: pa.Array) -> pa.Array:
                      for a, b in zip(ones, others)], pa.float64())
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts: a leads a bucket that holds b."""
-    members = settled(texts.select("text_id", F.posexplode("bands").alias("band", "value")))
+def _buckets(texts: DataFrame) -> DataFrame:
+    """The texts of all buckets that hold several: ``band``, ``value``, ``text_id``, ``size`` and
+    ``count``, the number of texts in the bucket."""
+    members = settled(texts.select("text_id", "size", F.posexplode("bands").alias("band", "value")))
     sizes = settled(members.groupBy("band", "value").count().filter("count > 1"))
-    shared = settled(members.join(sizes, ["band", "value"]))
+    return settled(members.join(sizes, ["band", "value"]))
+
+
+def _pairs(one: Column, other: Column, threshold: float) -> list[Column]:
+    """Whether two texts can be as similar as ``threshold`` by their numbers of shingles, and their
+    ids in order."""
+    fits = (F.least(one["size"], other["size"])
+            >= F.greatest(one["size"], other["size"]) * F.lit(threshold - 1e-9))
+    return [fits.alias("fits"), F.least(one["text_id"], other["text_id"]).alias("a"),
+            F.greatest(one["text_id"], other["text_id"]).alias("b")]
+
+
+def _led(shared: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts of which one leads a bucket that holds the other."""
     central = settled(shared.groupBy("text_id").agg(F.sum("count").alias("company")))
     shared = settled(shared.drop("count").join(central, "text_id"))
     draw = F.xxhash64(F.col("band") % LEADER_DRAWS, "text_id")
+    text = F.struct("text_id", "size").alias("text")
     leaders = settled(shared.groupBy("band", "value").agg(
-        F.max(F.struct("company", "text_id"))["text_id"].alias("central"),
-        F.max(F.struct(draw.alias("draw"), "text_id"))["text_id"].alias("drawn")))
+        F.max(F.struct("company", text))["text"].alias("central"),
+        F.max(F.struct(draw.alias("draw"), text))["text"].alias("drawn")))
     return (shared.join(leaders, ["band", "value"])
-            .select(F.explode(F.array("central", "drawn")).alias("a"), F.col("text_id").alias("b"))
-            .filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct())
+            .select(F.explode(F.array("central", "drawn")).alias("leader"), text)
+            .select(*_pairs(F.col("leader"), F.col("text"), threshold))
+            .filter("fits AND a <> b").select("a", "b").distinct())
+
+
+def _apart(shared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts that share a bucket of at most FULL_BUCKET texts but no group yet."""
+    placed = settled(shared.filter(F.col("count") <= FULL_BUCKET)
+                     .join(roots, F.col("text_id") == F.col("node"), "left")
+                     .select("band", "value", F.coalesce("root", "text_id").alias("root"),
+                             F.struct("text_id", "size").alias("text")))
+    mixed = placed.groupBy("band", "value").agg(
+        F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    one = settled(placed.join(mixed.select("band", "value"), ["band", "value"]))
+    other = one.select("band", "value", F.col("root").alias("other_root"),
+                       F.col("text").alias("other"))
+    return (one.join(other, ["band", "value"]).filter("root < other_root")
+            .select(*_pairs(F.col("text"), F.col("other"), threshold))
+            .filter("fits").select("a", "b").distinct())
+
+
+def _links(pairs: DataFrame, names: DataFrame, source: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose whole texts are as similar as ``threshold``."""
+    similar = F.arrow_udf(_similarities, "double")
+    for end in ("a", "b"):
+        here = names.select(F.col("text_id").alias(end), F.col("doc_id").alias(f"doc_{end}"),
+                            F.col("text_sha256").alias(f"sha_{end}"))
+        pairs = pairs.join(here, end)
+    for end in ("a", "b"):
+        pairs = pairs.join(source, F.col(f"doc_{end}").eqNullSafe(F.col("doc_id"))
+                           & (F.col(f"sha_{end}") == F.col("text_sha256"))).drop(
+            "doc_id", "text_sha256", f"doc_{end}", f"sha_{end}").withColumnRenamed(
+            "text", f"text_{end}")
+    return pairs.filter(similar("text_a", "text_b") >= threshold).select("a", "b")
+
+
+def _rooted(ids: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """``ids`` with the root of its group in place of each id in ``column``."""
+    return (ids.join(roots, F.col(column) == F.col("node"), "left")
+            .withColumn(column, F.coalesce("root", column)).drop("node", "root"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -154,34 +214,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     connect. Equal texts always share a group, and so do all texts that are NULL or empty.
     Other texts without words are on their own. Columns other than the two named are not read.
     """
-    bands = F.arrow_udf(_band_keys, "array<long>")
-    similar = F.arrow_udf(_similarities, "double")
+    signs = F.arrow_udf(_signs, "bands array<long>, size int")
     source = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
     source = source.withColumn("text_sha256", text_key("text"))
-    rows = settled(source.select("doc_id", "text_sha256", bands("text").alias("bands"))
+    rows = settled(source.select("doc_id", "text_sha256", signs("text").alias("signs"))
+                   .select("doc_id", "text_sha256", "signs.*")
                    .withColumn("row", F.monotonically_increasing_id()))
     first = settled(rows.groupBy("text_sha256").agg(F.min("row").alias("row"))
                     .withColumn("text_id", F.monotonically_increasing_id()))
-    texts = settled(first.join(rows.select("row", "doc_id", "bands"), "row"))
-    pairs = _candidates(texts)
+    texts = settled(first.join(rows.select("row", "doc_id", "bands", "size"), "row"))
     names = texts.select("text_id", "doc_id", "text_sha256")
-    for end in ("a", "b"):
-        here = names.select(F.col("text_id").alias(end), F.col("doc_id").alias(f"doc_{end}"),
-                            F.col("text_sha256").alias(f"sha_{end}"))
-        pairs = pairs.join(here, end)
-    for end in ("a", "b"):
-        whole = source.select("doc_id", "text_sha256", "text")
-        pairs = pairs.join(whole, F.col(f"doc_{end}").eqNullSafe(F.col("doc_id"))
-                           & (F.col(f"sha_{end}") == F.col("text_sha256"))).drop(
-            "doc_id", "text_sha256", f"doc_{end}", f"sha_{end}").withColumnRenamed(
-            "text", f"text_{end}")
-    links = pairs.filter(similar("text_a", "text_b") >= threshold).select("a", "b")
-    roots = components(links)
-    grouped = settled(rows.select("row", "doc_id", "text_sha256")
-                      .join(first.select("text_sha256", "text_id"), "text_sha256")
-                      .join(roots, F.col("text_id") == F.col("node"), "left")
-                      .select("row", "doc_id", "text_sha256",
-                              F.coalesce("root", "text_id").alias("root")))
+    shared = _buckets(texts)
+    roots = components(_links(_led(shared, threshold), names, source, threshold))
+    late = _links(_apart(shared, roots, threshold), names, source, threshold)
+    joined = components(_rooted(_rooted(late, "a", roots), "b", roots))
+    grouped = rows.select("row", "doc_id", "text_sha256").join(
+        first.select("text_sha256", F.col("text_id").alias("root_id")), "text_sha256")
+    grouped = settled(_rooted(_rooted(grouped, "root_id", roots), "root_id", joined)
+                      .withColumnRenamed("root_id", "root"))
     groups = settled(grouped.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("keep"),
         F.count("*").alias("group_size")))
