@@ -6,10 +6,14 @@ throws only as many darts as it needs, and keeps for each coordinate of the sign
 lowest rank in its part. Two documents keep the same dart with a probability equal to their
 weighted Jaccard similarity.
 
-Bands of several coordinates put similar documents into common buckets. A bucket doesn't yield
-all its pairs: its documents are compared with its most central one and with one drawn at random.
-The similarity of each such pair is then computed from the whole texts, and the pairs that reach
-the threshold are joined into groups. Equal texts take part once.
+Bands of several coordinates put similar documents into common buckets. The documents of a bucket
+are first compared with two leaders, its most central one and one drawn at random. The similarity
+of each such pair is computed from the whole texts, and the pairs that reach the threshold are
+joined into groups. Where a bucket still holds several groups, its documents of different groups
+are compared with each other too, except those that can't reach the threshold: by the shingles that
+no other document has, or by what they share with the leaders. So every two documents of a bucket
+that are similar enough end in one group.
+Equal texts take part once.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from math import ceil, exp, factorial, log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import lists, settled, text_key, whole_text
@@ -98,52 +102,133 @@ def signature(items: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
         reach *= 2
 
 
-def _bands(text: str, bands: int, rows: int) -> np.ndarray:
+def _bands(text: str, bands: int, rows: int) -> tuple[np.ndarray, int]:
     items = shingles(text)
     if not len(items):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), 0
     kept = signature(items, np.ones(len(items)), bands * rows).reshape(bands, rows)
     keys = np.arange(bands, dtype=np.uint64)
     for at in range(rows):
         keys = _mix(keys + kept[:, at])
-    return keys.view(np.int64)
+    return keys.view(np.int64), len(items)
 
 
-def similarity(one: np.ndarray, other: np.ndarray) -> float:
-    """Jaccard similarity of two sets of shingles; 0 if both are empty."""
-    shared = len(np.intersect1d(one, other, assume_unique=True))
-    return shared / max(1, len(one) + len(other) - shared)
+def _signs(texts: pa.Array) -> pa.Array:
+    """Each text's bands and its number of shingles."""
+    found = [_bands(text.as_py(), BANDS, BAND_ROWS) for text in texts]
+    bands = [keys for keys, _ in found]
+    return pa.StructArray.from_arrays([
+        lists(np.concatenate([np.empty(0, np.int64), *bands]), np.cumsum([0, *map(len, bands)]),
+              pa.int64()),
+        pa.array([size for _, size in found], pa.int64())], ["bands", "size"])
 
 
-def _band_keys(texts: pa.Array) -> pa.Array:
-    found = [_bands(text.as_py(), BANDS, BAND_ROWS) for text in texts]
+def _shingle_lists(texts: pa.Array) -> pa.Array:
+    found = [shingles(text.as_py()).view(np.int64) for text in texts]
     return lists(np.concatenate([np.empty(0, np.int64), *found]),
                  np.cumsum([0, *map(len, found)]), pa.int64())
 
 
-def _similarities(ones: pa.Array, others: pa.Array) -> pa.Array:
+def _overlaps(ones: pa.Array, others: pa.Array) -> pa.Array:
+    """The number of shingles that two texts share."""
     known = lru_cache(maxsize=4)(shingles)
-    return pa.array([similarity(known(a.as_py()), shingles(b.as_py()))
-                     for a, b in zip(ones, others)], pa.float64())
+    return pa.array([len(np.intersect1d(known(a.as_py()), shingles(b.as_py()), assume_unique=True))
+                     for a, b in zip(ones, others)], pa.int64())
+
 
+def _reaches(overlap: Column, sizes: Column, threshold: float) -> Column:
+    """Whether two texts with ``sizes`` shingles in total, ``overlap`` of them shared, are similar."""
+    return overlap / F.greatest(F.lit(1), sizes - overlap) >= threshold
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts: a leads a bucket that holds b."""
+
+def _buckets(texts: DataFrame) -> DataFrame:
+    """The texts of all buckets that hold several: ``band``, ``value``, ``text_id``, ``count``."""
     members = settled(texts.select("text_id", F.posexplode("bands").alias("band", "value")))
     sizes = settled(members.groupBy("band", "value").count().filter("count > 1"))
-    shared = settled(members.join(sizes, ["band", "value"]))
+    return settled(members.join(sizes, ["band", "value"]))
+
+
+def _leaders(shared: DataFrame) -> DataFrame:
+    """The two leaders of each bucket, ``central`` and ``drawn``."""
     central = settled(shared.groupBy("text_id").agg(F.sum("count").alias("company")))
     shared = settled(shared.drop("count").join(central, "text_id"))
     draw = F.xxhash64(F.col("band") % LEADER_DRAWS, "text_id")
-    leaders = settled(shared.groupBy("band", "value").agg(
+    return settled(shared.groupBy("band", "value").agg(
         F.max(F.struct("company", "text_id"))["text_id"].alias("central"),
         F.max(F.struct(draw.alias("draw"), "text_id"))["text_id"].alias("drawn")))
+
+
+def _led(shared: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts of which one leads a bucket that holds the other."""
     return (shared.join(leaders, ["band", "value"])
             .select(F.explode(F.array("central", "drawn")).alias("a"), F.col("text_id").alias("b"))
             .filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct())
 
 
+def _with_text(rows: DataFrame, end: str, texts: DataFrame, source: DataFrame) -> DataFrame:
+    """``rows`` with ``size_<end>`` and ``text_<end>`` of the texts that column ``end`` names."""
+    names = texts.select(F.col("text_id").alias(end), F.col("doc_id").alias("doc"),
+                         F.col("text_sha256").alias("sha"), F.col("size").alias(f"size_{end}"))
+    whole = source.select("doc_id", "text_sha256", F.col("text").alias(f"text_{end}"))
+    return rows.join(names, end).join(whole, F.col("doc").eqNullSafe(F.col("doc_id")) & (
+        F.col("sha") == F.col("text_sha256"))).drop("doc_id", "text_sha256", "doc", "sha")
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, source: DataFrame) -> DataFrame:
+    """``a``, ``b``, ``sizes`` (their shingles in total) and ``overlap`` of each pair of texts."""
+    overlaps = F.arrow_udf(_overlaps, "long")
+    return _with_text(_with_text(pairs, "a", texts, source), "b", texts, source).select(
+        "a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"),
+        overlaps("text_a", "text_b").alias("overlap"))
+
+
+def _common(chosen: DataFrame, texts: DataFrame, source: DataFrame) -> DataFrame:
+    """``text_id``, ``size`` and ``common``, the number of its shingles that others of the
+    ``chosen`` texts have too."""
+    runs = F.arrow_udf(_shingle_lists, "array<long>")
+    whole = _with_text(chosen.select(F.col("text_id").alias("a")), "a", texts, source)
+    own = (whole.select("a", F.explode(runs("text_a")).alias("shingle"))
+           .groupBy("shingle").agg(F.min("a").alias("a"), F.max("a").alias("last"))
+           .filter("a = last").groupBy("a").agg(F.count("*").alias("own")))
+    return chosen.join(texts.select("text_id", "size"), "text_id").join(
+        own, F.col("text_id") == F.col("a"), "left").select(
+        "text_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
+def _apart(shared: DataFrame, leaders: DataFrame, led: DataFrame, roots: DataFrame,
+           texts: DataFrame, source: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts that share a bucket but no group, and may be similar.
+
+    Two texts share at most the smaller of their overlaps with a leader, plus the smaller of
+    what else they have in common with any text.
+    """
+    placed = settled(shared.join(roots, F.col("text_id") == F.col("node"), "left")
+                     .select("band", "value", "text_id", F.coalesce("root", "text_id").alias("root")))
+    mixed = placed.groupBy("band", "value").agg(
+        F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    rows = settled(placed.join(mixed.select("band", "value"), ["band", "value"]))
+    common = _common(settled(rows.select("text_id").distinct()), texts, source)
+    able = _reaches(F.col("common"), F.col("size") + F.col("common"), threshold)
+    rows = rows.join(common.filter(able), "text_id").join(leaders, ["band", "value"])
+    for leader in ("central", "drawn"):
+        known = led.select(F.col("a").alias("low"), F.col("b").alias("high"), "overlap")
+        rows = rows.join(known, (F.least("text_id", leader) == F.col("low"))
+                         & (F.greatest("text_id", leader) == F.col("high")), "left").withColumn(
+            leader, F.coalesce("overlap", "common")).drop("low", "high", "overlap")
+    one = settled(rows)
+    other = one.select("band", "value", *[F.col(name).alias(f"other_{name}") for name in (
+        "text_id", "root", "size", "common", "central", "drawn")])
+    most = F.least(*[F.least(F.col(leader), F.col(f"other_{leader}")) + F.least(
+        F.col("common") - F.col(leader), F.col("other_common") - F.col(f"other_{leader}"))
+        for leader in ("central", "drawn")])
+    return (one.join(other, ["band", "value"])
+            .filter((F.col("root") < F.col("other_root"))
+                    & _reaches(most, F.col("size") + F.col("other_size"), threshold))
+            .select(F.least("text_id", "other_text_id").alias("a"),
+                    F.greatest("text_id", "other_text_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     threshold: float = SIMILARITY) -> DataFrame:
     """The group of each document, one row per input row.
@@ -154,29 +239,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     connect. Equal texts always share a group, and so do all texts that are NULL or empty.
     Other texts without words are on their own. Columns other than the two named are not read.
     """
-    bands = F.arrow_udf(_band_keys, "array<long>")
-    similar = F.arrow_udf(_similarities, "double")
+    signs = F.arrow_udf(_signs, "bands array<long>, size long")
     source = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
     source = source.withColumn("text_sha256", text_key("text"))
-    rows = settled(source.select("doc_id", "text_sha256", bands("text").alias("bands"))
+    rows = settled(source.select("doc_id", "text_sha256", signs("text").alias("signs"))
+                   .select("doc_id", "text_sha256", "signs.*")
                    .withColumn("row", F.monotonically_increasing_id()))
     first = settled(rows.groupBy("text_sha256").agg(F.min("row").alias("row"))
                     .withColumn("text_id", F.monotonically_increasing_id()))
-    texts = settled(first.join(rows.select("row", "doc_id", "bands"), "row"))
-    pairs = _candidates(texts)
-    names = texts.select("text_id", "doc_id", "text_sha256")
-    for end in ("a", "b"):
-        here = names.select(F.col("text_id").alias(end), F.col("doc_id").alias(f"doc_{end}"),
-                            F.col("text_sha256").alias(f"sha_{end}"))
-        pairs = pairs.join(here, end)
-    for end in ("a", "b"):
-        whole = source.select("doc_id", "text_sha256", "text")
-        pairs = pairs.join(whole, F.col(f"doc_{end}").eqNullSafe(F.col("doc_id"))
-                           & (F.col(f"sha_{end}") == F.col("text_sha256"))).drop(
-            "doc_id", "text_sha256", f"doc_{end}", f"sha_{end}").withColumnRenamed(
-            "text", f"text_{end}")
-    links = pairs.filter(similar("text_a", "text_b") >= threshold).select("a", "b")
-    roots = components(links)
+    texts = settled(first.join(rows.select("row", "doc_id", "bands", "size"), "row"))
+    shared = _buckets(texts)
+    leaders = _leaders(shared)
+    similar = _reaches(F.col("overlap"), F.col("sizes"), threshold)
+    led = settled(_compared(_led(shared, leaders), texts, source).distinct())
+    roots = components(led.filter(similar).select("a", "b"))
+    apart = _apart(shared, leaders, led, roots, texts, source, threshold)
+    more = _compared(settled(apart), texts, source).filter(similar).select("a", "b")
+    roots = components(more.unionByName(roots.select(F.col("root").alias("a"),
+                                                     F.col("node").alias("b"))))
     grouped = settled(rows.select("row", "doc_id", "text_sha256")
                       .join(first.select("text_sha256", "text_id"), "text_sha256")
                       .join(roots, F.col("text_id") == F.col("node"), "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import duckdb
 import numpy as np
@@ -78,6 +79,37 @@ def test_near_copies_of_odd_rows(spark):
     assert sum(row.kept for row in found) == len(groups)
 
 
+def edited_pairs(pairs=300):
+    """Variants of one text that isn't there itself, most alike to a single other one."""
+    draw = random.Random(17)
+    base = prose(16, 240)
+    for at in range(pairs):
+        places = draw.sample(range(5, 235), 11)
+        yield 2 * at, edited(base, *places[:6])
+        yield 2 * at + 1, edited(base, *places)
+
+
+def similar_groups(rows):
+    """The smallest id of each row's group, with every two texts compared."""
+    runs = {}
+    for at, text in rows:
+        words = text.lower().split()
+        runs[at] = {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    groups = {at: at for at in runs}
+    for one, other in combinations(runs, 2):
+        shared = len(runs[one] & runs[other])
+        if shared >= 0.8 * (len(runs[one]) + len(runs[other]) - shared):
+            low, high = sorted((groups[one], groups[other]))
+            groups = {at: low if group == high else group for at, group in groups.items()}
+    return groups
+
+
+def test_near_copies_that_are_unlike_the_leaders_of_their_buckets(spark):
+    rows = list(edited_pairs())
+    found = near_dedup.near_duplicates(table(spark, rows)).collect()
+    assert {row.doc_id: row.class_id for row in found} == similar_groups(rows)
+
+
 def test_signatures_agree_as_often_as_weighted_sets_overlap():
     draw = np.random.default_rng(3)
     items = draw.integers(0, 2 ** 63, 60).astype(np.uint64)
