@@ -41,6 +41,13 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[p
             yield batch.slice(start, rows)
 
 
+def array_slices(*columns: pa.Array, size: int = 4 << 20) -> Iterator[tuple[pa.Array, ...]]:
+    """Cut the columns of a batch into slices of about ``size`` bytes."""
+    rows = max(1, len(columns[0]) * size // max(1, sum(column.nbytes for column in columns)))
+    for start in range(0, len(columns[0]), rows):
+        yield tuple(column.slice(start, rows) for column in columns)
+
+
 def lists(values, offsets, kind: pa.DataType) -> pa.Array:
     """An Arrow list column from flat values and row offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))

@@ -9,9 +9,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import (byte_bpe, exact_dedup, html_text, language_id, near_dedup,
-                            packing, personal_data, quality_classifier, quality_rules,
-                            repeated_passages)
+from ledgerline.llm import (byte_bpe, exact_dedup, fill_in_middle, html_text, language_id,
+                            license_scan, near_dedup, packing, personal_data, quality_classifier,
+                            quality_rules, repeated_passages)
 from ledgerline.sources.tables import read_table
 
 
@@ -69,3 +69,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that occur more than once."""
     return repeated_passages.removal_report(read_table(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return license_scan.license_report(read_table(spark, root, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for learning to fill gaps."""
+    return fill_in_middle.rearrangement_digests(read_table(spark, root, "documents"))
