@@ -19,6 +19,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from operator import itemgetter
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,12 @@ BYTE_LETTERS = {byte: 256 + at for at, byte in enumerate(HIDDEN)}
 LAST_LATIN = "\u024f"
 
 
+def _stays_letter(letter: str) -> bool:
+    """Whether the tokenizer's normaliser leaves a letter at the end. Some letters become a plain one
+    and a mark, and the tokenizer joins a mark with the punctuation behind it."""
+    return normalize("NFC", letter.lower())[-1:].isalpha()
+
+
 class WordIds(dict):
     """Ids of words as little-endian 32-bit integers. The tokenizer drops spaces and treats what
     stands between them separately, so each distinct word is encoded once. A full cache becomes
@@ -106,7 +113,7 @@ class WordIds(dict):
 
     def _encode_word(self, word: str) -> bytes:
         letters = word.rstrip(".,!?;:")
-        if letters != word and letters[-1:].isalpha():
+        if letters != word and _stays_letter(letters[-1:]):
             return self[letters] + self[word[len(letters):]]
         lower = word.lower()
         if lower.isalpha() and max(lower) <= LAST_LATIN:

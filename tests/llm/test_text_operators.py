@@ -47,6 +47,17 @@ def test_long_texts_are_cut_without_a_trace():
         assert sum(map(whole.encode_ordinary, pieces), []) == whole.encode_ordinary(text)
 
 
+def test_word_ids_of_every_letter():
+    from tokenizers import Tokenizer
+
+    path = jobs.vocabulary("word_bpe_49k.json")
+    tokenizer, words = Tokenizer.from_file(path), packing.WordIds(path)
+    for letter in map(chr, [*range(1, 0x3000), *range(0xAC00, 0xAD00)]):
+        for word in (letter, f"x{letter}.", f"{letter}!?", f"{letter}\u0301,"):
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+            assert np.frombuffer(words.encode(word), "<u4").tolist() == ids, ascii(word)
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
