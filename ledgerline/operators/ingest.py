@@ -64,11 +64,18 @@ def ledger_rows(sheet_rows: DataFrame, files: DataFrame, sites: DataFrame) -> Da
                     parse_amount("actual_text").alias("actual"), "source", "row_no"))
 
 
+# The sign and the zeros that a plain number may begin with, and its first digit that counts.
+LEADING_ZEROS = "^[+-]?0*([0-9])"
+
+
 def _comparable(cell: str) -> Column:
-    """A cell as text that is the same for equal numbers and for equal texts."""
+    """A cell as text that is the same for equal numbers and for equal texts. Numbers lose a plus
+    sign and idle zeros, so that each digit that stays counts."""
     text = F.col(cell).cast("string")
-    number = text.try_cast("decimal(38,12)").cast("string")
-    return F.coalesce(F.when(text.rlike(PLAIN_NUMBER), number), text)
+    digits = F.regexp_replace(text, LEADING_ZEROS, "$1")
+    digits = F.when(F.contains(text, F.lit(".")), F.regexp_replace(digits, r"\.?0+$", "")).otherwise(digits)
+    number = F.when(F.startswith(text, F.lit("-")) & (digits != "0"), F.concat(F.lit("-"), digits))
+    return F.when(text.rlike(PLAIN_NUMBER), F.coalesce(number, digits)).otherwise(text)
 
 
 def drop_repeated_lines(lines: DataFrame, codes=R.DEDUP_SHEET_CODES,
@@ -268,8 +275,14 @@ WHERE regexp_matches(fname, {_REGISTER})
 _MONTH_CELLS = ", ".join(f"({m}, {p}, {a})" for m, (p, a) in enumerate(
     zip(R.LEDGER_PLAN_CELLS, R.LEDGER_ACTUAL_CELLS), start=1))
 
-_COMPARABLE = (f"coalesce(CASE WHEN regexp_full_match({{0}}, {_PLAIN.replace('{', '{{').replace('}', '}}')}) "
-               "THEN CAST(TRY_CAST({0} AS DECIMAL(38,12)) AS VARCHAR) END, {0})")
+# A plain number without plus sign and idle zeros; other cells as they are.
+_COMPARABLE = rf"""
+CASE WHEN regexp_full_match({{0}}, {_PLAIN}) THEN regexp_replace(
+       CASE WHEN {{0}} LIKE '-%' THEN '-' ELSE '' END
+       || CASE WHEN contains({{0}}, '.')
+               THEN regexp_replace(regexp_replace({{0}}, '{LEADING_ZEROS}', '\1'), '\.?0+$', '')
+               ELSE regexp_replace({{0}}, '{LEADING_ZEROS}', '\1') END, '^-0$', '0')
+     ELSE {{0}} END"""
 
 LEDGER_ROWS_SQL = rf"""
 WITH long AS (

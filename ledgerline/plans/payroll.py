@@ -310,7 +310,7 @@ def payroll_whole_units(extract: DataFrame) -> DataFrame:
     """Every amount rounded half-even to whole units (2.5 -> 2, 3.5 -> 4); NULL stays NULL."""
     return extract.select(
         "row_id",
-        *[F.bround(F.col(c).cast("decimal(30,6)"), 0).cast("decimal(18,0)").alias(c)
+        *[F.bround(F.col(c).try_cast("decimal(38,18)"), 0).try_cast("decimal(18,0)").alias(c)
           for c in R.PAYROLL_AMOUNTS],
         "entity", "year", "month")
 
@@ -510,7 +510,7 @@ WHERE site NOT IN (SELECT e.site FROM site_entities e
 
 PAYROLL_WHOLE_UNITS_SQL = f"""
 SELECT row_id,
-       {', '.join(f"CAST(round_even(CAST({c} AS DECIMAL(30,6)), 0) AS DECIMAL(18,0)) AS {c}"
+       {', '.join(f"CAST(round_even({c}, 0) AS DECIMAL(18,0)) AS {c}"
                   for c in R.PAYROLL_AMOUNTS)},
        entity, year, month
 FROM payroll_extract

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.ledger import (GROUP_KEY, clean_from_groups, consolidate, remap_sites,
                                          resolved_merger_rules, typed_ledger_rows)
 from ledgerline.sources.tables import write_table
-from ledgerline.streaming import keyed_table
+from ledgerline.streaming.keyed_table import KeyedTable
 
 MONTH = ("year", "month")
 
@@ -40,17 +40,16 @@ def start_ledger_stream(rows: DataFrame, mergers: DataFrame, table_path: str,
     """
     resolved = write_table(resolved_merger_rules(mergers), f"{checkpoint_path}_merger_rules")
     updates = ledger_group_updates(rows, mergers, resolved)
-    spark, groups, clean = rows.sparkSession, f"{table_path}/groups", f"{table_path}/clean"
-    empty = clean_from_groups(spark.createDataFrame([], updates.schema))
-    keyed_table.create(spark, groups, updates.schema, MONTH)
-    keyed_table.create(spark, clean, empty.schema, MONTH)
+    groups = KeyedTable(rows.sparkSession, f"{table_path}/groups", updates.schema, MONTH)
+    clean = _clean_table(rows.sparkSession, table_path, updates.schema)
+    groups.create()
+    clean.create()
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
-        keyed_table.upsert(batch, groups, GROUP_KEY, MONTH)
-        table = keyed_table.read(batch.sparkSession, groups, batch.schema)
-        keyed_table.replace_parts(clean_from_groups(keyed_table.touched(table, batch, MONTH)), clean,
-                                  MONTH)
+        months = groups.upsert(batch, GROUP_KEY)
+        if months:
+            clean.replace(clean_from_groups(groups.read(months)), months)
         batch.unpersist()
 
     writer = (updates.writeStream.outputMode("update")
@@ -59,7 +58,11 @@ def start_ledger_stream(rows: DataFrame, mergers: DataFrame, table_path: str,
     return writer.start()
 
 
+def _clean_table(spark: SparkSession, table_path: str, groups_schema) -> KeyedTable:
+    schema = clean_from_groups(spark.createDataFrame([], groups_schema)).schema
+    return KeyedTable(spark, f"{table_path}/clean", schema, MONTH)
+
+
 def current_ledger(spark: SparkSession, table_path: str, groups_schema) -> DataFrame:
     """The clean ledger table as of the last committed batch."""
-    schema = clean_from_groups(spark.createDataFrame([], groups_schema)).schema
-    return keyed_table.read(spark, f"{table_path}/clean", schema)
+    return _clean_table(spark, table_path, groups_schema).read()

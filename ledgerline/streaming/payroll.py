@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.numeric import AMOUNT, sum_or_zero
 from ledgerline.operators.ingest import payroll_cells
 from ledgerline.sources.workbooks import is_payroll_register, payroll_register_parts
-from ledgerline.streaming import keyed_table
+from ledgerline.streaming.keyed_table import KeyedTable
 
 PERSON_MONTH = ("entity", "year", "month", "employee_name")
 FILE_STREAM_COLUMNS = ("entity", "year", "month", "employee_id", "employee_name", "position",
@@ -41,11 +41,16 @@ def start_month_totals_stream(rows: DataFrame, table_path: str, checkpoint_path:
                               available_now: bool = True) -> StreamingQuery:
     """Keep the persons of each month at ``table_path`` up to date while rows arrive."""
     updates = person_month_updates(rows)
-    keyed_table.create(rows.sparkSession, table_path, updates.schema, ("year", "month"))
+    table = KeyedTable(rows.sparkSession, table_path, updates.schema, ("year", "month"))
+    table.create()
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        batch = batch.persist()
+        table.upsert(batch, PERSON_MONTH)
+        batch.unpersist()
+
     writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda batch, _: keyed_table.upsert(batch, table_path, PERSON_MONTH,
-                                                                ("year", "month"))))
+              .option("checkpointLocation", checkpoint_path).foreachBatch(update))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -53,7 +58,7 @@ def start_month_totals_stream(rows: DataFrame, table_path: str, checkpoint_path:
 def current_month_totals(spark: SparkSession, table_path: str, person_schema) -> DataFrame:
     """Totals per (entity, year, month) as of the last committed batch: rows, gross (0 when
     every gross is NULL) and distinct people."""
-    persons = keyed_table.read(spark, table_path, person_schema)
+    persons = KeyedTable(spark, table_path, person_schema, ("year", "month")).read()
     return persons.groupBy("entity", "year", "month").agg(
         F.sum("row_count").cast("bigint").alias("row_count"),
         sum_or_zero("gross").alias("gross_total"),

@@ -5,8 +5,8 @@ for every site and year that it holds; rows of several workbooks for one site-ye
 the batch upsert. So neither the order of arrival nor the size of a micro-batch matters.
 
 Each micro-batch stores the rows that it read in a folder of its own, then rebuilds the parts of
-the clean table they belong to from stored rows alone. It never reads what it overwrites, so a
-batch that stopped at any point can simply run again.
+the clean table they belong to from stored rows alone, of these parts. A batch that stopped at any
+point can simply run again, and until it is through readers see the table as it was.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerline.operators.ingest import ledger_rows
 from ledgerline.operators.ledger import (clean_from_groups, consolidate, remap_sites,
                                          resolved_merger_rules, typed_ledger_rows)
 from ledgerline.sources.tables import write_table
-from ledgerline.streaming import keyed_table
+from ledgerline.streaming.keyed_table import KeyedTable, in_parts, part_names
 
 #: The tables are cut by year and by a hash of the site. A workbook rewrites only its own parts.
 SITE_PARTS = 64
@@ -28,6 +29,11 @@ CLEAN_SCHEMA = ("site string, year int, month int, period date, code string, lab
                 "plan decimal(18,4), actual decimal(18,4)")
 
 
+def _clean_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    schema = StructType.fromDDL(f"{CLEAN_SCHEMA}, site_part int")
+    return KeyedTable(spark, f"{table_path}/clean", schema, PARTS)
+
+
 def _with_part(rows: DataFrame) -> DataFrame:
     return rows.withColumn("site_part", F.pmod(F.hash("site"), F.lit(SITE_PARTS)))
 
@@ -50,7 +56,9 @@ def start_workbook_stream(sheet_rows: DataFrame, extract: DataFrame, mergers: Da
     the merger rules and the sites.
     """
     rules = write_table(resolved_merger_rules(mergers), f"{checkpoint_path}_merger_rules")
-    clean_path, arrived_path = f"{table_path}/clean", f"{table_path}/arrived"
+    arrived_path = f"{table_path}/arrived"
+    clean = _clean_table(extract.sparkSession, table_path)
+    clean.create()
 
     def keep(rows: DataFrame, path: str) -> DataFrame:
         own = rows.withColumn("own_site", F.col("site"))
@@ -60,16 +68,19 @@ def start_workbook_stream(sheet_rows: DataFrame, extract: DataFrame, mergers: Da
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            write_table(_clean(keep(old_rows, f"{table_path}/extract")), clean_path, PARTS)
+            first = _clean(keep(old_rows, f"{table_path}/extract"))
+            clean.replace(first, part_names(first, PARTS))
         files = batch.select(F.col("source").alias("path")).distinct()
         fresh = keep(ledger_rows(batch, files, sites).select(*old_rows.columns),
                      f"{arrived_path}/batch={batch_id}")
         spark, schema = batch.sparkSession, fresh.schema
-        new = keyed_table.touched(keyed_table.read(spark, arrived_path, schema), fresh, PARTS)
-        old = keyed_table.touched(keyed_table.read(spark, f"{table_path}/extract", schema), fresh,
-                                  PARTS)
+        names = part_names(fresh, PARTS)
+        if not names:
+            return
+        new, old = (in_parts(spark.read.schema(schema).parquet(path), PARTS, names).select(*schema.names)
+                    for path in (arrived_path, f"{table_path}/extract"))
         old = old.join(new.select("own_site", "year").distinct(), ["own_site", "year"], "left_anti")
-        keyed_table.replace_parts(_clean(old.unionByName(new)), clean_path, PARTS)
+        clean.replace(_clean(old.unionByName(new)), names)
 
     writer = sheet_rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -78,6 +89,4 @@ def start_workbook_stream(sheet_rows: DataFrame, extract: DataFrame, mergers: Da
 
 def current_ledger(spark: SparkSession, table_path: str) -> DataFrame:
     """The clean ledger table as of the last committed batch."""
-    return (spark.read.schema(f"{CLEAN_SCHEMA}, site_part int").parquet(f"{table_path}/clean")
-            .filter("code IS NOT NULL").drop("site_part")
-            .select("site", "year", "month", "period", "code", "label", "plan", "actual"))
+    return _clean_table(spark, table_path).read().filter("code IS NOT NULL").drop("site_part")

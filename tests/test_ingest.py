@@ -175,3 +175,21 @@ def test_repeats_count_against_all_lower_rows(spark):
                                        "cells array<string>")
     january = ingest.ledger_rows(rows, files_df(spark), sites_df(spark)).filter("month = 1")
     assert sorted(r.row_no for r in january.collect()) == [0, 5, 8]
+
+
+def test_numbers_repeat_only_if_every_digit_agrees(spark):
+    same = [["0.3", "+00.30"], ["1", "1.0", "01.000"], ["0", "-0.0", "000"], ["-5", "-5.00"], [None, None],
+            ["100", "100.0"], ["н/д", "н/д"], ["1.", "1."]]
+    rows = [("s", "a", 1, 10 * group + at, "2580н", cell, str(1000 + 10 * group + at))
+            for group, cells in enumerate(same) for at, cell in enumerate(cells)]
+    rows += [("s", "a", 1, 90 + at, "2580н", cell, str(2000 + at)) for at, cell in enumerate(
+        ["0.30000000000000004", "10", "5", "1.0000000000000000000000000000000000000000001"])]
+    lines = spark.createDataFrame(rows, "source string, site string, month int, row_no int, code string, "
+                                        "plan string, actual string")
+    kept = sorted(row.row_no for row in ingest.drop_repeated_lines(lines).collect())
+    assert kept == [0, 10, 20, 30, 40, 50, 60, 70, 90, 91, 92, 93]
+    import duckdb
+    for cells in same:
+        texts = {duckdb.execute("SELECT " + ingest._COMPARABLE.format("x") + " FROM (SELECT ?::VARCHAR AS x)",
+                                [cell]).fetchone()[0] for cell in cells}
+        assert len(texts) == 1, texts
