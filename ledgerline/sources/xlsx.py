@@ -1,8 +1,8 @@
 """Workbook files to sheet grids, decoded on the executors.
 
-An ``.xlsx`` workbook is a zip of XML parts. Each one is opened once, in the task that holds it,
-and comes out as ordinary rows of a sheet, a row number and the cells as text, which the ingest
-jobs take. A file that is no workbook, or a sheet that is damaged, gives a row with the status
+An ``.xlsx`` workbook is a zip of XML parts. Each one is opened in the task that holds it, its sheets
+are parsed row by row, and it comes out as ordinary rows of a sheet, a row number and the cells as
+text, which the ingest jobs take. A file that is no workbook, or a sheet that is damaged, gives a row with the status
 ``unreadable`` and stops nothing else.
 """
 
@@ -13,8 +13,10 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal
+from functools import partial
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -26,6 +28,8 @@ from ledgerline.sources.workbooks import is_ledger_workbook, is_payroll_register
 
 GRID_SCHEMA = ("kind string, source string, sheet string, status string, row_no int, "
                "cells array<string>")
+#: Cells of a sheet that a task holds at a time.
+HELD_CELLS = 300_000
 CELL_REF = re.compile(r"([A-Z]+)[0-9]+")
 ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, ValueError, IndexError,
@@ -100,30 +104,83 @@ def _cell_value(cell: ElementTree.Element, strings: Sequence[str]) -> str | None
     return number_text(raw) if kind == "n" else ESCAPED.sub(lambda m: chr(int(m[1], 16)), raw)
 
 
-def sheet_rows(xml: bytes, strings: Sequence[str]) -> list[list[str | None]]:
-    """All rows from the top to the last one with a value, as wide as the last such column.
+def sheet_values(xml: IO[bytes], strings: Sequence[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """The number and the values by column of each row that has any, read as the file is parsed.
 
     Rows and cells without a reference follow the one before.
     """
-    values: dict[tuple[int, int], str] = {}
-    row_no = -1
-    for data in _children(ElementTree.fromstring(xml), "sheetData"):
-        for row in _children(data, "row"):
-            row_no = int(row.get("r", row_no + 2)) - 1
-            column = -1
-            for cell in _children(row, "c"):
-                ref = CELL_REF.match(cell.get("r", ""))
-                column = column_index(ref[1]) if ref else column + 1
-                value = _cell_value(cell, strings)
-                if value is not None:
-                    values[row_no, column] = value
-    width = max((column for _, column in values), default=-1) + 1
-    return [[values.get((row, column)) for column in range(width)]
-            for row in range(max((row for row, _ in values), default=-1) + 1)]
+    row_no, column, values, data = -1, -1, {}, None
+    for event, element in ElementTree.iterparse(xml, ("start", "end")):
+        name = _name(element)
+        if event == "start":
+            if name == "sheetData":
+                data = element
+            elif name == "row" and data is not None:
+                row_no = int(element.get("r", row_no + 2)) - 1
+                column, values = -1, {}
+        elif name == "c" and data is not None:
+            ref = CELL_REF.match(element.get("r", ""))
+            column = column_index(ref[1]) if ref else column + 1
+            value = _cell_value(element, strings)
+            if value is not None:
+                values[column] = value
+            element.clear()
+        elif name == "row" and data is not None:
+            if values:
+                yield row_no, values
+            data.clear()
+        elif name == "sheetData":
+            data = None
+
+
+def sheet_rows(open_part: Callable[[], IO[bytes]],
+               strings: Sequence[str]) -> Iterator[list[str | None]]:
+    """All rows from the top to the last one with a value, as wide as the last such column.
+
+    The sheet is read once for its size, and for damage, before the first row comes. If it has many
+    values it is read again for the rows, so that memory doesn't grow with the sheet.
+    """
+    width, last, held, ordered = 0, -1, 0, True
+    kept: list[tuple[int, dict[int, str]]] = []
+    with open_part() as xml:
+        for row_no, values in sheet_values(xml, strings):
+            width = max(width, max(values) + 1)
+            ordered, last, held = ordered and row_no > last, max(last, row_no), held + len(values)
+            if held <= HELD_CELLS:
+                kept.append((row_no, values))
+            else:
+                kept.clear()
+    if not ordered:
+        yield from _dense(_in_order(open_part, strings), width)
+    elif held <= HELD_CELLS:
+        yield from _dense(kept, width)
+    else:
+        with open_part() as xml:
+            yield from _dense(sheet_values(xml, strings), width)
+
+
+def _in_order(open_part: Callable[[], IO[bytes]],
+              strings: Sequence[str]) -> list[tuple[int, dict[int, str]]]:
+    """The values of a sheet whose rows stand out of order or come in parts."""
+    rows: dict[int, dict[int, str]] = {}
+    with open_part() as xml:
+        for row_no, values in sheet_values(xml, strings):
+            rows.setdefault(row_no, {}).update(values)
+    return sorted(rows.items())
+
+
+def _dense(rows: Iterable[tuple[int, dict[int, str]]], width: int) -> Iterator[list[str | None]]:
+    """``rows`` and the blank ones between them."""
+    next_no = 0
+    for row_no, values in rows:
+        for _ in range(next_no, row_no):
+            yield [None] * width
+        yield [values.get(at) for at in range(width)]
+        next_no = row_no + 1
 
 
 def decode_workbook(content: bytes) -> Iterator[tuple]:
-    """Rows ``(sheet, status, row_no, cells)`` of every sheet of one workbook.
+    """Rows ``(sheet, status, row_no, cells)`` of every sheet of one workbook, one after another.
 
     Status is ``ok``, or ``unreadable`` for a damaged sheet and, without a sheet, for a file that
     is no complete workbook; such rows have no row number and no cells.
@@ -136,31 +193,37 @@ def decode_workbook(content: bytes) -> Iterator[tuple]:
         return
     for sheet, part in parts.items():
         try:
-            rows = sheet_rows(book.read(part), strings)
+            for row_no, cells in enumerate(sheet_rows(partial(book.open, part), strings)):
+                yield sheet, "ok", row_no, cells
         except DAMAGE:
             yield sheet, "unreadable", None, None
-            continue
-        for row_no, cells in enumerate(rows):
-            yield sheet, "ok", row_no, cells
 
 
 def sheet_grids(files: DataFrame) -> DataFrame:
     """Decode workbooks given as ``kind``, ``source`` and ``content`` into grid rows.
 
-    Select the wanted files before this step. A task returns the rows of one workbook before it
-    opens the next.
+    Select the wanted files before this step. A task holds one file and some rows of a sheet at a time.
     """
+    kinds = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.list_(pa.string())]
+    names = ["kind", "source", "sheet", "status", "row_no", "cells"]
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(),
-                 pa.list_(pa.string())]
-        names = ["kind", "source", "sheet", "status", "row_no", "cells"]
+        def grid(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
+
         for batch in batches:
-            for kind, source, content in zip(*(batch[name] for name in ("kind", "source", "content"))):
-                rows = [(kind.as_py(), source.as_py(), *row)
-                        for row in decode_workbook(content.as_py() or b"")]
-                columns = zip(*rows) if rows else [()] * len(names)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, t) for column, t in zip(columns, kinds)], names)
+            for kind, source, content in zip(*(batch[name].to_pylist() for name in names[:2]),
+                                             batch["content"]):
+                rows, held = [], 0
+                for row in decode_workbook(content.as_py() or b""):
+                    rows.append((kind, source, *row))
+                    held += len(row[-1] or ()) + 1
+                    if held >= HELD_CELLS:
+                        yield grid(rows)
+                        rows, held = [], 0
+                if rows:
+                    yield grid(rows)
 
     return files.select("kind", "source", "content").mapInArrow(decode, GRID_SCHEMA)
 

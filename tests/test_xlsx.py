@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zipfile
 from decimal import Decimal as D
 from xml.sax.saxutils import escape
@@ -111,6 +112,46 @@ def test_cells_without_references_and_damaged_sheets(scratch_dir):
                     ("wide", "ok", 0, [None] * 40 + ["7"])]
 
 
+def test_huge_sheets_decode_in_little_memory(scratch_dir, monkeypatch):
+    """A value in the last row of a sheet, and a sheet with more values than a task holds."""
+    path = os.path.join(scratch_dir, "book.xlsx")
+    values = {row: [row, None, f"n{row}"] for row in range(0, 3000, 2)}
+    write_workbook(path, {"stray": {1: ["a", "b"], 1_048_575: [None, None, 5]}, "long": values})
+    with open(path, "rb") as file:
+        content = file.read()
+    whole = [row for row in xlsx.decode_workbook(content) if row[0] == "long"]
+    assert [row[2] for row in whole] == list(range(2999))
+    assert whole[2][3] == ["2", None, "n2"] and whole[1][3] == [None] * 3
+    monkeypatch.setattr(xlsx, "HELD_CELLS", 100)
+    tracemalloc.start()
+    rows, count, filled = xlsx.decode_workbook(content), 0, []
+    for row in rows:
+        if row[0] == "long":
+            break
+        count += 1
+        filled += [row] if any(row[3]) else []
+    assert count == 1_048_576
+    assert filled == [("stray", "ok", 1, ["a", "b", None]), ("stray", "ok", 1_048_575, [None, None, "5"])]
+    assert [row, *rows] == whole
+    assert tracemalloc.get_traced_memory()[1] < 10_000_000
+    tracemalloc.stop()
+
+
+def test_rows_out_of_order(scratch_dir):
+    path = os.path.join(scratch_dir, "book.xlsx")
+    write_workbook(path, {"s": {0: ["a"]}})
+    with zipfile.ZipFile(path) as book:
+        parts = {name: book.read(name) for name in book.namelist()}
+    parts["xl/worksheets/sheet1.xml"] = (
+        b'<worksheet><sheetData><row r="3"><c r="B3"><v>3</v></c></row><row r="1"><c r="A1"><v>1</v></c></row>'
+        b'<row r="3"><c r="A3"><v>2</v></c></row></sheetData></worksheet>')
+    with zipfile.ZipFile(path, "w") as book:
+        for name, data in parts.items():
+            book.writestr(name, data)
+    with open(path, "rb") as file:
+        assert [row[3] for row in xlsx.decode_workbook(file.read())] == [["1", None], [None, None], ["2", "3"]]
+
+
 def test_wanted_sheets_of_accepted_workbooks(spark, sf_dir):
     from ledgerline import jobs
     from ledgerline.sources.tables import Tables
