@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline import REPORT_MONTH, REPORT_YEAR
+from ledgerline import REPORT_MONTH, REPORT_YEAR, rules
 from ledgerline.operators import ingest
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import payroll as payroll_ops
@@ -20,6 +20,7 @@ from ledgerline.plans import reports, service
 from ledgerline.operators.series import period_filter, with_position
 from ledgerline.session import work_dir
 from ledgerline.sources import xlsx
+from ledgerline.sources.csv_files import read_csv
 from ledgerline.sources.tables import (EXTRACT_SCHEMAS, Tables, read_extract_csv, write_csv,
                                        write_table)
 
@@ -414,6 +415,18 @@ def ledger_csv_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return with_position(read_extract_csv(spark, ledger, "ledger_extract"))
 
 
+def take_over_csv(spark: SparkSession, root: str, ledger_csv: str, payroll_csv: str) -> DataFrame:
+    """Read the ledger and payroll that the desktop application left as CSV, store both by year, and
+    return the clean ledger of the rows that name a month, a site and a source."""
+    def keep(path: str, columns: dict, name: str) -> DataFrame:
+        return write_table(read_csv(spark, path, columns), work_dir(spark, root, f"taken_over/{name}"), ("year",))
+
+    keep(payroll_csv, rules.PAYROLL_CSV_COLUMNS, "payroll")
+    ledger = keep(ledger_csv, rules.LEDGER_CSV_COLUMNS, "ledger")
+    return ledger_ops.build_ledger(ledger.dropna(subset=["month_name", "site", "source"]),
+                                   Tables(spark, root).site_mergers)
+
+
 # Service matrix and report tables
 
 

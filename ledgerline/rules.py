@@ -153,3 +153,26 @@ PAYROLL_CELLS = ("employee_id", "employee_name", "position") + PAYROLL_AMOUNTS +
 # Files of the share: ``/mnt/share/<region>/...``, optionally behind a URI scheme such as
 # ``file:`` or ``hdfs://host`` as Spark's file listing writes paths.
 SHARE_ROOT_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?/mnt/share/([^/]+)/(.*)$"
+
+# Headers of the CSV files in which the desktop application kept its ledger and payroll, with the
+# column and type that each becomes. The first column of both has no name.
+LEDGER_CSV_COLUMNS = {
+    "": ("row_id", "long"), "индекс": ("code", "string"), "наименование": ("label", "string"),
+    "план": ("plan", "string"), "факт": ("actual", "string"), "месяц": ("month_name", "string"),
+    "автоцентр": ("site", "string"), "источник": ("source", "string"), "год": ("year", "int"),
+    "месяц_digit": ("month", "int"),
+}
+PAYROLL_CSV_COLUMNS = {
+    "": ("row_id", "long"), "Таб №": ("employee_id", "long"), "ФИО": ("employee_name", "string"),
+    "Должность": ("position", "string"), "Коэф от ст": ("rate_factor", "double"),
+    "Оклад": ("base_salary", "double"), "Неопл дн": ("unpaid_days", "double"),
+    "Неопл руб": ("unpaid_amount", "double"), "БЛ дн": ("sick_days", "double"),
+    "БЛ руб": ("sick_pay", "double"), "Рачетная ЗП": ("calculated_pay", "double"),
+    "Вычет-Премия": ("adjustment", "double"), "Отпуск": ("vacation_pay", "double"),
+    "Всего начислено": ("gross", "double"), "Карта ав-с/зп": ("card_salary", "double"),
+    "Карта премия": ("card_bonus", "double"), "Аванс": ("advance", "double"),
+    "Штрафы": ("fines", "double"), "К выдаче": ("payable", "double"),
+    "Подразделение": ("division", "string"), "Отдел": ("department", "string"),
+    "Истоник": ("source", "string"), "Автоцентр": ("entity", "string"), "Год": ("year", "int"),
+    "Месяц_1": ("month", "int"),
+}
