@@ -46,7 +46,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def _word(word: str) -> int:
     return xxhash.xxh64_intdigest(word)
 
@@ -166,38 +166,44 @@ def _led(shared: DataFrame, leaders: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _with_text(rows: DataFrame, end: str, texts: DataFrame, source: DataFrame) -> DataFrame:
+def _whole_texts(shared: DataFrame, texts: DataFrame, source: DataFrame) -> DataFrame:
+    """``text_id``, ``size`` and ``text`` of the texts that share a bucket, each once. Only these are
+    moved for comparisons; the others travel no further than here."""
+    names = settled(shared.select("text_id").distinct()).join(texts, "text_id").select(
+        "text_id", "size", F.col("doc_id").alias("doc"), F.col("text_sha256").alias("sha"))
+    return settled(names.join(source, F.col("doc").eqNullSafe(F.col("doc_id")) & (
+        F.col("sha") == F.col("text_sha256"))).select("text_id", "size", "text").dropDuplicates(["text_id"]))
+
+
+def _with_text(rows: DataFrame, end: str, whole: DataFrame) -> DataFrame:
     """``rows`` with ``size_<end>`` and ``text_<end>`` of the texts that column ``end`` names."""
-    names = texts.select(F.col("text_id").alias(end), F.col("doc_id").alias("doc"),
-                         F.col("text_sha256").alias("sha"), F.col("size").alias(f"size_{end}"))
-    whole = source.select("doc_id", "text_sha256", F.col("text").alias(f"text_{end}"))
-    return rows.join(names, end).join(whole, F.col("doc").eqNullSafe(F.col("doc_id")) & (
-        F.col("sha") == F.col("text_sha256"))).drop("doc_id", "text_sha256", "doc", "sha")
+    return rows.join(whole.select(F.col("text_id").alias(end), F.col("size").alias(f"size_{end}"),
+                                  F.col("text").alias(f"text_{end}")), end)
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, source: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, whole: DataFrame) -> DataFrame:
     """``a``, ``b``, ``sizes`` (their shingles in total) and ``overlap`` of each pair of texts."""
     overlaps = F.arrow_udf(_overlaps, "long")
-    return _with_text(_with_text(pairs, "a", texts, source), "b", texts, source).select(
+    return _with_text(_with_text(pairs, "a", whole), "b", whole).select(
         "a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"),
         overlaps("text_a", "text_b").alias("overlap"))
 
 
-def _common(chosen: DataFrame, texts: DataFrame, source: DataFrame) -> DataFrame:
+def _common(chosen: DataFrame, whole: DataFrame) -> DataFrame:
     """``text_id``, ``size`` and ``common``, the number of its shingles that others of the
     ``chosen`` texts have too."""
     runs = F.arrow_udf(_shingle_lists, "array<long>")
-    whole = _with_text(chosen.select(F.col("text_id").alias("a")), "a", texts, source)
-    own = (whole.select("a", F.explode(runs("text_a")).alias("shingle"))
+    chosen = chosen.join(whole, "text_id")
+    own = (chosen.select(F.col("text_id").alias("a"), F.explode(runs("text")).alias("shingle"))
            .groupBy("shingle").agg(F.min("a").alias("a"), F.max("a").alias("last"))
            .filter("a = last").groupBy("a").agg(F.count("*").alias("own")))
-    return chosen.join(texts.select("text_id", "size"), "text_id").join(
+    return chosen.select("text_id", "size").join(
         own, F.col("text_id") == F.col("a"), "left").select(
         "text_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
 
 
 def _apart(shared: DataFrame, leaders: DataFrame, led: DataFrame, roots: DataFrame,
-           texts: DataFrame, source: DataFrame, threshold: float) -> DataFrame:
+           whole: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of texts that share a bucket but no group, and may be similar.
 
     Two texts share at most the smaller of their overlaps with a leader, plus the smaller of
@@ -208,7 +214,7 @@ def _apart(shared: DataFrame, leaders: DataFrame, led: DataFrame, roots: DataFra
     mixed = placed.groupBy("band", "value").agg(
         F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     rows = settled(placed.join(mixed.select("band", "value"), ["band", "value"]))
-    common = _common(settled(rows.select("text_id").distinct()), texts, source)
+    common = _common(settled(rows.select("text_id").distinct()), whole)
     able = _reaches(F.col("common"), F.col("size") + F.col("common"), threshold)
     rows = rows.join(common.filter(able), "text_id").join(leaders, ["band", "value"])
     for leader in ("central", "drawn"):
@@ -251,10 +257,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = _buckets(texts)
     leaders = _leaders(shared)
     similar = _reaches(F.col("overlap"), F.col("sizes"), threshold)
-    led = settled(_compared(_led(shared, leaders), texts, source).distinct())
+    whole = _whole_texts(shared, texts, source)
+    led = settled(_compared(_led(shared, leaders), whole))
     roots = components(led.filter(similar).select("a", "b"))
-    apart = _apart(shared, leaders, led, roots, texts, source, threshold)
-    more = _compared(settled(apart), texts, source).filter(similar).select("a", "b")
+    apart = _apart(shared, leaders, led, roots, whole, threshold)
+    more = _compared(settled(apart), whole).filter(similar).select("a", "b")
     roots = components(more.unionByName(roots.select(F.col("root").alias("a"),
                                                      F.col("node").alias("b"))))
     grouped = settled(rows.select("row", "doc_id", "text_sha256")
