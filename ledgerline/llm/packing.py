@@ -34,7 +34,7 @@ SEQUENCE_TOKENS = 2048
 PIECE_TOKENS = 512
 WINDOWS = 256
 END_ID = 1
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 def deal(lengths: list[int], windows: int) -> list[tuple[int, list[int]]]:
