@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_dedup, language_id, near_dedup, packing, personal_data
@@ -29,12 +29,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` keep, found by doc_id and text. Of rows that
     repeat both, one is left."""
-    kept = decisions.filter("kept").select(F.col("doc_id").alias("kept id"),
-                                           F.col("text_sha256").alias("kept text"))
-    docs = docs.withColumn("text key", text_key("text"))
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept id"])
-                      & (docs["text key"] == kept["kept text"]), "left_semi")
-            .dropDuplicates(["doc_id", "text key"]).drop("text key"))
+    def row_key(text_sha256: Column) -> Column:
+        return F.concat_ws(" ", text_sha256, F.col("doc_id").cast("string"))
+
+    # One key for the join and the removal of repeats, so that texts are shuffled once for both.
+    kept = decisions.filter("kept").select(row_key(F.col("text_sha256")).alias("row key"))
+    return (docs.withColumn("row key", row_key(text_key("text"))).join(kept, "row key", "left_semi")
+            .dropDuplicates(["row key"]).drop("row key"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
