@@ -1,17 +1,20 @@
 """Main text of web pages, after removal of what a site repeats on its pages.
 
-Every element of a page gets a hash of its subtree: tag, text and children. Spark counts on how
-many pages of a host each subtree occurs; what recurs on many pages is the site's template and is
-deleted. From what is left, elements that are marked as something other than the article go, and
-the text of the remaining blocks is returned in page order.
-
-Subtrees within an article or main element are never deleted for recurring: copies of an article,
-and licence lines at its end, recur too.
+Every element that can hold others gets a hash of its subtree: tag, text and children. Spark counts on
+how many different pages of a host each subtree occurs, or, within an article, in how many different
+articles. What recurs is the site's template and is deleted. Paragraphs, headings and list items stay
+even if they recur, since authors repeat sentences such as licence lines. From what is left, elements that
+are marked as something other than the article go, and the text of the remaining blocks is returned in
+page order.
+
+Neither rule removes an element that holds the article, or most of the text there is.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,24 +25,32 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.common import settled, whole_text
 
-#: A subtree is template from this many pages of the host, if they are also this share of them.
+#: A subtree is template from this many different pages or articles of the host.
 MIN_PAGES = 5
-MIN_SHARE = 0.05
-#: A host with more than one in SPREAD pages is cut into shares, which meet its template apart.
-SPREAD = 1000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog dir div dl
 dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav
 ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+#: Elements that may be template. The others hold text of their own.
+CONTAINERS = set("""aside center details dialog dir div dl fieldset figure footer form header hgroup menu
+nav ol section table ul""".split())
 #: Elements without article text, wherever they are.
-NEVER = set("""aside button datalist dialog footer form head iframe input menu nav noscript object
-script select style svg template textarea title""".split())
+NEVER = set("""aside button datalist dialog footer head iframe input menu nav noscript object script
+select style svg template textarea title""".split())
 #: Words in a class, id or role that mark something other than the article.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-    r"masthead|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|"
-    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+MARK_WORDS = (r"ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|masthead|menu|modal|nav\w*|"
+              r"newsletter|notice|pagination|popup|promo\w*|share|sharing|sidebar|social|sponsor\w*|"
+              r"subscribe|toolbar|widget")
+#: Words that mark what readers wrote, or other articles. It may be longer than the article.
+OTHER_WORDS = r"comments?|disqus|related|replies"
+MARKS = re.compile(rf"(?:^|[\s_-])(?:{MARK_WORDS}|{OTHER_WORDS})(?:$|[\s_-])", re.I)
+OTHERS = re.compile(rf"(?:^|[\s_-])(?:{OTHER_WORDS})(?:$|[\s_-])", re.I)
+WHOLE_MARKS = re.compile(rf"(?:^|\s)(?:{MARK_WORDS}|{OTHER_WORDS})(?:$|\s)", re.I)
+#: Names that say how an element looks or what stands beside it, as in ``has-sidebar`` or ``nav-open``.
+STATES = re.compile(r"(?<!\S)(?:(?:has|have|with|without|no|not|is|js|show|hide)[_-]\S*|"
+                    r"\S*[_-](?:open|opened|closed|collapsed|expanded|enabled|disabled|active|visible|hidden))"
+                    r"(?!\S)", re.I)
 #: A start tag of the key ends an open element of the values that has no end tag.
 ENDS = {**dict.fromkeys(BLOCKS - {"li", "dd", "dt", "td", "th", "tr"}, {"p"}),
         "li": {"li", "p"}, "dd": {"dd", "dt", "p"}, "dt": {"dd", "dt", "p"}, "option": {"option"},
@@ -49,16 +60,32 @@ WALLS = {"table", "ul", "ol", "dl", "select", "article", "section", "div", "main
 
 
 class Element:
-    __slots__ = ("tag", "marks", "children")
+    """``size`` is the length of the text in it, without that of readers' comments and other articles.
+    ``holds`` says whether it has the article."""
+
+    __slots__ = ("tag", "marks", "children", "size", "holds")
 
     def __init__(self, tag: str, marks: str = ""):
-        self.tag, self.marks = tag, marks
+        self.tag, self.marks = tag, STATES.sub("", marks)
         self.children: list[Element | str] = []
+        self.size, self.holds = 0, False
 
     @property
     def is_main(self) -> bool:
         return self.tag in ("article", "main") and not MARKS.search(self.marks)
 
+    def is_unwanted(self, inside: bool, whole: int) -> bool:
+        """Whether it is something other than the article. ``inside`` one, ``whole`` is the length of the
+        article's text, else that of the page's."""
+        if self.tag in NEVER:
+            return True
+        if self.holds or self.tag in ("html", "body"):
+            return False
+        if self.tag == "header" and not inside or OTHERS.search(self.marks):
+            return True
+        marks = MARKS if self.tag in CONTAINERS else WHOLE_MARKS
+        return (self.tag == "form" or bool(marks.search(self.marks))) and 2 * self.size <= whole
+
 
 class PageTree(HTMLParser):
     """The elements of a page; end tags that are missing or misplaced are made up for."""
@@ -67,29 +94,36 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("")
         self.open = [self.root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.feed(html)
         self.close()
+        measure(self.root)
+
+    def _end(self, at: int) -> None:
+        for element in self.open[at:]:
+            self.places[element.tag].pop()
+        del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in ENDS.get(tag, ()):
-                del self.open[at:]
-            elif self.open[at].tag in WALLS:
-                break
+        ended = [self.places[other] for other in ENDS.get(tag, ()) if self.places[other]]
+        if ended:
+            wall = max((self.places[other][-1] for other in WALLS if self.places[other]), default=0)
+            at = min((places[bisect(places, wall)] for places in ended if places[-1] > wall), default=0)
+            if at:
+                self._end(at)
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         element = Element(tag, marks)
         self.open[-1].children.append(element)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                break
+        if self.places[tag]:
+            self._end(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
@@ -106,37 +140,50 @@ def walk(root: Element) -> Iterator[tuple[Element, bool]]:
             stack.extend((x, False) for x in reversed(element.children) if isinstance(x, Element))
 
 
-def subtree_hashes(root: Element) -> dict[Element, int]:
-    """A signed 64-bit hash of each subtree with text that neither lies in nor holds the article."""
+def measure(root: Element) -> None:
+    """Set ``size`` and ``holds`` of all elements."""
+    for element, done in walk(root):
+        if done and element.tag not in NEVER:
+            inner = [x for x in element.children if isinstance(x, Element)]
+            element.size = sum(len(x.strip()) for x in element.children if isinstance(x, str)) + sum(
+                x.size for x in inner)
+            element.holds = element.is_main or any(x.holds for x in inner)
+            if not element.holds and OTHERS.search(element.marks):
+                element.size = 0
+
+
+def subtree_hashes(root: Element) -> dict[Element, tuple[int, int]]:
+    """For each subtree that may be template a signed 64-bit hash, and that of the article or page which
+    it stands in."""
     prints: dict[Element, int] = {}
-    found: dict[Element, int] = {}
-    holds: set[Element] = set()
-    inside = 0
+    homes: list[Element] = [root]
+    found: list[tuple[Element, Element]] = []
     for element, done in walk(root):
         if not done:
-            inside += element.is_main
+            if element.is_main:
+                homes.append(element)
             continue
-        inner = [x for x in element.children if isinstance(x, Element)]
         parts = [str(prints[x]) if isinstance(x, Element) else " ".join(x.split())
                  for x in element.children]
         prints[element] = xxhash.xxh64_intdigest("\0".join([element.tag, *parts])) - (1 << 63)
-        if element.is_main or not holds.isdisjoint(inner):
-            holds.add(element)
-        elif not inside and any(parts):
-            found[element] = prints[element]
-        inside -= element.is_main
-    return found
+        if element.is_main:
+            homes.pop()
+        elif element.tag in CONTAINERS and not element.holds and any(parts) and (
+                2 * element.size <= homes[-1].size):
+            found.append((element, homes[-1]))
+    return {element: (prints[element], prints[home]) for element, home in found}
 
 
 def main_text(html: str, template: set[int]) -> str:
     """The article's blocks, one per line, without subtrees whose hash is in ``template``."""
     root = PageTree(html).root
     prints = subtree_hashes(root) if template else {}
-    gone = {element for element, own in prints.items() if own in template}
+    gone = {element for element, (own, _) in prints.items() if own in template}
     blocks: list[str] = []
     mains: list[str] = []
     line: list[str] = []
     inside = 0
+    sizes = [root.size]
 
     def end_block() -> None:
         text = " ".join("".join(line).split())
@@ -150,16 +197,19 @@ def main_text(html: str, template: set[int]) -> str:
         if isinstance(node, str):
             line.append(node)
             continue
-        unwanted = not done and (node in gone or node.tag in NEVER or (
-            node.tag == "header" and not inside) or bool(MARKS.search(node.marks)))
+        unwanted = not done and (node in gone or node.is_unwanted(bool(inside), sizes[-1]))
         if node.tag in BLOCKS:
             end_block()
         elif node.tag == "br":
             line.append(" ")
         if done:
-            inside -= node.is_main
+            if node.is_main:
+                inside -= 1
+                sizes.pop()
         elif not unwanted:
-            inside += node.is_main
+            if node.is_main:
+                inside += 1
+                sizes.append(node.size)
             stack.append((node, True))
             stack.extend((child, False) for child in reversed(node.children))
     end_block()
@@ -172,7 +222,8 @@ def _host(url: Column) -> Column:
 
 def _subtrees(pages: pa.Array) -> pa.Array:
     found = [sorted(set(subtree_hashes(PageTree(page.as_py()).root).values())) for page in pages]
-    return pa.array(found, pa.list_(pa.int64()))
+    return pa.array([[{"subtree": own, "home": home} for own, home in page] for page in found],
+                    pa.list_(pa.struct([("subtree", pa.int64()), ("home", pa.int64())])))
 
 
 def _texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
@@ -180,37 +231,19 @@ def _texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
                      for page, template in zip(pages, templates)], pa.string())
 
 
-def subtree_counts(pages: DataFrame) -> DataFrame:
-    """``host``, ``subtree`` and ``count``, the number of the host's pages with that subtree.
-
-    ``pages`` has ``host`` and ``html``. The row without a subtree counts all pages of the host.
-    """
-    subtrees = F.arrow_udf(_subtrees, "array<long>")
-    found = pages.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")),
-                                                    subtrees("html"))).alias("subtree"))
-    return found.groupBy("host", "subtree").count()
-
+def page_subtrees(pages: DataFrame) -> DataFrame:
+    """``host``, ``page``, ``subtree`` and ``home``, the article or page that the subtree stands in."""
+    subtrees = F.arrow_udf(_subtrees, "array<struct<subtree long, home long>>")
+    return pages.select("host", "page", F.inline(subtrees("html"))).distinct()
 
-def site_templates(counts: DataFrame, hosts: DataFrame, min_pages: int = MIN_PAGES,
-                   min_share: float = MIN_SHARE) -> DataFrame:
-    """``host`` and ``template``, the hashes of the subtrees that recur on its pages.
-
-    As each listed subtree is on a fixed share of the host's pages, the list can't be longer than
-    a page allows.
-    """
-    return counts.filter("subtree IS NOT NULL").join(hosts, "host").filter(
-        (F.col("count") >= min_pages) & (F.col("count") >= min_share * F.col("pages"))).groupBy(
-        "host").agg(F.collect_list("subtree").alias("template"))
 
-
-def large_hosts(hosts: DataFrame, spread: int = SPREAD) -> DataFrame:
-    """``host`` and ``shares`` of the hosts with more than one in ``spread`` of all pages.
-
-    There are fewer than ``spread`` of them, whatever the number of pages.
-    """
-    total = hosts.agg(F.sum("pages")).first()[0] or 1
-    return hosts.filter(F.col("pages") * spread > total).select(
-        "host", F.ceil(F.col("pages") * spread / total).cast("int").alias("shares"))
+def page_templates(subtrees: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """``page`` and ``template``, the hashes of its subtrees that recur in different articles or on
+    different pages of the host. The list isn't longer than the page."""
+    recurring = (subtrees.select("host", "subtree", "home").distinct().groupBy("host", "subtree").count()
+                 .filter(F.col("count") >= min_pages).select("host", "subtree"))
+    return (subtrees.join(recurring, ["host", "subtree"]).groupBy("page")
+            .agg(F.collect_set("subtree").alias("template")))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -219,21 +252,17 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
 
     White space within a block becomes one space; blocks are joined by line breaks. NULL and
     empty pages, and pages without article text, give an empty text. Pages without a URL count
-    as one host. Repeated rows give repeated results. Columns other than the three aren't read.
+    as one host. Repeated rows give repeated results, and copies of a page count once. Columns other than
+    the three aren't read.
     """
+    host = _host(F.col(url_column))
+    html = whole_text(html_column)
     chosen = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
-                          _host(F.col(url_column)).alias("host"),
-                          whole_text(html_column).alias("html"))
-    counts = settled(subtree_counts(chosen))
-    hosts = settled(counts.filter("subtree IS NULL").select("host", F.col("count").alias("pages")))
-    large = F.broadcast(large_hosts(hosts))
-    shares = F.coalesce("shares", F.lit(1))
-    templates = settled(site_templates(counts, hosts)).join(large, "host", "left").select(
-        "host", "template", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
-    spread = chosen.join(large, "host", "left").withColumn(
-        "share", F.pmod(F.xxhash64("page_id", "url"), shares).cast("int"))
+                          host.alias("host"), html.alias("html"),
+                          F.unhex(F.md5(F.concat_ws("\n", host, html).cast("binary"))).alias("page"))
+    templates = page_templates(settled(page_subtrees(chosen)))
     text = F.arrow_udf(_texts, "string")
-    return spread.join(templates, ["host", "share"], "left").select(
+    return chosen.join(templates, "page", "left").select(
         "page_id", "url", text("html", "template").alias("text"))
 
 

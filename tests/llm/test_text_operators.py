@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import duckdb
@@ -239,6 +240,44 @@ def test_page_text(spark):
     assert html_text.page_texts(frame.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="home has-sidebar"><p>{}</p></body>', '<html class="no-js nav-open"><body><p>{}</p></html>',
+    '<div class="content with-sidebar"><p>{}</p></div>', '<form action=x><input name=q><p>{}</p></form>',
+    '<div class=widget><main><p>{}</p></main></div>', '<p class=ad>Buy</p><article><p class="share-price">{}</p>',
+    '<div class=toolbar>Print</div><div class="widget-body"><p>{}</p></div><div id=comments>{0}{0}{0}</div>',
+    '<nav><p>Menu</nav><section><form>Search</form>{}</section><div class="left-sidebar">Links</div>',
+])
+def test_marks_never_hide_the_article(page):
+    text = "The share price rose by a tenth on the day after the notice."
+    assert html_text.main_text(page.replace("{}", "{0}").format(text), set()) == text
+
+
+def test_site_template_within_articles(spark):
+    """An unmarked notice recurs inside the main element; a licence line and a copied article stay."""
+    words = ["storm", "harvest", "railway", "concert", "election", "museum", "river"]
+    pages = [f"<main><div class=x>We moved to new offices</div><h1>{word}</h1><div><p>About the {word} of {at} "
+             f"and what came after it in the town.</p></div><p>Licensed under CC BY</p></main>"
+             for at, word in enumerate(words)]
+    copied = ["<div><p>One page</p><div>with a part</div></div>"] * 9
+    rows = [(at, "http://a.example/", page) for at, page in enumerate(pages)]
+    rows += [(100 + at, "http://b.example/", page) for at, page in enumerate(copied)]
+    rows += [(200 + at, f"http://c{at}.example/", page) for at, page in enumerate(pages)]
+    found = {row.page_id: row.text for row in html_text.extract_text(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()}
+    for at, word in enumerate(words):
+        article = f"{word}\nAbout the {word} of {at} and what came after it in the town.\nLicensed under CC BY"
+        assert found[at] == article
+        assert found[200 + at] == f"We moved to new offices\n{article}"
+    assert {found[100 + at] for at in range(9)} == {"One page\nwith a part"}
+
+
+def test_deep_nesting_takes_linear_time():
+    started = time.process_time()
+    deep = "<p><b>" + "<b>" * 60_000 + "x<p>y" + "<div><i>" * 20_000 + "<li></i>" * 20_000
+    assert html_text.main_text(deep, {1}).startswith("x\ny")
+    assert time.process_time() - started < 20
+
+
 def test_digests_use_whole_texts(spark):
     row = byte_bpe.token_digests(table(spark, [LONG]), jobs.vocabulary("byte_bpe_50k.tiktoken")).first()
     assert row.decoded_sha256 == hashlib.sha256(LONG.encode()).hexdigest()
