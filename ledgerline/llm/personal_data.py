@@ -83,6 +83,8 @@ KINDS = (
 )
 BASE_KINDS = tuple(kind.name for kind in KINDS if kind.base)
 CONTEXT_BONUS = 0.3
+#: Matches of a text that are located together.
+GROUP = 500
 
 
 def _matches(text: Column, kind: Kind) -> Column:
@@ -104,8 +106,13 @@ def _scored(text: Column, found: Column, kind: Kind) -> Column:
 
 
 def _located(scored: Column, kind: Kind, order: int) -> Column:
-    """The counting matches as spans: code points from the start of the text, end exclusive."""
+    """The counting matches as spans: code points from the start of the text, end exclusive.
+
+    The matches are taken in groups of ``GROUP``, whose spans are counted from the group's start and
+    moved afterwards. So no long array grows by one span at a time.
+    """
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -115,8 +122,23 @@ def _located(scored: Column, kind: Kind, order: int) -> Column:
         return F.struct(end.alias("at"), F.when(part["counts"], F.concat(
             state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(scored, F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
-                       lambda state: state["spans"])
+    def add(state: Column, group: Column) -> Column:
+        moved = F.transform(group["spans"], lambda span: F.struct(
+            (span["start"] + state["at"]).alias("start"), span["order"].alias("order"),
+            (span["end"] + state["at"]).alias("end"), span["kind"].alias("kind"), span["score"].alias("score")))
+        return F.struct((state["at"] + group["at"]).alias("at"),
+                        F.concat(state["spans"], moved).alias("spans"))
+
+    def in_groups(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(GROUP))
+        groups = F.transform(firsts, lambda first: F.aggregate(
+            F.slice(parts, first, F.lit(GROUP)), start, step))
+        return F.aggregate(groups, start, add, lambda state: state["spans"])
+
+    # The list of one makes Spark work out the matches once for all groups.
+    return F.element_at(F.transform(F.array(scored), lambda parts: F.when(
+        F.size(parts) > GROUP, in_groups(parts)).otherwise(
+        F.aggregate(parts, start, step, lambda state: state["spans"]))), 1)
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id",

@@ -48,6 +48,17 @@ def test_long_texts_are_cut_without_a_trace():
         assert sum(map(whole.encode_ordinary, pieces), []) == whole.encode_ordinary(text)
 
 
+def test_a_hundred_thousand_addresses_in_one_text(spark):
+    """The addresses are made up for the test."""
+    text = "".join(f"é{at} x{at}@ab.example\n" for at in range(100_000))
+    started = time.monotonic()
+    row = personal_data.personal_data_report(table(spark, [text, "a@b.example"])).orderBy("doc_id").first()
+    assert time.monotonic() - started < 60
+    spans = [tuple(map(int, span.split(":")[1:])) for span in row.spans.split(",")]
+    assert row.n_email == len(spans) == 100_000
+    assert spans == [match.span() for match in re.finditer(r"x\d+@ab\.example", text)]
+
+
 def test_word_ids_of_every_letter():
     from tokenizers import Tokenizer
 
