@@ -13,7 +13,9 @@ the same place are neighbours in the text and share one row. Equal runs have equ
    are split by their next bytes, and one that is alone is settled.
 
 Equal rows that one task reads are settled there and send a single row on, so a passage that a
-third of all documents share reaches its bucket about once per task.
+third of all documents share reaches its bucket about once per task. The suffixes around such a passage
+differ, though, and all have its anchors. So those of an anchor with very many rows are told apart by a
+digest of their ``LENGTH`` bytes and partitioned by that.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ LENGTH = 200
 GRAM = 40
 PART_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
+#: An anchor with more rows than this has its suffixes partitioned by digests.
+BUSY_ROWS = 20_000
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -66,6 +70,20 @@ def anchors(data: np.ndarray) -> np.ndarray:
                      places[first] - first])
 
 
+def digests(part: bytes) -> list[tuple[int, int]]:
+    """Two 64-bit hashes of the ``LENGTH`` bytes of each suffix in ``part``."""
+    words = _words(np.frombuffer(part, np.uint8))
+    size = len(part) - LENGTH + 1
+    found = []
+    for factor in (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)):
+        own = np.zeros(size, np.uint64)
+        for at in range(0, LENGTH, 8):
+            own = (own ^ words[at:at + size]) * factor
+            own ^= own >> np.uint64(31)
+        found.append(own.view(np.int64).tolist())
+    return list(zip(*found))
+
+
 def text_anchors(text: bytes) -> np.ndarray:
     """``anchors`` of a whole text, found part by part; parts share all but one byte of a run."""
     found = []
@@ -107,7 +125,9 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _sort_bucket(rows: list[tuple]) -> Iterator[tuple]:
-    """Spans of repeated bytes in rows of (doc_id, print, gram, place, start, part, sure)."""
+    """Spans of repeated bytes in rows of (doc_id, print, gram, place, start, part, sure).
+
+    A row with an empty part is one suffix, and its gram and place are the suffix's digest."""
     parts: dict[tuple, int] = {}
     copies: list[int] = []
     own = []
@@ -118,13 +138,14 @@ def _sort_bucket(rows: list[tuple]) -> Iterator[tuple]:
         copies[at] += 1 + sure
         own.append(at)
     kinds: dict[int, int] = {}
-    for gram, _, _ in parts:
-        kinds[gram] = kinds.get(gram, 0) + 1
-    open_ = [(at, key) for at, key in enumerate(parts) if copies[at] < 2 and kinds[key[0]] > 1]
+    for gram, _, part in parts:
+        kinds[gram] = kinds.get(gram, 0) + bool(part)
+    open_ = [(at, key) for at, key in enumerate(parts)
+             if key[2] and copies[at] < 2 and kinds[key[0]] > 1]
     spans: dict[int, list[tuple[int, int]]] = {}
     if open_:
         wanted = {key[0] for _, key in open_}
-        chosen = [(at, key) for at, key in enumerate(parts) if key[0] in wanted]
+        chosen = [(at, key) for at, key in enumerate(parts) if key[2] and key[0] in wanted]
         sizes = np.array([len(part) for _, (_, _, part) in chosen])
         data = np.frombuffer(b"".join(part for _, (_, _, part) in chosen), np.uint8)
         counts = sizes - LENGTH + 1
@@ -138,7 +159,7 @@ def _sort_bucket(rows: list[tuple]) -> Iterator[tuple]:
         for (at, _), end, count in zip(chosen, ends, counts):
             spans[at] = _runs(flags[end - count:end])
     for (doc_id, text_print, _, _, start, part, _), at in zip(rows, own):
-        whole = [(0, len(part) - LENGTH)] if copies[at] > 1 else spans.get(at, ())
+        whole = [(0, max(0, len(part) - LENGTH))] if copies[at] > 1 else spans.get(at, ())
         for first, last in whole:
             yield doc_id, text_print, start + first, start + last + LENGTH
 
@@ -171,29 +192,40 @@ def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each group of suffixes. Of equal ones in a batch, one goes on as ``sure``; the
-    others are settled and only name their span."""
+    """The text of each group of suffixes, or the digests of a busy group. Of equal ones in a batch, one
+    goes on as ``sure``; the others are settled and only name their span."""
     for batch in slices(batches, 32 << 20):
         seen: dict[tuple, int] = {}
         rows: list[list] = []
+
+        def add(doc_id, text_print: int, key: tuple, start: int, stop: int) -> None:
+            first = seen.setdefault(key, len(rows))
+            if first == len(rows):
+                rows.append([doc_id, text_print, *key[:2], start, stop, key[2], False])
+                return
+            rows[first][-1] = True
+            last = rows[-1]
+            if last[6] is None and last[:2] == [doc_id, text_print] and start <= last[5]:
+                last[5] = max(stop, last[5])
+            else:
+                rows.append([doc_id, text_print, text_print ^ start, 0, start, stop, None, True])
+
         groups = batch["groups"]
         fields = groups.flatten()
         fields = np.stack([fields.field(name).to_numpy(zero_copy_only=False)
-                           for name in ("gram", "start", "suffixes", "place")])
+                           for name in ("start", "gram", "suffixes", "place", "busy")])
         ends = np.cumsum(groups.value_lengths().to_numpy(zero_copy_only=False))
         at = 0
         for doc_id, text_print, text, end in zip(batch["doc_id"].to_pylist(),
                                                  batch["print"].to_pylist(), batch["text"], ends):
             data = text.as_buffer().to_pybytes()
-            for gram, start, suffixes, place in zip(*fields[:, at:end].tolist()):
+            for start, gram, suffixes, place, busy in sorted(zip(*fields[:, at:end].tolist())):
                 stop = start + suffixes + LENGTH - 1
-                part = data[start:stop]
-                first = seen.setdefault((gram, place, part), len(rows))
-                if first == len(rows):
-                    rows.append([doc_id, text_print, gram, place, start, stop, part, False])
+                if busy:
+                    for own, digest in enumerate(digests(data[start:stop]), start):
+                        add(doc_id, text_print, (*digest, b""), own, own + LENGTH)
                 else:
-                    rows[first][-1] = True
-                    rows.append([doc_id, text_print, text_print ^ start, 0, start, stop, None, True])
+                    add(doc_id, text_print, (gram, place, data[start:stop]), start, stop)
             at = end
         columns = list(zip(*rows)) or [[]] * len(ROW)
         kinds = [batch.schema.field("doc_id").type, *[pa.int64()] * 5, pa.binary(), pa.bool_()]
@@ -222,7 +254,7 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield spans(held, kind)
                 held, size = [], 0
             held.append(row)
-            size += len(row[5])
+            size += len(row[5]) + 100
     if held:
         yield spans(held, kind)
 
@@ -253,7 +285,7 @@ def _same(one: DataFrame, other: DataFrame) -> Column:
 
 
 def remove_repeated(docs: DataFrame, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+                    text_column: str = "text", busy_rows: int = BUSY_ROWS) -> DataFrame:
     """One row per document without the passages that occur more than once in the corpus.
 
     Returns ``doc_id``, ``n_bytes`` of the text in UTF-8, ``kept`` (the remaining bytes, which may
@@ -267,14 +299,14 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id",
     key = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, print long"
     times = source.select("text").mapInArrow(_count, "gram long, times long")
     shared = settled(times.groupBy("gram").agg(F.sum("times").alias("times"))
-                     .filter("times > 1").select("gram"))
+                     .filter("times > 1").select("gram", (F.col("times") > busy_rows).cast("long").alias("busy")))
     groups = (source.mapInArrow(_list, f"{key}, gram long, start long, suffixes long, place long")
-              .join(shared, "gram", "left_semi").groupBy("doc_id", "print")
-              .agg(F.collect_set(F.struct("gram", "start", "suffixes", "place")).alias("groups")))
+              .join(shared, "gram").groupBy("doc_id", "print")
+              .agg(F.collect_set(F.struct("gram", "start", "suffixes", "place", "busy")).alias("groups")))
     parts = source.join(groups, _same(source, groups)).select(
         source["doc_id"], source["print"], "text", "groups").mapInArrow(
         _cut_out, f"{key}, gram long, place long, start long, stop long, part binary, sure boolean")
-    spans = parts.repartitionByRange("gram").sortWithinPartitions("gram").mapInArrow(
+    spans = parts.repartitionByRange("gram").sortWithinPartitions("gram", "place").mapInArrow(
         _sort, f"{key}, start long, stop long").groupBy("doc_id", "print").agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"))
     remove = F.arrow_udf(_remove, "kept binary, n_removed long, n_spans long")
