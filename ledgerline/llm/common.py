@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder.
@@ -23,6 +26,24 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def short_lived_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job of many ``settled`` steps: each query that it runs removes its shuffle files when it ends.
+
+    Otherwise they stay until Java's garbage collector finds them unused, and fill the disks with what
+    the stored results make superfluous. The session's own setting holds again afterwards.
+    """
+    @wraps(job)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        conf = docs.sparkSession.conf
+        before = conf.get(SHUFFLE_CLEANUP, "false")
+        conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            return job(docs, *args, **kwargs)
+        finally:
+            conf.set(SHUFFLE_CLEANUP, before)
+    return run
+
+
 def whole_text(column: str | Column) -> Column:
     """The text of a document; NULL counts as empty."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import settled, text_key, whole_text
+from ledgerline.llm.common import settled, short_lived_shuffles, text_key, whole_text
 
 BLOCK_BYTES = 4096
 
@@ -96,6 +96,7 @@ def name_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
             .join(done.select("row", "blocks", "name"), "row"))
 
 
+@short_lived_shuffles
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each document the one that stays of all documents with an equal text.

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import lists, settled, text_key, whole_text
+from ledgerline.llm.common import lists, settled, short_lived_shuffles, text_key, whole_text
 from ledgerline.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -235,6 +235,7 @@ def _apart(shared: DataFrame, leaders: DataFrame, led: DataFrame, roots: DataFra
                     F.greatest("text_id", "other_text_id").alias("b")).distinct())
 
 
+@short_lived_shuffles
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     threshold: float = SIMILARITY) -> DataFrame:
     """The group of each document, one row per input row.
