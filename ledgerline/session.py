@@ -54,9 +54,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage visible to all executors")
     local = tempfile.mkdtemp(prefix="ledgerline-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, root: str, name: str) -> str:
