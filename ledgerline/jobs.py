@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import REPORT_MONTH, REPORT_YEAR, rules
+from ledgerline.functions.numeric import clean_non_finite
 from ledgerline.operators import ingest
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import payroll as payroll_ops
@@ -239,6 +240,11 @@ def full_year_outlook(spark: SparkSession, root: str) -> DataFrame:
     return finance.full_year_outlook(clean_ledger(spark, root))
 
 
+def profit_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """What each income and cost line adds to or takes from every site's profit to date."""
+    return finance.profit_bridge(clean_ledger(spark, root))
+
+
 def site_ramp_up(spark: SparkSession, root: str) -> DataFrame:
     """Income of each site's first twelve reported months."""
     return finance.site_ramp_up(clean_ledger(spark, root), ledger_ops.earliest_period(
@@ -304,6 +310,13 @@ def staff_turnover(spark: SparkSession, root: str) -> DataFrame:
     return pay.staff_turnover(clean_payroll(spark, root))
 
 
+def employment_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each unbroken stay of a person at a site. Gross pay that is no number counts as missing."""
+    t = Tables(spark, root)
+    extract = t.payroll_extract.withColumn("gross", clean_non_finite("gross"))
+    return pay.employment_spells(payroll_ops.build_payroll(extract, t.site_entities))
+
+
 def like_for_like_pay(spark: SparkSession, root: str) -> DataFrame:
     """Pay growth of people employed at a site in the same month of both years."""
     return pay.like_for_like_pay(clean_payroll(spark, root))

@@ -484,6 +484,45 @@ def full_year_outlook(ledger: DataFrame, *, year: int = REPORT_YEAR,
         pct(outlook, "prior_year", 1).alias("yoy_pct"))
 
 
+PROFIT_INCOME = ("220", "260")
+
+
+def profit_bridge(ledger: DataFrame, *, year: int = REPORT_YEAR, month: int = REPORT_MONTH,
+                  profit: str = R.BOOK_PROFIT, income: Sequence[str] = PROFIT_INCOME,
+                  costs: Sequence[str] = R.EXPENSE_CATEGORIES) -> DataFrame:
+    """What each income and cost line adds to a site's profit to date, against plan and last year.
+
+    One row per site and line: ``total`` is the profit, ``other`` what the lines don't explain, with no
+    amounts of its own. A positive effect always means more profit. Against last year all is NULL for a
+    site that has no ledger rows then. One aggregation by site adds up all lines.
+    """
+    cur, prev = F.col("year") == year, F.col("year") == year - 1
+    codes = {"total": profit, **{code: code for code in (*income, *costs)}}
+    sides = {"plan": (cur, "plan"), "actual": (cur, "actual"), "prior": (prev, "actual")}
+    wide = ledger.filter(period_filter([year - 1, year], 1, month)).groupBy("site").agg(
+        F.count_if(cur).alias("n_cur"), F.count_if(prev).alias("n_prev"), *[
+            sum_or_zero(F.when(where & (F.col("code") == code), F.col(measure))).alias(f"{line} {side}")
+            for line, code in codes.items() for side, (where, measure) in sides.items()])
+
+    def effect(line: str, side: str):
+        change = F.col(f"{line} actual") - F.col(f"{line} {side}")
+        return -change if line in costs else change
+
+    def row(line, plan, actual, prior, vs_plan, vs_prior):
+        known = F.col("n_prev") > 0
+        values = {"plan": plan, "actual": actual, "prior_actual": F.when(known, prior), "vs_plan": vs_plan,
+                  "vs_prior": F.when(known, vs_prior)}
+        return F.struct(F.lit(line).alias("line"), *[x.cast(AMOUNT).alias(name) for name, x in values.items()])
+
+    def unexplained(side: str):
+        return effect("total", side) - sum(effect(line, side) for line in codes if line != "total")
+
+    rows = [row(line, *[F.col(f"{line} {side}") for side in sides], effect(line, "plan"), effect(line, "prior"))
+            for line in codes]
+    rows.append(row("other", *[F.lit(None)] * 3, unexplained("plan"), unexplained("prior")))
+    return wide.filter("n_cur > 0").select("site", F.inline(F.array(*rows)))
+
+
 # Reported months that the start of a site is judged by.
 RAMP_UP_MONTHS = 12
 
@@ -852,6 +891,34 @@ SELECT site, code, {Q.amount('ytd')} AS ytd_actual, {Q.amount('rest')} AS remain
 FROM g
 """
 
+_BRIDGE_LINES = ", ".join(f"('{line}', '{code}', {sign})" for line, code, sign in [
+    ("total", R.BOOK_PROFIT, 1), *[(code, code, 1) for code in PROFIT_INCOME],
+    *[(code, code, -1) for code in R.EXPENSE_CATEGORIES]])
+
+PROFIT_BRIDGE_SQL = f"""
+WITH {_L},
+sites AS (SELECT site, count(*) FILTER (WHERE year = {_Y - 1}) > 0 AS known FROM L
+          WHERE year IN ({_Y - 1}, {_Y}) AND month <= {_M} GROUP BY site HAVING count(*) FILTER (WHERE year = {_Y}) > 0),
+sums AS (SELECT s.site, s.known, c.line, c.sign,
+                coalesce(sum(l.plan) FILTER (WHERE l.year = {_Y}), 0) AS plan,
+                coalesce(sum(l.actual) FILTER (WHERE l.year = {_Y}), 0) AS actual,
+                coalesce(sum(l.actual) FILTER (WHERE l.year = {_Y - 1}), 0) AS prior
+         FROM sites s CROSS JOIN (VALUES {_BRIDGE_LINES}) c(line, code, sign)
+         LEFT JOIN L l ON l.site = s.site AND l.code = c.code AND l.month <= {_M}
+         GROUP BY ALL),
+effects AS (SELECT site, line, plan, actual, CASE WHEN known THEN prior END AS prior_actual,
+                   sign * (actual - plan) AS vs_plan, CASE WHEN known THEN sign * (actual - prior) END AS vs_prior
+            FROM sums)
+SELECT site, line, {Q.amount('plan')} AS plan, {Q.amount('actual')} AS actual,
+       {Q.amount('prior_actual')} AS prior_actual, {Q.amount('vs_plan')} AS vs_plan, {Q.amount('vs_prior')} AS vs_prior
+FROM effects
+UNION ALL
+SELECT site, 'other', NULL, NULL, NULL,
+       {Q.amount("sum(CASE WHEN line = 'total' THEN vs_plan ELSE -vs_plan END)")},
+       {Q.amount("sum(CASE WHEN line = 'total' THEN vs_prior ELSE -vs_prior END)")}
+FROM effects GROUP BY site
+"""
+
 SITE_RAMP_UP_SQL = f"""
 WITH {_L},
 r AS (SELECT *, row_number() OVER w AS n, sum(actual) OVER w AS running,

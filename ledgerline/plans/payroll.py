@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import REPORT_MONTH, REPORT_YEAR
@@ -315,6 +315,38 @@ def payroll_whole_units(extract: DataFrame) -> DataFrame:
         "entity", "year", "month")
 
 
+def employment_spells(payroll: DataFrame) -> DataFrame:
+    """Each unbroken stay of a person at a site, one row per stay.
+
+    A stay is a run of kept jobs over successive periods of the site. A month in which the site has no
+    payroll at all breaks none. ``start_seen`` is false where the stay begins with the site's first
+    period, since it may have begun earlier; ``ended`` says whether the site has a later period. A person
+    has at most one row per month, so the windows by person stay short.
+    """
+    kept = primary_jobs(payroll).withColumn("period", F.col("year") * 100 + F.col("month"))
+    by_site = Window.partitionBy("site")
+    periods = kept.select("site", "period").distinct().select(
+        "site", "period", F.row_number().over(by_site.orderBy("period")).alias("number"),
+        F.count("*").over(by_site).alias("last_number"))
+    by_person = Window.partitionBy("site", "employee_name").orderBy("number")
+    follows = F.lag("number").over(by_person) == F.col("number") - 1
+    moved = follows & ~F.lag("department").over(by_person).eqNullSafe(F.col("department"))
+    rows = kept.join(periods, ["site", "period"]).withColumns({
+        "stay": F.col("number") - F.row_number().over(by_person),
+        "moved": F.coalesce(moved, F.lit(False))})
+    spells = rows.groupBy("site", "employee_name", "stay").agg(
+        F.min("number").alias("first_number"), F.max("number").alias("number"),
+        F.max("last_number").alias("last_number"), F.count("*").alias("months"),
+        F.count_if("moved").alias("department_changes"),
+        F.min(F.struct("period", "gross")).alias("first"), F.max(F.struct("period", "gross")).alias("last"))
+    return spells.select(
+        "site", "employee_name", F.col("first.period").cast("int").alias("first_period"),
+        F.col("last.period").cast("int").alias("last_period"), "months",
+        (F.col("first_number") > 1).alias("start_seen"), (F.col("number") < F.col("last_number")).alias("ended"),
+        "department_changes", F.col("first.gross").cast(AMOUNT).alias("first_gross"),
+        F.col("last.gross").cast(AMOUNT).alias("last_gross"))
+
+
 def payroll_quality_report(extract: DataFrame, entities: DataFrame) -> DataFrame:
     """Data problems per entity and month, counted before cleaning.
 
@@ -508,6 +540,21 @@ WHERE site NOT IN (SELECT e.site FROM site_entities e
                    WHERE e.entity IN (SELECT entity FROM payroll_extract))
 """
 
+EMPLOYMENT_SPELLS_SQL = f"""
+WITH k AS (SELECT *, year * 100 + month AS period FROM ({PRIMARY_JOBS_SQL}) j),
+p AS (SELECT site, period, row_number() OVER (PARTITION BY site ORDER BY period) AS n,
+             count(*) OVER (PARTITION BY site) AS n_last FROM (SELECT DISTINCT site, period FROM k) d),
+r AS (SELECT k.*, p.n, p.n_last, p.n - row_number() OVER (PARTITION BY k.site, k.employee_name ORDER BY p.n) AS stay
+      FROM k JOIN p ON p.site = k.site AND p.period = k.period),
+c AS (SELECT *, lag(department) OVER w IS DISTINCT FROM department AND row_number() OVER w > 1 AS moved
+      FROM r WINDOW w AS (PARTITION BY site, employee_name, stay ORDER BY n))
+SELECT site, employee_name, CAST(min(period) AS INTEGER) AS first_period, CAST(max(period) AS INTEGER) AS last_period,
+       count(*) AS months, min(n) > 1 AS start_seen, max(n) < max(n_last) AS ended,
+       count(*) FILTER (WHERE moved) AS department_changes,
+       {Q.amount('(list(gross ORDER BY n))[1]')} AS first_gross, {Q.amount('(list(gross ORDER BY n))[-1]')} AS last_gross
+FROM c GROUP BY site, employee_name, stay
+"""
+
 PAYROLL_WHOLE_UNITS_SQL = f"""
 SELECT row_id,
        {', '.join(f"CAST(round_even({c}, 0) AS DECIMAL(18,0)) AS {c}"
