@@ -147,23 +147,17 @@ def test_repeated_passages_of_odd_rows(spark):
              passage[40:] + prose(10), prose(11) + passage[:260], "a" * 500, "a" * 199 + "b",
              "xyz" * 300, prose(12) + passage + "é" * 150 + passage, "é" * 120, prose(13), prose(13)]
     expected = dict(enumerate(without_repeats(texts)))
-    for busy in (0, 3, repeated_passages.BUSY_ROWS):
-        found = repeated_passages.remove_repeated(table(spark, enumerate(texts)), busy_rows=busy).collect()
-        found = {row.doc_id: tuple(row)[1:] for row in found}
-        assert {i: (n, bytes(kept), *rest) for i, (n, kept, *rest) in found.items()} == expected
+    found = repeated_passages.remove_repeated(table(spark, enumerate(texts))).collect()
+    found = {row.doc_id: tuple(row)[1:] for row in found}
+    assert {i: (n, bytes(kept), *rest) for i, (n, kept, *rest) in found.items()} == expected
 
 
 def test_one_passage_in_many_surroundings(spark):
-    """Partitioning the suffixes of busy anchors by digests changes nothing in the result."""
-    passage = prose(99)[:320]
-    texts = [f"{prose(at)[:250]}{passage}{prose(5000 + at)[:250]}" for at in range(600)]
-    found = []
-    docs = table(spark, enumerate(texts)).repartition(8)
-    for busy in (100, 10**9):
-        rows = repeated_passages.remove_repeated(docs, busy_rows=busy).collect()
-        assert {(row.n_removed >= 320, row.n_spans) for row in rows} == {(True, 1)}
-        found.append(sorted((row.doc_id, bytes(row.kept)) for row in rows))
-    assert found[0] == found[1]
+    texts = [f"{prose(at)[:250]}{prose(99)[:320]}{prose(5000 + at)[:250]}" for at in range(300)]
+    rows = repeated_passages.remove_repeated(table(spark, enumerate(texts)).repartition(8)).collect()
+    expected = list(without_repeats(texts))
+    for row in rows:
+        assert (row.n_bytes, bytes(row.kept), row.n_removed, row.n_spans) == expected[row.doc_id]
 
 
 def test_repeated_passages_across_parts_of_a_long_text(spark, monkeypatch):
