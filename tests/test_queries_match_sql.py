@@ -76,6 +76,8 @@ CASES = [
     ("site_period_coverage", reports.SITE_PERIOD_COVERAGE_SQL),
     ("full_year_outlook", finance.FULL_YEAR_OUTLOOK_SQL),
     ("site_ramp_up", finance.SITE_RAMP_UP_SQL),
+    ("profit_bridge", finance.PROFIT_BRIDGE_SQL),
+    ("employment_spells", pay.EMPLOYMENT_SPELLS_SQL),
     ("staff_turnover", pay.STAFF_TURNOVER_SQL),
     ("like_for_like_pay", pay.LIKE_FOR_LIKE_PAY_SQL),
     ("ledger_restatements", ingest.LEDGER_RESTATEMENTS_SQL),
