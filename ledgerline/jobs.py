@@ -9,15 +9,16 @@ in ``plans``; call those directly for other periods, sites or rule tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import REPORT_MONTH, REPORT_YEAR, rules
 from ledgerline.functions.numeric import clean_non_finite
 from ledgerline.operators import ingest
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import payroll as payroll_ops
-from ledgerline.plans import finance
+from ledgerline.plans import finance, forecast
 from ledgerline.plans import payroll as pay
-from ledgerline.plans import reports, service
+from ledgerline.plans import reports, service, structure
 from ledgerline.operators.series import period_filter, with_position
 from ledgerline.session import work_dir
 from ledgerline.sources import xlsx
@@ -240,6 +241,16 @@ def full_year_outlook(spark: SparkSession, root: str) -> DataFrame:
     return finance.full_year_outlook(clean_ledger(spark, root))
 
 
+def actuals_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The remaining months of the year for every site and ledger line, from past actuals alone."""
+    return forecast.actuals_forecast(clean_ledger(spark, root))
+
+
+def same_structure_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of every ledger line with earlier years regrouped under today's sites."""
+    return structure.same_structure_growth(clean_ledger(spark, root), Tables(spark, root).site_mergers)
+
+
 def profit_bridge(spark: SparkSession, root: str) -> DataFrame:
     """What each income and cost line adds to or takes from every site's profit to date."""
     return finance.profit_bridge(clean_ledger(spark, root))
@@ -494,18 +505,18 @@ def site_kpi_panel(spark: SparkSession, root: str) -> DataFrame:
                       clean_payroll(spark, root), clean_ledger_sites(spark, root))
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Read the delivered workbooks, replace what they cover in ledger and payroll, and return the
-    KPI panel over the merged tables.
+def merge_delivery(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read the delivered workbooks and replace what they cover in ledger and payroll; return the
+    clean ledger, the payroll and the ledger's sites over the merged tables.
 
-    Written to the work folder: the decoded grids, the files and sheets that can't be read
+    Written to the job's work folder: the decoded grids, the files and sheets that can't be read
     (``unreadable``), and both merged tables by year. Every write replaces its whole table, so a
-    rerun after a stop gives the same tables.
+    rerun after a stop gives the same tables. Register rows have their sheet row as ``row_id``.
     """
     t = Tables(spark, root)
 
     def keep(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
-        return write_table(df, work_dir(spark, root, f"daily_refresh/{name}"), partition_by)
+        return write_table(df, work_dir(spark, root, f"{job}/{name}"), partition_by)
 
     grids = keep(xlsx.workbook_grids(t.workbook_contents, t.dealer_sites), "grids")
     keep(grids.filter("status <> 'ok'").select("kind", "source", "sheet", "status"), "unreadable")
@@ -516,24 +527,50 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
         "merged_ledger", "year")
     payroll = keep(ingest.replace_entity_months(t.payroll_extract, keep(ingest.payroll_rows(
         readable.filter("kind = 'payroll'"), files), "new_payroll_rows")), "merged_payroll", "year")
-    return _kpi_panel(spark, root, "daily_refresh",
-                      ledger_ops.build_ledger_from_typed(ledger, t.site_mergers),
-                      payroll.withColumnRenamed("row_ref", "row_id").join(
-                          t.site_entities.select("entity", "site"), "entity"),
-                      ledger_ops.typed_ledger_sites(ledger, t.site_mergers))
+    return (ledger_ops.build_ledger_from_typed(ledger, t.site_mergers),
+            payroll.withColumn("row_id", F.coalesce("row_ref", "row_no")).join(
+                t.site_entities.select("entity", "site"), "entity"),
+            ledger_ops.typed_ledger_sites(ledger, t.site_mergers))
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Read the delivered workbooks, replace what they cover in ledger and payroll, and return the
+    KPI panel over the merged tables (see ``merge_delivery`` for the tables written)."""
+    return _kpi_panel(spark, root, "daily_refresh", *merge_delivery(spark, root, "daily_refresh"))
+
+
+def _management_report(spark: SparkSession, root: str, job: str, ledger: DataFrame, payroll: DataFrame,
+                       sites: DataFrame, **options) -> DataFrame:
+    """The management report over a clean ledger and a payroll table, which are written first since
+    every section reads them. All tables go to folders of the calling job."""
+    ledger = write_table(ledger.filter(period_filter([REPORT_YEAR - 1, REPORT_YEAR])),
+                         work_dir(spark, root, f"{job}/clean_ledger"), partition_by=("year",))
+    payroll = write_table(payroll.filter(period_filter(REPORT_YEAR)),
+                          work_dir(spark, root, f"{job}/payroll"))
+    report = reports.management_report(ledger, payroll, sites, **options)
+    return write_table(report.repartition("site"), work_dir(spark, root, f"{job}/report"),
+                       partition_by=("site",))
 
 
 def management_report(spark: SparkSession, root: str) -> DataFrame:
     """All tables of the monthly report in one long form, written by site so that one site's part
     can be read alone. The ledger and payroll they share are built once."""
-    ledger = write_table(clean_ledger(spark, root).filter(
-        period_filter([REPORT_YEAR - 1, REPORT_YEAR])),
-        work_dir(spark, root, "management_report/clean_ledger"), partition_by=("year",))
-    payroll = write_table(clean_payroll(spark, root).filter(period_filter(REPORT_YEAR)),
-                          work_dir(spark, root, "management_report/payroll"))
-    report = reports.management_report(ledger, payroll, clean_ledger_sites(spark, root))
-    return write_table(report.repartition("site"), work_dir(spark, root, "management_report/report"),
-                       partition_by=("site",))
+    return _management_report(spark, root, "management_report", clean_ledger(spark, root),
+                              clean_payroll(spark, root), clean_ledger_sites(spark, root))
+
+
+def refresh_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Figures of the management report that the delivered workbooks change, add or remove.
+
+    High earners are left out: their items are row numbers, which register rows don't share with the
+    extract.
+    """
+    old = _management_report(spark, root, "refresh_impact/old", clean_ledger(spark, root),
+                             clean_payroll(spark, root), clean_ledger_sites(spark, root),
+                             high_earners=False)
+    new = _management_report(spark, root, "refresh_impact/new",
+                             *merge_delivery(spark, root, "refresh_impact/delivery"), high_earners=False)
+    return reports.report_changes(old, new)
 
 
 def site_period_coverage(spark: SparkSession, root: str) -> DataFrame:

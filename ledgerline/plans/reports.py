@@ -135,10 +135,12 @@ def long_form(rows: DataFrame, section: str, year: int = REPORT_YEAR) -> DataFra
 
 
 def management_report(ledger: DataFrame, payroll: DataFrame, sites: DataFrame, *,
-                      year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
+                      year: int = REPORT_YEAR, month: int = REPORT_MONTH,
+                      high_earners: bool = True) -> DataFrame:
     """Every table of the monthly management report for every site, in long form.
 
-    Pass a ledger and a payroll that are stored, since each table reads them.
+    Pass a ledger and a payroll that are stored, since each table reads them. Without
+    ``high_earners`` the report lists no single payroll rows.
     """
     period = {"year": year, "month": month}
     base = service.service_base(ledger, payroll, **period)
@@ -153,13 +155,37 @@ def management_report(ledger: DataFrame, payroll: DataFrame, sites: DataFrame, *
     tables |= {
         "payroll_to_income_month": pay.payroll_to_income_month(ledger, payroll, sites, **period),
         "payroll_to_income_series": pay.payroll_to_income_series(ledger, payroll, **period),
-        "high_earners": pay.high_earners(payroll, **period),
         "service_base": base,
         "service_revenue_kpis": service.service_revenue_kpis(base),
         "service_income_kpis": service.service_income_kpis(base)}
+    if high_earners:
+        tables["high_earners"] = pay.high_earners(payroll, **period)
     return reduce(DataFrame.unionByName, [long_form(rows, name, year) for name, rows in tables.items()])
 
 
+FIGURE_KEY = ("site", "section", "item", "year", "month", "metric")
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The figures in which two management reports differ, so that readers know what to correct.
+
+    ``change`` is ``added`` or ``removed`` for a figure that only the new or only the old report has,
+    else ``changed``; NULL and a number differ. Equal figures give no row. Both reports meet in one
+    aggregation, whose keys take NULL items and months as equal.
+    """
+    sides = (old.withColumn("is_new", F.lit(False))
+             .unionByName(new.withColumn("is_new", F.lit(True))))
+    is_new = F.col("is_new")
+    figures = sides.groupBy(*FIGURE_KEY).agg(
+        F.bool_or(~is_new).alias("in_old"), F.bool_or(is_new).alias("in_new"),
+        F.max(F.when(~is_new, F.col("value"))).alias("old_value"),
+        F.max(F.when(is_new, F.col("value"))).alias("new_value"))
+    change = (F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed")
+              .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "changed"))
+    return (figures.withColumn("change", change).filter("change IS NOT NULL")
+            .select(*FIGURE_KEY, "change", "old_value", "new_value"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables for the standing report period.
 
 _Y, _M = REPORT_YEAR, REPORT_MONTH

@@ -10,7 +10,7 @@ from ledgerline import jobs
 from ledgerline.operators import ingest
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import payroll as payroll_ops
-from ledgerline.plans import finance, reports, service
+from ledgerline.plans import finance, forecast, reports, service, structure
 from ledgerline.plans import payroll as pay
 from tests.conftest import assert_matches_sql, assert_same_rows, rows_of_spark
 
@@ -75,6 +75,8 @@ CASES = [
     ("site_kpi_panel", reports.SITE_KPI_PANEL_SQL),
     ("site_period_coverage", reports.SITE_PERIOD_COVERAGE_SQL),
     ("full_year_outlook", finance.FULL_YEAR_OUTLOOK_SQL),
+    ("actuals_forecast", forecast.ACTUALS_FORECAST_SQL),
+    ("same_structure_growth", structure.SAME_STRUCTURE_GROWTH_SQL),
     ("site_ramp_up", finance.SITE_RAMP_UP_SQL),
     ("profit_bridge", finance.PROFIT_BRIDGE_SQL),
     ("employment_spells", pay.EMPLOYMENT_SPELLS_SQL),
