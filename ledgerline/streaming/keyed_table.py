@@ -75,7 +75,9 @@ class KeyedTable:
         fresh = {name: 1 - copies.get(name, 1) for name in names}
         second = [name for name, copy in fresh.items() if copy]
         copy = F.when(_part_name(self.parts).isin(second), 1).otherwise(0) if second else F.lit(0)
-        self._overwrite(rows.withColumn("copy", copy), self.rows_path, ["copy", *self.parts])
+        # Bring the rows of a part together first. Otherwise every task writes a file into every part.
+        together = rows.withColumn("copy", copy).hint("rebalance", *map(F.col, self.parts))
+        self._overwrite(together, self.rows_path, ["copy", *self.parts])
         self._switch(last + 1, copies | fresh)
 
     def _switch(self, number: int, copies: dict[str, int]) -> None:

@@ -79,6 +79,15 @@ def test_stopped_write_leaves_the_old_rows(spark, table, monkeypatch, stop):
         ("a", 3, 2023, 2), ("a", 9, 2023, 1), ("b", 2, 2023, 1), ("c", 9, 2023, 2), ("d", 1, 2024, 1)]
 
 
+def test_a_small_part_is_one_file(spark, table):
+    new = spark.range(400).selectExpr("string(id) AS name", "id AS amount", "2024 AS year", "int(id % 4) AS month")
+    table.upsert(new.repartition(8, "name"), KEYS)
+    files = [[file for file in names if file.endswith(".parquet")]
+             for folder, _, names in os.walk(table.rows_path) if "year=2024/month=" in folder]
+    assert [len(names) for names in files] == [1] * 4
+    assert table.read().filter("year = 2024").count() == 400
+
+
 def test_only_the_touched_parts_are_read(spark, table):
     plan = table.read(["2023/2"])._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[\(?concat_ws", plan) and "DataFilters: []" in plan

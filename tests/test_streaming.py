@@ -4,6 +4,7 @@ and a winner that changes late all end in the batch result."""
 from __future__ import annotations
 
 from decimal import Decimal as D
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -74,6 +75,33 @@ def test_payroll_totals_stream_counts_people_once(spark, scratch_dir):
     assert got == {1: (4, D("16.5000"), 2), 2: (1, D("0.0000"), 1)}
 
 
+def test_payroll_totals_stream_writes_only_what_arrived(spark, scratch_dir):
+    """A late row doesn't rewrite its month, and a batch that runs again counts once."""
+    batches = [[("E", 2023, 1, name, 1.0, k) for k, name in enumerate("ABCD")],
+               [("E", 2023, 1, "A", 2.0, 4), ("E", 2023, 1, "A", 3.0, 5)]]
+    landing, table, ck = (f"{scratch_dir}/{n}" for n in ("landing", "table", "checkpoint"))
+    schema = spark.createDataFrame([], PAYROLL).schema
+    person_schema = payroll_stream.person_month_updates(spark.createDataFrame([], PAYROLL)).schema
+
+    def run():
+        payroll_stream.start_month_totals_stream(read_stream(spark, landing, schema), table,
+                                                 ck).awaitTermination()
+        return {str(file) for file in Path(table).rglob("*.parquet")}
+
+    arrive(spark, batches[0], PAYROLL, landing, 0)
+    first = run()
+    arrive(spark, batches[1], PAYROLL, landing, 1)
+    second = run()
+    assert first < second
+    assert spark.read.parquet(*(second - first)).count() == 1
+    # As if the job had stopped after the second batch was written and before it was recorded.
+    for name in ("1", ".1.crc"):
+        Path(ck, "commits", name).unlink()
+    assert run() != second
+    total = payroll_stream.current_month_totals(spark, table, person_schema).collect()
+    assert [(r.row_count, r.gross_total, r.people) for r in total] == [(6, D("9.0000"), 4)]
+
+
 GRID = "source string, row_no int, cells array<string>"
 
 
