op8_near_dedup: sign short texts together instead of one by one

Symptom: Signing texts for op8_near_dedup took most of its CPU time, 578 of 871 task seconds over 0.51 GB of documents.
Evidence: A profile showed NumPy working on arrays of a few hundred numbers, mostly call overhead, and a word cache slower than hashing each word anew.
Fix: Texts are signed in groups of bounded size and words are hashed directly. Signatures stay the same.
Effect: at 0.6 GB of input CPU 943 -> 647 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 9798 -> 6876 s, shuffle 22.65 -> 22.69 GB, spill 3.27 -> 4.02 GB, read 12.09 -> 12.09 GB, longest task 105 -> 82 s, peak JVM execution memory of a task 1134 -> 798 MB; with hot keys, at 0.6 GB of input CPU 1823 -> 1320 s, shuffle 1.25 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 90 -> 65 s, peak JVM execution memory of a task 311 -> 311 MB.

@@ -35,6 +35,9 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
 LEADER_DRAWS = 4
+#: Shingles and darts of the texts that are signed together.
+SIGNED_AT_ONCE = 1 << 14
+DARTS_OF_A_SET = 1000
 #: Chances that a cell of area 1 holds no more than 0, 1, 2 ... darts.
 DARTS = np.cumsum([exp(-1) / factorial(k) for k in range(18)])
 
@@ -46,24 +49,25 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=50_000)
-def _word(word: str) -> int:
-    return xxhash.xxh64_intdigest(word)
-
-
 def shingles(text: str, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Hashes of the distinct runs of ``words`` lowercase words; a shorter text is one run."""
-    codes = np.array([_word(word) for word in text.lower().split()], np.uint64)
+    codes = np.fromiter(map(xxhash.xxh64_intdigest, text.lower().split()), np.uint64)
     if not len(codes):
         return codes
     runs = np.zeros(max(1, len(codes) - words + 1), np.uint64)
     for at in range(min(words, len(codes))):
         runs = _mix(runs + codes[at:at + len(runs)])
-    return np.unique(runs)
+    runs.sort()
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
+
 
+def _numbered(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2 ... up to each of the counts in turn."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
-def _throw(items: np.ndarray, weights: np.ndarray, reach: float):
-    """Ranks, coordinates' source and names of the darts below ``weights`` and ``reach``.
+
+def _throw(items: np.ndarray, weights: np.ndarray, reach: np.ndarray):
+    """Ranks, names and items' places of the darts below the ``weights`` and ``reach`` of the items.
 
     The plane is tiled by cells of area 1: strips of weight, each twice as wide as the last, are
     cut into steps of rank that are as much shorter.
@@ -71,56 +75,78 @@ def _throw(items: np.ndarray, weights: np.ndarray, reach: float):
     found = []
     for strip in range(int(ceil(log(weights.max() + 1, 2)))):
         low, width = 2.0 ** strip - 1, 2.0 ** strip
-        inside = weights > low
-        steps = int(ceil(reach * width))
-        step = np.tile(np.arange(steps, dtype=np.uint64), int(inside.sum()))
-        top = np.repeat(weights[inside], steps)
-        cells = _mix(np.repeat(items[inside], steps) + _mix(step + np.uint64(strip << 40)))
+        inside = np.flatnonzero(weights > low)
+        steps = np.ceil(reach[inside] * width).astype(np.int64)
+        step, item = _numbered(steps), np.repeat(inside, steps)
+        names = _mix(np.arange(steps.max(), dtype=np.uint64) + np.uint64(strip << 40))
+        cells = _mix(items[item] + names[step])
         counts = np.searchsorted(DARTS, (cells >> np.uint64(11)) / 2.0 ** 53)
-        number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        darts = _mix(np.repeat(cells, counts) + (number + 1).astype(np.uint64))
-        places = _mix(darts)
-        weight = low + width * (places >> np.uint64(40)) / 2.0 ** 24
+        darts = _mix(np.repeat(cells, counts) + (_numbered(counts) + 1).astype(np.uint64))
+        places, item = _mix(darts), np.repeat(item, counts)
+        below = low + width * (places >> np.uint64(40)) / 2.0 ** 24 < weights[item]
         rank = (np.repeat(step, counts) + (places & np.uint64(0xFFFFFFFFFF)) / 2.0 ** 40) / width
-        below = (weight < np.repeat(top, counts)) & (rank < reach)
-        found.append((rank[below], darts[below]))
+        below &= rank < reach[item]
+        found.append((rank[below], darts[below], item[below]))
     return (np.concatenate(part) for part in zip(*found))
 
 
-def signature(items: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """The dart of lowest rank for each of ``size`` coordinates, for positive weights."""
-    reach = (log(size) + 3) * size / weights.sum()
-    while True:
-        ranks, darts = _throw(items, weights, reach)
-        order = np.argsort(-ranks)
-        kept = np.zeros(size, np.uint64)
-        hit = np.zeros(size, bool)
-        at = (_mix(darts + np.uint64(1)) % np.uint64(size)).astype(np.int64)[order]
-        kept[at], hit[at] = darts[order], True
-        if hit.all():
-            return kept
+def signatures(items: np.ndarray, weights: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """The dart of lowest rank for each of ``size`` coordinates, a row for each of several sets.
+
+    The sets lie one after the other in ``items``. None is empty, and all weights are positive.
+    """
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    reach = (log(size) + 3) * size / np.bincount(owner, weights)
+    kept = np.zeros(len(lengths) * size, np.uint64)
+    while len(items):
+        ranks, darts, item = _throw(items, weights, reach[owner])
+        at = owner[item] * size + (_mix(darts + np.uint64(1)) % np.uint64(size)).astype(np.int64)
+        lowest = np.full(len(kept), np.inf)
+        np.minimum.at(lowest, at, ranks)
+        first = ranks == lowest[at]
+        kept[at[first]] = darts[first]
+        missed = np.isinf(lowest).reshape(-1, size).any(axis=1)[owner]
+        items, weights, owner = items[missed], weights[missed], owner[missed]
         reach *= 2
+    return kept.reshape(-1, size)
+
+
+def signature(items: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """The ``signatures`` row of a single set."""
+    return signatures(items, weights, np.array([len(items)]), size)[0]
 
 
-def _bands(text: str, bands: int, rows: int) -> tuple[np.ndarray, int]:
-    items = shingles(text)
-    if not len(items):
-        return np.empty(0, np.int64), 0
-    kept = signature(items, np.ones(len(items)), bands * rows).reshape(bands, rows)
-    keys = np.arange(bands, dtype=np.uint64)
-    for at in range(rows):
-        keys = _mix(keys + kept[:, at])
-    return keys.view(np.int64), len(items)
+def _bands(sets: list[np.ndarray]) -> np.ndarray:
+    """The bands of several sets of shingles, one set after the other."""
+    items, lengths = np.concatenate(sets), np.array([len(one) for one in sets])
+    kept = signatures(items, np.ones(len(items)), lengths, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for at in range(BAND_ROWS):
+        keys = _mix(keys + kept[:, :, at])
+    return keys.view(np.int64).ravel()
 
 
 def _signs(texts: pa.Array) -> pa.Array:
-    """Each text's bands and its number of shingles."""
-    found = [_bands(text.as_py(), BANDS, BAND_ROWS) for text in texts]
-    bands = [keys for keys, _ in found]
-    return pa.StructArray.from_arrays([
-        lists(np.concatenate([np.empty(0, np.int64), *bands]), np.cumsum([0, *map(len, bands)]),
-              pa.int64()),
-        pa.array([size for _, size in found], pa.int64())], ["bands", "size"])
+    """Each text's bands and its number of shingles.
+
+    Short texts are signed several at a time, as NumPy needs longer arrays to work fast. A set of
+    shingles counts as larger by what it needs for its darts.
+    """
+    bands, sizes, waiting, room = [np.empty(0, np.int64)], [], [], SIGNED_AT_ONCE
+    for text in texts:
+        items = shingles(text.as_py())
+        sizes.append(len(items))
+        if len(items):
+            waiting.append(items)
+            room -= len(items) + DARTS_OF_A_SET
+        if room < 0:
+            bands.append(_bands(waiting))
+            waiting, room = [], SIGNED_AT_ONCE
+    if waiting:
+        bands.append(_bands(waiting))
+    ends = np.cumsum([0, *(BANDS * (size > 0) for size in sizes)])
+    return pa.StructArray.from_arrays([lists(np.concatenate(bands), ends, pa.int64()),
+                                       pa.array(sizes, pa.int64())], ["bands", "size"])
 
 
 def _shingle_lists(texts: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import exact_dedup, jobs, near_dedup, repeated_passages
@@ -120,6 +121,16 @@ def test_signatures_agree_as_often_as_weighted_sets_overlap():
     assert abs((a == b).mean() - expected) < 0.04
 
 
+def test_short_texts_are_signed_together(monkeypatch):
+    texts = ["", "one", " \n ", *(prose(at, 1 + at % 90) for at in range(200)), LONG, "", "a b c d e"]
+    alone = [near_dedup._signs(pa.array([text]))[0].as_py() for text in texts]
+    throws, throw = [], near_dedup._throw
+    monkeypatch.setattr(near_dedup, "_throw", lambda *args: throws.append(1) or throw(*args))
+    assert near_dedup._signs(pa.array(texts)).to_pylist() == alone
+    assert len(throws) < len(texts) / 2
+    assert [len(sign["bands"]) for sign in alone[:3]] == [0, near_dedup.BANDS, 0]
+
+
 def test_components_of_paths_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)]
     links += [(200, 201), (201, 202), (202, 200), (300, 300)]
