@@ -2,8 +2,9 @@
 
 Spark cuts large text files into blocks that tasks read side by side. Whether a line break ends a
 record depends on all quotes before it, so the quotes of each block are counted first. From the counts
-follows for every block whether it begins within quotes. Each task then joins the lines of its blocks to
-records, and only the few records that reach over the edge of a block are put together afterwards.
+follows for every block whether it begins within quotes, and whether each of its lines is a record, as in
+most files. Only the lines of other blocks are joined to records, and only the few records that reach over
+the edge of a block are put together afterwards.
 """
 
 from __future__ import annotations
@@ -41,13 +42,18 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """``first_line`` of each block, and whether it begins (``inside``) and ends (``open``) in quotes."""
+    """Of each block: whether it begins (``inside``) and ends (``open``) in quotes, whether all of its lines
+    are records (``plain``), and where it starts (``first``). The first block of a file has its ``header``."""
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    counts = lines.groupBy("file", "block").agg(F.sum(quotes).alias("quotes"),
-                                                F.min_by("value", "at").alias("first_line"))
+    # Other lines than those of first blocks stay out of the sort that text in an aggregate needs.
+    counts = (lines.select("file", "block", "at", quotes.alias("quotes"),
+                           F.when(F.col("block") == 0, F.col("value")).alias("value"))
+              .groupBy("file", "block").agg(F.sum("quotes").alias("quotes"), F.max(F.col("quotes") % 2).alias("odd"),
+                                            F.min("at").alias("first"), F.min_by("value", "at").alias("header")))
     total = F.sum("quotes").over(Window.partitionBy("file").orderBy("block"))
-    return _stored(counts.select("file", "block", "first_line", ((total - F.col("quotes")) % 2 == 1).alias("inside"),
-                                 (total % 2 == 1).alias("open")))
+    inside = (total - F.col("quotes")) % 2 == 1
+    return _stored(counts.select("file", "block", "first", "header", inside.alias("inside"),
+                                 (total % 2 == 1).alias("open"), (~inside & (F.col("odd") == 0)).alias("plain")))
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,8 +116,11 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     ``blocks`` has one row for each block that Spark's driver plans to read, so it fits in memory as
     the plan does.
     """
-    known = F.broadcast(blocks.select("file", "block", "inside"))
+    plain = F.broadcast(blocks.filter("plain").select("file", "block", "first"))
+    known = F.broadcast(blocks.filter("NOT plain").select("file", "block", "inside"))
     cut = F.broadcast(blocks.filter("inside OR open").select("file", "block", "inside"))
+    single = (lines.join(plain, ["file", "block"]).filter("block > 0 OR at > first")
+              .select(F.col("value").alias("record")))
     whole = (lines.join(known, ["file", "block"]).select("value", "file", "block", "inside")
              .mapInArrow(_join_lines, RECORD_SCHEMA).filter("place IS NULL"))
     parts = (lines.join(cut, ["file", "block"]).select("value", "file", "block", "inside")
@@ -121,7 +130,7 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     joined = (parts.withColumn("number", number).groupBy("file", "number")
               .agg(F.sort_array(F.collect_list(F.struct("block", "place", "record"))).alias("parts"))
               .select(F.array_join(F.col("parts")["record"], "\n").alias("record")))
-    return whole.select("record").unionByName(joined)
+    return single.unionByName(whole.select("record")).unionByName(joined)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -135,7 +144,7 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, tuple[str, st
     """
     lines = _lines(spark, path)
     blocks = _blocks(lines)
-    headers = [row[0] for row in blocks.filter("block = 0").select("first_line").distinct().collect()]
+    headers = [row[0] for row in blocks.filter("block = 0").select("header").distinct().collect()]
     if len({header.removesuffix("\r") for header in headers}) != 1:
         raise ValueError(f"{len(headers)} different headers in {path}")
     names = next(csv.reader([headers[0].removeprefix("﻿").removesuffix("\r")]))

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from ledgerline.sources import csv_files
 from ledgerline.sources.csv_files import read_csv
 
 COLUMNS = {"": ("row_id", "long"), "код": ("code", "string"), "note": ("note", "string"), "n": ("n", "double")}
@@ -38,6 +39,19 @@ def test_every_text_survives(spark, scratch_dir, block):
     assert found == [(at, code or None, note or None, 1.5 if n == "1.5" else None) for at, code, _, note, n in rows]
 
 
+def test_only_blocks_with_line_breaks_in_quotes_are_joined(spark, scratch_dir, monkeypatch):
+    write(f"{scratch_dir}/a.csv", [(at, "a,b", "", 'say "hi"', at) for at in range(50)], "\r\n")
+
+    def refuse(batches):
+        for _ in batches:
+            raise AssertionError("these lines are records already")
+        yield from ()
+
+    monkeypatch.setattr(csv_files, "_join_lines", refuse)
+    found = sorted(map(tuple, read_csv(spark, scratch_dir, COLUMNS).collect()))
+    assert found == [(at, "a,b", 'say "hi"', float(at)) for at in range(50)]
+
+
 def test_headers_must_agree(spark, scratch_dir):
     write(f"{scratch_dir}/a.csv", [], "\n")
     assert read_csv(spark, scratch_dir, COLUMNS).collect() == []
