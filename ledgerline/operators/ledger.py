ledger_extract_stream: merge changed groups straight into the clean ledger

Symptom: ledger_extract_stream shuffled 11.6 MB for 49,546 extract rows, more than twice what it read.
Evidence: Each micro-batch first rewrote a table of all groups, then read it back to rebuild the clean ledger, with a join and a shuffle of its own.
Fix: The clean ledger table now also stores the source of each row. That suffices to merge changed groups into it, so the table of groups, its shuffle and its join are gone. Streams begun with the earlier layout need new table and checkpoint folders.
Effect: at 1 GB of input CPU 651 -> 563 s, shuffle 1.59 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2565 -> 1990 s, shuffle 14.18 -> 9.61 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.96 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 658 -> 594 s, shuffle 1.59 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -101,21 +101,26 @@ def ledger_groups(extract: DataFrame, mergers: DataFrame) -> DataFrame:
     return consolidate(remap_sites(typed_ledger_rows(extract), mergers))
 
 
-def _with_winner(groups: DataFrame) -> DataFrame:
+def _with_winner(groups: DataFrame, *age: str) -> DataFrame:
     # Smallest label, then smallest source (binary order) wins within (site, year, month, code).
     return (groups
             .groupBy(*LEDGER_KEY)
-            .agg(F.min(F.struct("label", "source", "plan", "actual")).alias("w")))
+            .agg(F.min(F.struct("label", "source", *age, "plan", "actual")).alias("w")))
 
 
-def clean_from_groups(groups: DataFrame) -> DataFrame:
-    """One row per (site, year, month, code): the group with the smallest (label, source)."""
-    return (_with_winner(groups)
+def clean_from_groups(groups: DataFrame, *age: str) -> DataFrame:
+    """One row per (site, year, month, code): the group with the smallest (label, source).
+
+    If ``groups`` also has outdated sums of some groups, name the column that is smallest for the latest
+    sums (``age``). The ``source`` of the kept group then comes too.
+    """
+    return (_with_winner(groups, *age)
             .select("site", "year", "month",
                     F.make_date("year", "month", F.lit(1)).alias("period"),
                     "code", F.col("w.label").alias("label"),
                     F.col("w.plan").cast(AMOUNT).alias("plan"),
-                    F.col("w.actual").cast(AMOUNT).alias("actual")))
+                    F.col("w.actual").cast(AMOUNT).alias("actual"),
+                    *([F.col("w.source").alias("source")] if age else [])))
 
 
 def build_ledger(extract: DataFrame, mergers: DataFrame) -> DataFrame:

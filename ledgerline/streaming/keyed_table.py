@@ -7,7 +7,7 @@ the write touches, and afterwards the new ones. Nothing that is current is ever
 that stopped half-way can simply run again, and the table takes up no more than twice its size.
 
 A streaming aggregation in update mode emits, per micro-batch, the new value of every key that
-changed. ``upsert`` puts these values in place of the old ones. They are totals, not differences, so a
+changed. ``upsert`` puts these values in place of the old ones, or merges them by a rule of its caller. They are totals, not differences, so a
 batch that is replayed after a failure or a restart leaves the same table.
 
 The parts that a batch touches are few, and named in the filter of the scan. So only these are read,
@@ -16,7 +16,7 @@ however large the table is.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,10 +90,16 @@ class KeyedTable:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(path))
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Put the rows of ``batch`` in place of those with the same keys. Returns the parts touched."""
+    def upsert(self, batch: DataFrame, keys: Sequence[str] = (),
+               merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> list[str]:
+        """Put the rows of ``batch`` in place of those with the same ``keys``. Returns the parts touched.
+
+        Instead of ``keys``, ``merge`` may make the new rows of these parts from the old ones and ``batch``.
+        """
         names = part_names(batch, self.parts)
-        if names:
+        if names and merge:
+            self.replace(merge(self.read(names), batch), names)
+        elif names:
             old = self.read(names)
             same = reduce(Column.__and__, [old[key].eqNullSafe(batch[key]) for key in keys])
             kept = old.join(batch.select(*keys), same, "left_anti")

@@ -2,11 +2,11 @@
 
 The stream types and remaps each arriving row (a stream-static join with the resolved merger
 rules) and keeps the running (site, year, month, code, label, source) sums in the state store.
-Every micro-batch puts the groups it changed into a table of groups and rebuilds the months they
-belong to in the clean ledger table. Late rows for earlier months simply update their group. A
-group, once seen, never disappears and only its sums change, so the clean ledger, which keeps the
-smallest (label, source) group of each code and month, is the batch rule applied to the groups. After all rows have
-arrived it equals the batch build row for row, in whatever order the rows came.
+Every micro-batch merges the groups it changed into the clean ledger table, whose months it replaces.
+Late rows for earlier months simply update their group. A group, once seen, never disappears and only
+its sums change. So of each code and month, the group with the smallest (label, source) is either the one
+that the table holds or one that the batch changed, and no other groups need to be kept beside the state.
+After all rows have arrived the table equals the batch build row for row, in whatever order the rows came.
 
 State holds one entry per group, i.e. grows with the ledger's distinct lines, not its rows.
 """
@@ -14,9 +14,10 @@ State holds one entry per group, i.e. grows with the ledger's distinct lines, no
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.operators.ledger import (GROUP_KEY, clean_from_groups, consolidate, remap_sites,
+from ledgerline.operators.ledger import (LEDGER_COLUMNS, clean_from_groups, consolidate, remap_sites,
                                          resolved_merger_rules, typed_ledger_rows)
 from ledgerline.sources.tables import write_table
 from ledgerline.streaming.keyed_table import KeyedTable
@@ -40,16 +41,12 @@ def start_ledger_stream(rows: DataFrame, mergers: DataFrame, table_path: str,
     """
     resolved = write_table(resolved_merger_rules(mergers), f"{checkpoint_path}_merger_rules")
     updates = ledger_group_updates(rows, mergers, resolved)
-    groups = KeyedTable(rows.sparkSession, f"{table_path}/groups", updates.schema, MONTH)
     clean = _clean_table(rows.sparkSession, table_path, updates.schema)
-    groups.create()
     clean.create()
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
-        months = groups.upsert(batch, GROUP_KEY)
-        if months:
-            clean.replace(clean_from_groups(groups.read(months)), months)
+        clean.upsert(batch, merge=_merged)
         batch.unpersist()
 
     writer = (updates.writeStream.outputMode("update")
@@ -58,11 +55,19 @@ def start_ledger_stream(rows: DataFrame, mergers: DataFrame, table_path: str,
     return writer.start()
 
 
+def _merged(clean: DataFrame, groups: DataFrame) -> DataFrame:
+    """Clean ledger rows after ``groups`` got new sums."""
+    # The old rows come first, as the result gets their session. That of a stream's batch has no adaptive
+    # execution, and so would write a file for each task and month.
+    old = clean.select(*groups.columns, F.lit(1).alias("age"))
+    return clean_from_groups(old.unionByName(groups.withColumn("age", F.lit(0))), "age")
+
+
 def _clean_table(spark: SparkSession, table_path: str, groups_schema) -> KeyedTable:
-    schema = clean_from_groups(spark.createDataFrame([], groups_schema)).schema
-    return KeyedTable(spark, f"{table_path}/clean", schema, MONTH)
+    groups = spark.createDataFrame([], groups_schema).withColumn("age", F.lit(0))
+    return KeyedTable(spark, f"{table_path}/clean", clean_from_groups(groups, "age").schema, MONTH)
 
 
 def current_ledger(spark: SparkSession, table_path: str, groups_schema) -> DataFrame:
     """The clean ledger table as of the last committed batch."""
-    return _clean_table(spark, table_path, groups_schema).read()
+    return _clean_table(spark, table_path, groups_schema).read().select(*LEDGER_COLUMNS)

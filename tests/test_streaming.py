@@ -56,6 +56,28 @@ def test_ledger_stream_handles_late_rows_and_restarts(spark, scratch_dir):
     assert (feb.site, feb.plan, feb.actual) == ("new", D("7.0000"), D("2.0000"))
 
 
+def test_ledger_stream_keeps_the_latest_sums_of_the_winner(spark, scratch_dir):
+    """A group's later sums count, also without a source, and only the clean ledger is stored."""
+    mergers = spark.createDataFrame([], "year int, from_site string, to_site string")
+    batches = [[(1, "210", "B", "1", "1", "Январь", "s", "y", 2023, 1), (2, "220", "B", "1", "1", "Январь", "s", None, 2023, 1),
+                (3, "230", "B", "8", "8", "Январь", None, "y", 2023, 1)],
+               [(4, "210", "B", "-5", "-5", "Январь", "s", "y", 2023, 1), (5, "210", "B", "9", "9", "Январь", "s", "z", 2023, 1),
+                (6, "220", "B", "2", None, "Январь", "s", None, 2023, 1), (7, "230", "A", "1", "1", "Январь", None, None, 2023, 1)],
+               [(8, "230", "B", "1", "1", "Январь", None, "y", 2023, 1), (9, "220", "C", "1", "1", "Январь", "s", "a", 2023, 1)]]
+    landing, table, ck = (f"{scratch_dir}/{n}" for n in ("landing", "table", "checkpoint"))
+    empty = spark.createDataFrame([], EXTRACT)
+    for k, batch in enumerate(batches):
+        arrive(spark, batch, EXTRACT, landing, k)
+    ledger_stream.start_ledger_stream(read_stream(spark, landing, empty.schema), mergers, table, ck).awaitTermination()
+    got = ledger_stream.current_ledger(spark, table, ledger_stream.ledger_group_updates(empty, mergers).schema)
+    expected = ledger_ops.build_ledger(spark.createDataFrame(sum(batches, []), EXTRACT), mergers)
+    assert got.columns == expected.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert [path.name for path in Path(table).iterdir()] == ["clean"]
+    months = [path for path in Path(table).rglob("month=*") if path.is_dir()]
+    assert [len(list(path.glob("*.parquet"))) for path in months] == [1] * 2  # Two copies of one month.
+
+
 PAYROLL = "entity string, year int, month int, employee_name string, gross double, row_id long"
 
 
